@@ -32,28 +32,51 @@ def distribution_profile(df: DataFrame, columns: list[str]) -> DataFrame:
     return row.select(F.explode(F.array(*row.columns)).alias("s")).select("s.*")
 
 
+def _pair_moment_rows(columns: list[str]):
+    """mapInPandas function: per-batch pairwise-complete sums for every column pair."""
+    k = len(columns)
+    iu, ju = np.triu_indices(k, 1)
+
+    def run(batches):
+        import pandas as pd
+        for pdf in batches:
+            x = pdf[columns].to_numpy(dtype=float, na_value=np.nan)
+            m = (~np.isnan(x)).astype(float)
+            x0 = np.where(m > 0, x, 0.0)
+            n = m.T @ m
+            sx = x0.T @ m          # sx[i, j]: sum of x_i over rows where x_j is present too
+            sxx = (x0 * x0).T @ m
+            sxy = x0.T @ x0
+            yield pd.DataFrame({"i": iu, "j": ju, "n": n[iu, ju], "sx": sx[iu, ju], "sy": sx[ju, iu],
+                                "sxx": sxx[iu, ju], "syy": sxx[ju, iu], "sxy": sxy[iu, ju]})
+    return run
+
+
 def correlation_pairs(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pairwise-complete Pearson correlation of every unordered pair of columns.
 
-    Rows are expanded to one entry per pair and aggregated map-side before the
-    shuffle, so only one partial state per pair and partition is exchanged.
+    Each Arrow batch is reduced with NumPy to one row of sums per pair, so the
+    shuffle carries k*(k-1)/2 small rows per batch whatever the row count.
+    A column that is constant over a pair's rows gives a null correlation.
     """
     cols = sorted(columns)
-    pairs = []
-    for i, a in enumerate(cols):
-        for b in cols[i + 1:]:
-            both = F.col(f"`{a}`").isNotNull() & F.col(f"`{b}`").isNotNull()
-            pairs.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
-                                  F.when(both, F.col(f"`{a}`").cast("double")).alias("x"),
-                                  F.when(both, F.col(f"`{b}`").cast("double")).alias("y")))
-    long = df.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
-    agg = long.groupBy("column_a", "column_b").agg(
-        F.count("x").alias("n"), F.corr("x", "y").alias("r"),
-        F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"))
-    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("r")))
-    return agg.select("column_a", "column_b", "n",
-                      F.when((F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0) & ~F.isnan("r"), r)
-                      .alias("correlation"))
+    spark = df.sparkSession
+    names = spark.createDataFrame([(i, c) for i, c in enumerate(cols)], "idx int, name string")
+    schema = "i int, j int, n double, sx double, sy double, sxx double, syy double, sxy double"
+    numeric = df.select(*[F.col(f"`{c}`").cast("double").alias(c) for c in cols])
+    sums = numeric.mapInPandas(_pair_moment_rows(cols), schema).groupBy("i", "j").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")])
+    n = F.col("n")
+    vx = F.col("sxx") / n - (F.col("sx") / n) ** 2
+    vy = F.col("syy") / n - (F.col("sy") / n) ** 2
+    cov = F.col("sxy") / n - F.col("sx") * F.col("sy") / (n * n)
+    tol = F.lit(1e-12)
+    usable = (n >= 2) & (vx > tol * (F.col("sxx") / n)) & (vy > tol * (F.col("syy") / n))
+    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / F.sqrt(vx * vy)))
+    a = F.broadcast(names.withColumnRenamed("idx", "i").withColumnRenamed("name", "column_a"))
+    b = F.broadcast(names.withColumnRenamed("idx", "j").withColumnRenamed("name", "column_b"))
+    return (sums.join(a, "i").join(b, "j")
+            .select("column_a", "column_b", n.cast("bigint").alias("n"), F.when(usable, r).alias("correlation")))
 
 
 def correlation_matrix_local(df: DataFrame, columns: list[str]) -> np.ndarray:

@@ -32,8 +32,12 @@ def generation_mix(gen: DataFrame, silver_energy: DataFrame) -> DataFrame:
                         _share("fossil_generation", "total_generation").alias("fossil_share"))
 
 
-SEASON_ORDER = F.create_map(*[x for i, s in enumerate(["winter", "spring", "summer", "autumn"])
-                              for x in (F.lit(s), F.lit(i))])
+SEASONS = ["winter", "spring", "summer", "autumn"]
+
+
+def season_order(c):
+    """Position of a season in the year, winter first."""
+    return F.array_position(F.array(*[F.lit(s) for s in SEASONS]), c)
 
 
 def renewables_by_period(gen: DataFrame) -> DataFrame:
@@ -46,7 +50,7 @@ def renewables_by_period(gen: DataFrame) -> DataFrame:
     rolled = rolled.withColumn("renewable_share", _share("renewable_generation", "total_generation"))
     # The ranking covers one row per period at each level: a few thousand rows at most.
     w = Window.partitionBy("level").orderBy(F.col("renewable_share").desc_nulls_last(), F.col("year").asc_nulls_last(),
-                                            SEASON_ORDER[F.col("season")].asc_nulls_last(), F.col("month").asc_nulls_last())
+                                            season_order(F.col("season")).asc_nulls_last(), F.col("month").asc_nulls_last())
     return rolled.select("year", "season", "month", F.col("level").cast("int").alias("level"),
                          "renewable_generation", "total_generation", "renewable_share",
                          F.row_number().over(w).cast("int").alias("share_rank"))
