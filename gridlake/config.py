@@ -137,4 +137,4 @@ HORIZONS = [1, 2, 3, 4, 5, 6]
 
 # Boosted-tree settings of the original study, and a light preset for routine runs.
 GBT_REFERENCE = {"maxIter": 1700, "maxDepth": 8, "subsamplingRate": 0.8, "stepSize": 0.005}
-GBT_LIGHT = {"maxIter": 40, "maxDepth": 5, "subsamplingRate": 0.8, "stepSize": 0.2}
+GBT_LIGHT = {"maxIter": 20, "maxDepth": 3, "subsamplingRate": 0.8, "stepSize": 0.1, "minInstancesPerNode": 20}

@@ -140,25 +140,32 @@ def horizon_targets(series: DataFrame, horizons=(1, 2, 3, 4, 5, 6)) -> DataFrame
     return out.select("bidding_zone", "time", *[f"{p}_{h}" for p in SERIES for h in horizons])
 
 
+def cyclical_columns(ts: str = "time") -> dict[str, Column]:
+    """Sine and cosine of hour (period 24), weekday (7, Sunday is 1) and month (12)."""
+    out = {}
+    for name, value, period in (("hour", F.hour(ts), 24), ("weekday", F.dayofweek(ts), 7),
+                                ("month", F.month(ts), 12)):
+        angle = F.lit(2 * math.pi) * value / F.lit(period)
+        out[f"{name}_sin"] = F.sin(angle)
+        out[f"{name}_cos"] = F.cos(angle)
+    return out
+
+
 def cyclical_features(df: DataFrame) -> DataFrame:
-    def enc(x: Column, period: int):
-        angle = F.lit(2 * math.pi) * x / F.lit(period)
-        return F.sin(angle), F.cos(angle)
-    hs, hc = enc(F.hour("time"), 24)
-    ws, wc = enc(F.dayofweek("time"), 7)
-    ms, mc = enc(F.month("time"), 12)
-    return df.select("bidding_zone", "time", hs.alias("hour_sin"), hc.alias("hour_cos"), ws.alias("weekday_sin"),
-                     wc.alias("weekday_cos"), ms.alias("month_sin"), mc.alias("month_cos"))
-
-
-def weather_event_flags(zone_weather: DataFrame, heat: float = 35.0, frost: float = 0.0,
-                        storm_kmh: float = 60.0, heavy_rain_mm: float = 5.0) -> DataFrame:
-    def flag(cond: Column):
-        return cond.cast("int")
+    return df.select("bidding_zone", "time", *[c.alias(n) for n, c in cyclical_columns().items()])
+
+
+def event_flag_columns(heat: float = 35.0, frost: float = 0.0, storm_kmh: float = 60.0,
+                       heavy_rain_mm: float = 5.0) -> dict[str, Column]:
+    """1 when the event holds, 0 when not, null when its input is null."""
+    return {"heat": (F.col("temp") > heat).cast("int"), "frost": (F.col("temp") < frost).cast("int"),
+            "storm": (F.col("wind_speed") > storm_kmh).cast("int"),
+            "heavy_rain": (F.col("rain_1h") > heavy_rain_mm).cast("int")}
+
+
+def weather_event_flags(zone_weather: DataFrame, **thresholds) -> DataFrame:
     return zone_weather.select("bidding_zone", "time",
-                               flag(F.col("temp") > heat).alias("heat"), flag(F.col("temp") < frost).alias("frost"),
-                               flag(F.col("wind_speed") > storm_kmh).alias("storm"),
-                               flag(F.col("rain_1h") > heavy_rain_mm).alias("heavy_rain"))
+                               *[c.alias(n) for n, c in event_flag_columns(**thresholds).items()])
 
 
 def split_boundaries(model: DataFrame, fractions=(0.70, 0.85)) -> DataFrame:
