@@ -146,3 +146,112 @@ def approx_distinct_cities_per_day(spark: SparkSession, data_dir: str) -> DataFr
     return (weather.withColumn("_t", t).filter(F.col("_t").isNotNull())
             .groupBy(F.to_date("_t").alias("day"))
             .agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("city_name", 0.02).alias("cities")))
+
+
+# Reference SQL (DuckDB dialect) stating what some of these jobs return, over
+# the raw tables registered as views under their own names. Times parse only
+# in the 'yyyy-MM-dd HH:mm:ss+hh:mm' form.
+_PARSED = ("CASE WHEN {c} ~ '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([+-][0-9]{{2}}:[0-9]{{2}}|Z)$' "
+           "THEN timezone('UTC', try_strptime({c}, '%Y-%m-%d %H:%M:%S%z')) END")
+
+
+def _parsed(col: str) -> str:
+    return _PARSED.format(c=col)
+
+
+DUPLICATE_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, sum(n) AS total_rows, count(*) AS distinct_keys,
+           count(*) FILTER (WHERE n > 1) AS duplicated_keys, sum(n) - count(*) AS surplus_rows,
+           sum(n) - count(*) FILTER (WHERE n > 1) AS report_duplicates,
+           sum(n) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS exact_repeats
+        FROM (SELECT {k}, count(*) AS n FROM {t} GROUP BY ALL)"""
+    for t, k in [("weather_obs", "dt_iso, city_name"), ("weather_revisions", "dt_iso, city_name"),
+                 ("grid_hourly", "time, bidding_zone"), ("grid_revisions", "time, bidding_zone")])
+
+TIMESTAMP_VALIDITY_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, count(*) AS total_rows,
+           count(*) FILTER (WHERE {c} IS NULL OR trim({c}) = '') AS empty,
+           count(*) FILTER (WHERE NOT ({c} IS NULL OR trim({c}) = '') AND {_parsed(c)} IS NULL) AS malformed,
+           count(*) FILTER (WHERE {_parsed(c)} IS NOT NULL) AS valid
+        FROM {t}"""
+    for t, c in [("weather_obs", "dt_iso"), ("weather_revisions", "dt_iso"), ("grid_hourly", "time"),
+                 ("grid_revisions", "time")])
+
+DOMAIN_VALIDITY_SQL = """
+SELECT weather_main, count(*) AS rows,
+       lower(trim(weather_main)) IN ('clear','clouds','rain','drizzle','mist','fog','snow','thunderstorm')
+           AS normalized_allowed
+FROM weather_obs
+WHERE weather_main IS NOT NULL
+  AND weather_main NOT IN ('clear','clouds','rain','drizzle','mist','fog','snow','thunderstorm')
+GROUP BY weather_main
+"""
+
+ORPHAN_CITIES_SQL = """
+SELECT city_name, count(*) AS rows FROM weather_obs w
+WHERE NOT EXISTS (SELECT 1 FROM city_ref r WHERE trim(r.city_name) = trim(w.city_name))
+GROUP BY city_name
+"""
+
+FORMAT_CONSISTENCY_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, shape, rows, rows / sum(rows) OVER () AS share
+        FROM (SELECT regexp_replace(regexp_replace({c}, '[0-9]', '9', 'g'), '\\pL', 'a', 'g') AS shape,
+                     count(*) AS rows
+              FROM {t} WHERE {c} IS NOT NULL GROUP BY 1)"""
+    for t, c in [("weather_obs", "dt_iso"), ("grid_hourly", "time")])
+
+HOURLY_COMPLETENESS_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, e AS entity, present_hours,
+           CAST(epoch(hi - lo) / 3600 + 1 - present_hours AS BIGINT) AS missing_hours, first_missing
+        FROM (
+          SELECT e, count(*) AS present_hours, any_value(lo) AS lo, any_value(hi) AS hi,
+                 CASE WHEN min(h) > any_value(lo) THEN any_value(lo)
+                      ELSE min(CASE WHEN nxt IS DISTINCT FROM h + INTERVAL 1 HOUR AND h < hi
+                                    THEN h + INTERVAL 1 HOUR END) END AS first_missing
+          FROM (
+            SELECT e, h, lead(h) OVER (PARTITION BY e ORDER BY h) AS nxt, lo, hi
+            FROM (SELECT DISTINCT {k} AS e, date_trunc('hour', {_parsed(c)}) AS h FROM {t}
+                  WHERE {_parsed(c)} IS NOT NULL) d,
+                 (SELECT min(date_trunc('hour', {_parsed(c)})) AS lo, max(date_trunc('hour', {_parsed(c)})) AS hi
+                  FROM {t}) s)
+          GROUP BY e)"""
+    for t, c, k in [("weather_obs", "dt_iso", "city_name"), ("grid_hourly", "time", "bidding_zone")])
+
+CROSS_TABLE_CONSISTENCY_SQL = f"""
+WITH ref AS (SELECT trim(city_name) AS tn, min(bidding_zone) AS bidding_zone FROM city_ref GROUP BY 1),
+w AS (SELECT ref.bidding_zone, {_parsed('dt_iso')} AS time, w.city_name, w.wind_speed
+      FROM weather_obs w JOIN ref ON trim(w.city_name) = ref.tn
+      WHERE w.wind_speed IS NOT NULL),
+calm AS (SELECT bidding_zone, time, count(DISTINCT city_name) AS cities FROM w WHERE time IS NOT NULL
+         GROUP BY 1, 2 HAVING max(wind_speed) = 0 AND min(wind_speed) = 0),
+g AS (SELECT bidding_zone, {_parsed('time')} AS time, max(generation_wind_onshore) AS max_wind_generation
+      FROM grid_hourly GROUP BY 1, 2)
+SELECT calm.bidding_zone, calm.time, calm.cities, g.max_wind_generation
+FROM calm JOIN g USING (bidding_zone, time) WHERE g.max_wind_generation > 0
+"""
+
+_WEATHER_COUNTED = ["dt_iso", "city_name", "temp", "temp_min", "temp_max", "pressure", "humidity", "wind_speed",
+                    "wind_deg", "rain_1h", "rain_3h", "snow_3h", "clouds_all", "weather_main", "weather_description"]
+
+WEATHER_QUALITY_REPORT_SQL = f"""
+SELECT (SELECT count(*) FROM weather_obs)
+       - (SELECT count(*) FROM (SELECT dt_iso, city_name FROM weather_obs GROUP BY ALL HAVING count(*) > 1))
+         AS duplicates,
+       '-' AS sep,
+       {", ".join(f"count({c}) AS {c}" for c in _WEATHER_COUNTED)},
+       count(*) FILTER (WHERE temp BETWEEN 238.15 AND 321.15) AS temp_range,
+       count(*) FILTER (WHERE temp_min BETWEEN 238.15 AND 321.15) AS temp_min_range,
+       count(*) FILTER (WHERE temp_max BETWEEN 238.15 AND 321.15) AS temp_max_range,
+       count(*) FILTER (WHERE temp BETWEEN -50 AND 60) AS ud_celsius,
+       count(*) FILTER (WHERE pressure BETWEEN 800 AND 1100) AS pressure_range,
+       count(*) FILTER (WHERE wind_speed BETWEEN 0 AND 68.88) AS wind_speed_range,
+       CASE WHEN avg(wind_speed) > 7 THEN count(*) ELSE 0 END AS ud_kmh,
+       count(*) FILTER (WHERE wind_deg BETWEEN 0 AND 360) AS wind_deg_range,
+       count(*) FILTER (WHERE rain_1h >= 0) AS rain_1h_positive,
+       count(*) FILTER (WHERE rain_3h >= 0) AS rain_3h_positive,
+       count(*) FILTER (WHERE snow_3h >= 0) AS snow_3h_positive,
+       count(*) FILTER (WHERE humidity BETWEEN 0 AND 100) AS humidity_percentage,
+       count(*) FILTER (WHERE clouds_all BETWEEN 0 AND 100) AS clouds_all_percentage,
+       count(*) AS total_rows
+FROM weather_obs
+"""
