@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,7 +99,7 @@ def vif_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     small correlation matrix it yields.
     """
     complete, cands = _vif_inputs(Lake(spark, data_dir))
-    corr = stats.correlation_matrix_local(complete, cands)
+    corr = nan_to_zero(stats.correlation_matrix_local(complete, cands))
     result = stats.vif_elimination(corr, cands, threshold=10.0)
     rows = [(c, *result[c]) for c in cands]
     return spark.createDataFrame(rows, "column_name string, kept boolean, drop_order int, vif double")
@@ -147,14 +148,13 @@ def dimensionality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variance explained by the principal components of the standardized main features."""
     scaled = fe.standard_scale(_split_model(Lake(spark, data_dir)))
     train = scaled.filter(F.col("split") == "train").dropna(subset=fe.SCALED_COLUMNS)
-    corr = stats.correlation_matrix_local(train, fe.SCALED_COLUMNS)
-    corr = F_nan_to_zero(corr)
+    corr = nan_to_zero(stats.correlation_matrix_local(train, fe.SCALED_COLUMNS))
     return spark.createDataFrame(stats.explained_variance(corr),
                                  "component int, explained_variance double, cumulative double")
 
 
-def F_nan_to_zero(corr):
-    import numpy as np
+def nan_to_zero(corr):
+    """Treat correlations with a column constant over the rows as 0, keeping a unit diagonal."""
     out = np.where(np.isnan(corr), 0.0, corr)
     np.fill_diagonal(out, 1.0)
     return out

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridlake.config import WEATHER_COLUMNS
 from gridlake.functions.timefmt import parse_hour
 from gridlake.operators import quality as q
-from gridlake.operators.contracts import exact_layout, prefix_layout, sanitize_columns
+from gridlake.operators.contracts import exact_layout, prefix_layout
 from gridlake.session import fresh_location, prepare
 from gridlake.sources.raw import RawFeeds, read_table
 from gridlake.sources.tables import write_single_csv, write_table
@@ -82,7 +82,7 @@ def timestamp_validity(spark: SparkSession, data_dir: str) -> DataFrame:
 def numeric_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-numeric text and negative values in each measure column of the grid feed."""
     prepare(spark)
-    return q.numeric_validity(sanitize_columns(read_table(spark, data_dir, "grid_hourly")))
+    return q.numeric_validity(read_table(spark, data_dir, "grid_hourly"))
 
 
 def domain_validity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.config import (
@@ -115,6 +115,21 @@ def fill_with_group_values(df: DataFrame, fills: DataFrame, by: str, columns: li
                  .drop(*[f"_fill_{c}" for c in columns])
 
 
+def fill_with_zone_medians(df: DataFrame, by: str, columns: list[str], exact: bool = True,
+                           accuracy: int = 100) -> DataFrame:
+    """Replace nulls with the group's lower median, computed as a window over the group.
+
+    The window avoids a second pass over the rows and a join back; a zone
+    holds at most one row per hour of the span, so its window is bounded.
+    """
+    w = Window.partitionBy(by)
+    if exact:
+        med = {c: F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{c}`)").over(w) for c in columns}
+    else:
+        med = {c: F.percentile_approx(c, 0.5, accuracy).over(w) for c in columns}
+    return df.withColumns({c: F.coalesce(F.col(c), m) for c, m in med.items()})
+
+
 def grid_survivors(raw: DataFrame) -> DataFrame:
     """Grid rows kept before gap filling: readable time, one row per key, lignite present."""
     ranked = _key_ranked(raw, "time", "bidding_zone")
@@ -131,8 +146,7 @@ def clean_energy(raw: DataFrame, exact_medians: bool = True) -> Cleaned:
     ranked = _key_ranked(raw, "time", "bidding_zone")
     survivors = ranked.filter((F.col("_rank") == 1) & F.col(GRID_PRESENCE_COLUMN).isNotNull()) \
                       .withColumn("time", F.col("_time")).select(*raw_cols)
-    fills = lower_median_fills(survivors, "bidding_zone", GRID_MEDIAN_FILL, exact=exact_medians)
-    filled = fill_with_group_values(survivors, fills, "bidding_zone", GRID_MEDIAN_FILL)
+    filled = fill_with_zone_medians(survivors, "bidding_zone", GRID_MEDIAN_FILL, exact=exact_medians)
     filled = filled.withColumns({c: F.coalesce(F.col(c), F.lit(TEXT_PLACEHOLDER))
                                  for c in GRID_TEXT_COLUMNS if c in raw_cols})
     silver = filled.select(*raw_cols)
