@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridlake.config import (
+    EXCLUDED_GENERATION, FOSSIL_KEYWORD, GRID_COLUMNS, GRID_TEXT_COLUMNS, RENEWABLE_KEYWORDS,
+)
 from gridlake.lake import Lake
+from gridlake.operators.silver_sql import SILVER_ENERGY_CTES
 from gridlake.plans import analysis as an
 from gridlake.plans import features as fe
+from gridlake.plans.star import energy_label
 
 
 def generation_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +61,91 @@ def weather_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation and slope of demand, price and renewables on weather, per zone."""
     lake = Lake(spark, data_dir)
     return an.weather_influence(fe.zone_weather_average(lake.zone_hours), lake.silver_energy)
+
+
+def _int_value_sql(column: str) -> str:
+    """A generation column truncated to int, text read as a plain decimal first."""
+    if column in GRID_TEXT_COLUMNS:
+        return (f"CASE WHEN regexp_matches(trim({column}), '^[+-]?[0-9]+(\\.[0-9]+)?$') "
+                f"THEN CAST(trunc(CAST(trim({column}) AS DOUBLE)) AS BIGINT) END")
+    return f"CAST(trunc({column}) AS BIGINT)"
+
+
+def _sum_sql(columns: list[str]) -> str:
+    return " + ".join(f"coalesce({_int_value_sql(c)}, 0)" for c in columns)
+
+
+_GENERATION = [c for c in GRID_COLUMNS if c.startswith("generation_") and c != EXCLUDED_GENERATION]
+_RENEWABLE = [c for c in _GENERATION if any(k in c for k in RENEWABLE_KEYWORDS)]
+_FOSSIL = [c for c in _GENERATION if FOSSIL_KEYWORD in c]
+
+# Reference SQL (DuckDB) for generation_mix over the raw tables.
+GENERATION_MIX_SQL = f"""
+WITH {SILVER_ENERGY_CTES},
+daily AS (
+  SELECT bidding_zone, CAST(time AS DATE) AS day, sum({_sum_sql(_GENERATION)}) AS total_generation,
+         sum({_sum_sql(_RENEWABLE)}) AS renewable_generation, sum({_sum_sql(_FOSSIL)}) AS fossil_generation
+  FROM silver_energy GROUP BY 1, 2)
+SELECT bidding_zone, day, total_generation, renewable_generation, fossil_generation,
+       CASE WHEN total_generation <> 0 THEN renewable_generation / total_generation END AS renewable_share,
+       CASE WHEN total_generation <> 0 THEN fossil_generation / total_generation END AS fossil_share
+FROM daily
+"""
+
+# Reference SQL (DuckDB) for forecast_error over the raw tables.
+FORECAST_ERROR_SQL = f"""
+WITH {SILVER_ENERGY_CTES},
+e AS (
+  SELECT bidding_zone, 'price' AS measure, price_day_ahead - price_actual AS e FROM silver_energy
+  UNION ALL SELECT bidding_zone, 'load', total_load_forecast - total_load_actual FROM silver_energy
+  UNION ALL SELECT bidding_zone, 'solar', forecast_solar_day_ahead - generation_solar FROM silver_energy
+  UNION ALL SELECT bidding_zone, 'wind', forecast_wind_onshore_day_ahead - generation_wind_onshore FROM silver_energy)
+SELECT bidding_zone, measure, count(e) AS n, avg(e) AS bias, avg(abs(e)) AS mae, sqrt(avg(e * e)) AS rmse
+FROM e GROUP BY 1, 2
+"""
+
+
+def _label_values_sql() -> str:
+    rows = ", ".join(f"('{c}', '{energy_label(c)}', {str(c in _RENEWABLE).lower()})" for c in _GENERATION)
+    return f"types(column_name, name, is_renewable) AS (VALUES {rows})"
+
+
+# CTEs ending in `generation`: one integer value per silver zone-hour and source, with name and flag.
+GENERATION_CTES = f"""{SILVER_ENERGY_CTES},
+{_label_values_sql()},
+long AS ({" UNION ALL ".join(
+    f"SELECT time, bidding_zone, '{c}' AS column_name, {_int_value_sql(c)} AS value FROM silver_energy"
+    for c in _GENERATION)}),
+generation AS (SELECT long.*, types.name, types.is_renewable FROM long JOIN types USING (column_name))"""
+
+# Reference SQL (DuckDB) for top_sources_by_hour over the raw tables.
+TOP_SOURCES_BY_HOUR_SQL = f"""
+WITH {GENERATION_CTES},
+t AS (SELECT CAST(hour(time) AS INTEGER) AS hour, name, sum(coalesce(value, 0)) AS total_generation
+      FROM generation GROUP BY 1, 2)
+SELECT hour, CAST(rank AS INTEGER) AS rank, name, total_generation FROM (
+  SELECT *, row_number() OVER (PARTITION BY hour ORDER BY total_generation DESC, name) AS rank FROM t)
+WHERE rank <= 3
+"""
+
+# Reference SQL (DuckDB) for underused_sources over the raw tables.
+UNDERUSED_SOURCES_SQL = f"""
+WITH {GENERATION_CTES},
+t AS (SELECT name, sum(coalesce(value, 0)) AS total_generation FROM generation GROUP BY 1)
+SELECT CAST(rank AS INTEGER) AS rank, name, total_generation,
+       CASE WHEN grand <> 0 THEN total_generation / grand END AS share FROM (
+  SELECT *, row_number() OVER (ORDER BY total_generation, name) AS rank, sum(total_generation) OVER () AS grand FROM t)
+WHERE rank <= 5
+"""
+
+# Reference SQL (DuckDB) for yearly_trend over the raw tables.
+YEARLY_TREND_SQL = f"""
+WITH {GENERATION_CTES},
+y AS (SELECT name, CAST(year(time) AS INTEGER) AS year, sum(coalesce(value, 0)) AS total_generation
+      FROM generation GROUP BY 1, 2)
+SELECT a.name, a.year, a.total_generation, b.total_generation AS previous_total,
+       a.total_generation - b.total_generation AS change,
+       CASE WHEN b.total_generation <> 0 THEN (a.total_generation - b.total_generation) / b.total_generation END
+           AS pct_change
+FROM y a LEFT JOIN y b ON a.name = b.name AND b.year = a.year - 1
+"""

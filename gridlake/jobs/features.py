@@ -6,7 +6,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlake.config import GRID_TEXT_COLUMNS, RENEWABLE_SUM_COLUMNS
 from gridlake.lake import Lake
+from gridlake.operators.silver_sql import SILVER_ENERGY_CTES
 from gridlake.operators import stats
 from gridlake.plans import features as fe
 
@@ -158,3 +160,13 @@ def nan_to_zero(corr):
     out = np.where(np.isnan(corr), 0.0, corr)
     np.fill_diagonal(out, 1.0)
     return out
+
+
+# Reference SQL (DuckDB) for total_renewable over the raw tables.
+TOTAL_RENEWABLE_SQL = f"""
+WITH {SILVER_ENERGY_CTES}
+SELECT bidding_zone, time, {" + ".join(
+    f"coalesce(CASE WHEN regexp_matches(trim({c}), '^[+-]?[0-9]+(\\.[0-9]+)?$') THEN CAST(trim({c}) AS DOUBLE) END, 0)"
+    if c in GRID_TEXT_COLUMNS else f"coalesce({c}, 0)" for c in RENEWABLE_SUM_COLUMNS)} AS total_renewable_generation
+FROM silver_energy
+"""
