@@ -8,7 +8,7 @@ from gridlake.config import (
     EXCLUDED_GENERATION, FOSSIL_KEYWORD, GRID_COLUMNS, GRID_TEXT_COLUMNS, RENEWABLE_KEYWORDS,
 )
 from gridlake.lake import Lake
-from gridlake.operators.silver_sql import SILVER_ENERGY_CTES
+from gridlake.operators.silver_sql import SILVER_ENERGY_CTES, SILVER_WEATHER_CTES
 from gridlake.plans import analysis as an
 from gridlake.plans import features as fe
 from gridlake.plans.star import energy_label
@@ -149,3 +149,15 @@ SELECT a.name, a.year, a.total_generation, b.total_generation AS previous_total,
            AS pct_change
 FROM y a LEFT JOIN y b ON a.name = b.name AND b.year = a.year - 1
 """
+
+# Reference SQL (DuckDB) for city_climate over the raw tables.
+CITY_CLIMATE_SQL = f"""
+WITH {SILVER_WEATHER_CTES},
+modes AS (SELECT city_name, arg_min(weather_main, (-n, weather_main)) AS main_condition
+          FROM (SELECT city_name, weather_main, count(*) AS n FROM silver_weather
+                WHERE weather_main IS NOT NULL GROUP BY 1, 2) GROUP BY 1)
+SELECT city_name, count(*) AS hours, avg(temp) AS avg_temp, min(temp) AS min_temp, max(temp) AS max_temp,
+       avg(humidity) AS avg_humidity, avg(clouds_all) AS avg_clouds, avg(wind_speed) AS avg_wind_kmh,
+       sum(rain_1h) AS total_rain_1h, any_value(modes.main_condition) AS main_condition
+FROM silver_weather LEFT JOIN modes USING (city_name) GROUP BY city_name
+"""

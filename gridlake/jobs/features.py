@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridlake.config import GRID_TEXT_COLUMNS, RENEWABLE_SUM_COLUMNS
 from gridlake.lake import Lake
-from gridlake.operators.silver_sql import SILVER_ENERGY_CTES
+from gridlake.operators.silver_sql import SILVER_ENERGY_CTES, SILVER_WEATHER_CTES, ZONED_WEATHER_CTE
 from gridlake.operators import stats
 from gridlake.plans import features as fe
 
@@ -170,3 +170,13 @@ SELECT bidding_zone, time, {" + ".join(
     if c in GRID_TEXT_COLUMNS else f"coalesce({c}, 0)" for c in RENEWABLE_SUM_COLUMNS)} AS total_renewable_generation
 FROM silver_energy
 """
+
+# Reference SQL (DuckDB) for zone_weather_average over the raw tables.
+ZONE_WEATHER_AVERAGE_SQL = f"""
+WITH {SILVER_WEATHER_CTES},
+{ZONED_WEATHER_CTE}
+SELECT bidding_zone, time, avg(temp) AS temp, avg(temp_min) AS temp_min, avg(temp_max) AS temp_max,
+       avg(pressure) AS pressure, avg(humidity) AS humidity, avg(wind_speed) AS wind_speed, avg(rain_1h) AS rain_1h,
+       avg(rain_3h) AS rain_3h, avg(snow_3h) AS snow_3h, avg(clouds_all) AS clouds_all, count(*) AS cities
+FROM zoned_weather GROUP BY 1, 2
+"""

@@ -48,3 +48,35 @@ silver_energy AS (
   UNION ALL
   SELECT b.* FROM energy_base b
   WHERE NOT EXISTS (SELECT 1 FROM energy_batch r WHERE r.time = b.time AND r.bidding_zone = b.bidding_zone))""")
+
+
+def _clean_weather_ctes(table: str, prefix: str) -> str:
+    from gridlake.config import WEATHER_COLUMNS
+    order = ", ".join(f"{c} ASC NULLS FIRST" for c in WEATHER_COLUMNS)
+    return f"""{prefix}_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY _t, city_name ORDER BY {order}) AS _rk
+  FROM (SELECT *, {parsed_time_sql('dt_iso')} AS _t FROM {table}) WHERE _t IS NOT NULL),
+{prefix} AS (
+  SELECT _t AS time, city_name, temp - 273.15 AS temp, temp_min - 273.15 AS temp_min, temp_max - 273.15 AS temp_max,
+         pressure, humidity, wind_speed * 3.6 AS wind_speed, wind_deg, rain_1h, rain_3h, snow_3h, clouds_all,
+         weather_main, weather_description
+  FROM {prefix}_ranked
+  WHERE _rk = 1 AND pressure BETWEEN 800 AND 1100 AND wind_speed * 3.6 BETWEEN 0 AND 248)"""
+
+
+# CTEs ending in `silver_weather`: both weather deliveries cleaned on their own,
+# the re-delivery replacing the base rows of the keys it holds.
+SILVER_WEATHER_CTES = (
+    _clean_weather_ctes("weather_obs", "weather_base") + ",\n"
+    + _clean_weather_ctes("weather_revisions", "weather_batch") + """,
+silver_weather AS (
+  SELECT * FROM weather_batch
+  UNION ALL
+  SELECT b.* FROM weather_base b
+  WHERE NOT EXISTS (SELECT 1 FROM weather_batch r WHERE r.time = b.time AND r.city_name = b.city_name))""")
+
+# CTE `zoned_weather`: silver weather rows with the zone of their city (trimmed names).
+ZONED_WEATHER_CTE = """zoned_weather AS (
+  SELECT w.*, ref.bidding_zone FROM silver_weather w
+  JOIN (SELECT trim(city_name) AS tn, arg_min(bidding_zone, city_name) AS bidding_zone FROM city_ref GROUP BY 1) ref
+    ON trim(w.city_name) = ref.tn)"""
