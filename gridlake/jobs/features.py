@@ -162,13 +162,14 @@ def nan_to_zero(corr):
     return out
 
 
+_RENEWABLE_TOTAL_SQL = " + ".join(
+    f"coalesce(CASE WHEN regexp_matches(trim({c}), '^[+-]?[0-9]+(\\.[0-9]+)?$') THEN CAST(trim({c}) AS DOUBLE) END, 0)"
+    if c in GRID_TEXT_COLUMNS else f"coalesce({c}, 0)" for c in RENEWABLE_SUM_COLUMNS)
+
 # Reference SQL (DuckDB) for total_renewable over the raw tables.
 TOTAL_RENEWABLE_SQL = f"""
 WITH {SILVER_ENERGY_CTES}
-SELECT bidding_zone, time, {" + ".join(
-    f"coalesce(CASE WHEN regexp_matches(trim({c}), '^[+-]?[0-9]+(\\.[0-9]+)?$') THEN CAST(trim({c}) AS DOUBLE) END, 0)"
-    if c in GRID_TEXT_COLUMNS else f"coalesce({c}, 0)" for c in RENEWABLE_SUM_COLUMNS)} AS total_renewable_generation
-FROM silver_energy
+SELECT bidding_zone, time, {_RENEWABLE_TOTAL_SQL} AS total_renewable_generation FROM silver_energy
 """
 
 # Reference SQL (DuckDB) for zone_weather_average over the raw tables.
@@ -180,3 +181,33 @@ SELECT bidding_zone, time, avg(temp) AS temp, avg(temp_min) AS temp_min, avg(tem
        avg(rain_3h) AS rain_3h, avg(snow_3h) AS snow_3h, avg(clouds_all) AS clouds_all, count(*) AS cities
 FROM zoned_weather GROUP BY 1, 2
 """
+
+_SERIES_CTES = f"""{SILVER_ENERGY_CTES},
+series AS (SELECT bidding_zone, time, total_load_actual AS load, price_actual AS price,
+                  {_RENEWABLE_TOTAL_SQL} AS renewables FROM silver_energy)"""
+
+
+def _shifted_sql(names: list[tuple[str, int]]) -> str:
+    joins, cols = [], []
+    for i, (alias_prefix, h) in enumerate(names):
+        joins.append(f"LEFT JOIN series s{i} ON s{i}.bidding_zone = s.bidding_zone "
+                     f"AND s{i}.time = s.time + INTERVAL ({h}) HOUR")
+        cols += [f"s{i}.{p} AS {alias_prefix.format(p=p)}" for p in ("load", "price", "renewables")]
+    return f"SELECT s.bidding_zone, s.time, {', '.join(cols)} FROM series s {' '.join(joins)}"
+
+
+# Reference SQL (DuckDB) for lag_features over the raw tables.
+LAG_FEATURES_SQL = f"WITH {_SERIES_CTES}\n" + _shifted_sql([("{p}_lag_1", -1), ("{p}_lag_24", -24)])
+
+# Reference SQL (DuckDB) for horizon_targets over the raw tables.
+HORIZON_TARGETS_SQL = f"WITH {_SERIES_CTES}\n" + _shifted_sql([("{p}_" + str(h), h) for h in range(1, 7)])
+
+# Reference SQL (DuckDB) for moving_average over the raw tables.
+MOVING_AVERAGE_SQL = f"""
+WITH {_SERIES_CTES}
+SELECT s.bidding_zone, s.time, avg(w.load) AS load_ma_24, avg(w.price) AS price_ma_24,
+       avg(w.renewables) AS renewables_ma_24, count(*) AS rows_in_window
+FROM series s JOIN series w ON w.bidding_zone = s.bidding_zone
+  AND w.time > s.time - INTERVAL 24 HOUR AND w.time <= s.time
+GROUP BY 1, 2
+"""
