@@ -69,6 +69,11 @@ def _per_table(spark: SparkSession, data_dir: str, build) -> DataFrame:
     return out
 
 
+def feed_extent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, readable rows and the covered span of each raw feed."""
+    return _per_table(spark, data_dir, lambda df, t, k: q.table_extent(df, t))
+
+
 def duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicate figures of the key of each raw feed, as stored text."""
     return _per_table(spark, data_dir, lambda df, t, k: q.duplicate_profile(df, [t, k]))
