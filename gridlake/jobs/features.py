@@ -33,7 +33,7 @@ def join_energy_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which model-table columns are constant or operator forecasts, and so dropped."""
-    return fe.drop_constant_columns(Lake(spark, data_dir).model)
+    return fe.drop_constant_columns(Lake(spark, data_dir).model_stored)
 
 
 def total_renewable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def total_renewable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distribution_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution summary of every numeric model-table column."""
-    model = Lake(spark, data_dir).model
+    model = Lake(spark, data_dir).model_stored
     return stats.distribution_profile(model, fe.model_numeric_columns(model))
 
 
@@ -54,11 +54,13 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cap_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model-table variables clamped to their 1st and 99th percentiles; nulls stay null."""
-    model = Lake(spark, data_dir).model
-    bounds = model.agg(*[x for c in CAPPED_COLUMNS for x in (
-        stats.lower_quantile(c, 0.01).cast("double").alias(f"_lo_{c}"),
-        stats.lower_quantile(c, 0.99).cast("double").alias(f"_hi_{c}"))])
+    """Model-table variables clamped to their exact 1st and 99th percentiles; nulls stay null."""
+    model = Lake(spark, data_dir).model_stored
+    q = stats.quantile_table(model, CAPPED_COLUMNS, {"lo": 0.01, "hi": 0.99})
+    # One row of 2 x 10 bounds, broadcast to every task.
+    bounds = q.agg(*[x for c in CAPPED_COLUMNS for x in (
+        F.max(F.when(F.col("column_name") == c, F.col("lo"))).alias(f"_lo_{c}"),
+        F.max(F.when(F.col("column_name") == c, F.col("hi"))).alias(f"_hi_{c}"))])
     joined = model.crossJoin(F.broadcast(bounds))
 
     def clamp(c: str):
@@ -69,7 +71,7 @@ def cap_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """ln(1 + x) of the skewed non-negative model-table columns, one row per row and column."""
-    model = Lake(spark, data_dir).model
+    model = Lake(spark, data_dir).model_stored
     cols = fe.model_numeric_columns(model)
     row = model.agg(*[x for c in cols for x in (
         F.min(c).cast("double").alias(f"min_{c}"),
@@ -84,7 +86,7 @@ def log_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _vif_inputs(lake: Lake) -> tuple[DataFrame, list[str]]:
-    model = lake.model
+    model = lake.model_stored
     drops = {r["column_name"] for r in fe.drop_constant_columns(model).filter("dropped").collect()}
     cands = [c for c in fe.model_numeric_columns(model)
              if c not in drops and c not in ("total_load_actual", "price_actual")]
@@ -138,7 +140,8 @@ def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _split_model(lake: Lake) -> DataFrame:
-    return lake.model.join(fe.chronological_split(lake.model), ["bidding_zone", "time"])
+    model = lake.model_stored
+    return model.join(fe.chronological_split(model), ["bidding_zone", "time"])
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:

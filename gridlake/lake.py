@@ -16,7 +16,7 @@ from gridlake.operators.cleaning import Cleaned, clean_energy, clean_weather
 from gridlake.operators.dedup import merge_by_key
 from gridlake.plans import features as fe
 from gridlake.plans import star
-from gridlake.session import prepare
+from gridlake.session import prepare, storage_root
 from gridlake.sources.raw import RawFeeds
 
 WEATHER_KEY = ["time", "city_name"]
@@ -81,6 +81,12 @@ class Lake:
     def model(self) -> DataFrame:
         return fe.model_table(self.silver_energy, self.zone_hours)
 
+    @cached_property
+    def model_stored(self) -> DataFrame:
+        """The model table materialized once in the checkpoint folder, for jobs that read it repeatedly."""
+        storage_root(self.spark)
+        return self.model.checkpoint(eager=True)
+
     @cached_property
     def series(self) -> DataFrame:
         return fe.series_input(self.silver_energy)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -12,11 +12,18 @@ def lower_quantile(col: str, p: float):
     return F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY `{col}`)")
 
 
+def quantile_table(df: DataFrame, columns: list[str], probs: dict[str, float]) -> DataFrame:
+    """One row per column with one exact lower quantile per named probability."""
+    q = exact_lower_quantiles(df, columns, sorted(set(probs.values())))
+    return q.groupBy("column_name").agg(
+        *[F.max(F.when(F.col("p") == p, F.col("value"))).alias(name) for name, p in probs.items()])
+
+
 def distribution_profile(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Count, mean, sample deviation, population skewness and quartiles of each column.
+    """Count, mean, sample deviation, population skewness, extremes and exact quartiles per column.
 
-    One aggregation produces a struct per column; the structs are then
-    exploded into one row per column.
+    Moments come from one aggregation (a struct per column, then exploded);
+    quartiles from the two-pass exact selection, so no column is gathered.
     """
     structs = []
     for c in columns:
@@ -25,11 +32,12 @@ def distribution_profile(df: DataFrame, columns: list[str]) -> DataFrame:
             F.lit(c).alias("column_name"), F.count(x).alias("n"), F.avg(x).alias("mean"),
             F.stddev_samp(x).alias("stddev"),
             F.when(F.var_pop(x) > 0, F.skewness(x)).alias("skewness"),
-            F.min(x).alias("min"), lower_quantile(c, 0.25).cast("double").alias("p25"),
-            lower_quantile(c, 0.5).cast("double").alias("median"),
-            lower_quantile(c, 0.75).cast("double").alias("p75"), F.max(x).alias("max")))
+            F.min(x).alias("min"), F.max(x).alias("max")))
     row = df.agg(*[s.alias(f"_c{i}") for i, s in enumerate(structs)])
-    return row.select(F.explode(F.array(*row.columns)).alias("s")).select("s.*")
+    moments = row.select(F.explode(F.array(*row.columns)).alias("s")).select("s.*")
+    quartiles = quantile_table(df, columns, {"p25": 0.25, "median": 0.5, "p75": 0.75})
+    return moments.join(quartiles, "column_name", "left").select(
+        "column_name", "n", "mean", "stddev", "skewness", "min", "p25", "median", "p75", "max")
 
 
 def _pair_moment_rows(columns: list[str]):
@@ -149,3 +157,39 @@ def explained_variance(corr: np.ndarray) -> list[tuple[int, float, float]]:
     shares = vals / vals.sum()
     cum = np.cumsum(shares)
     return [(i + 1, float(shares[i]), float(cum[i])) for i in range(len(vals))]
+
+
+def exact_lower_quantiles(df: DataFrame, columns: list[str], probs: list[float],
+                          accuracy: int = 20_000) -> DataFrame:
+    """Exact lower quantiles at scale: per (column, p), the smallest v with at least p * n values <= v.
+
+    No task ever holds a whole column. A mergeable sketch first brackets each
+    answer between two values whose ranks are guaranteed to enclose rank
+    ceil(p * n) (rank error at most n / accuracy). A second pass counts the
+    values below each bracket and ranks only the values inside it, about
+    4 n / accuracy per (column, p). Returns (column_name, p, n, value).
+    """
+    spark = df.sparkSession
+    eps = 2.0 / accuracy
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias("x")) for c in columns
+    ])).alias("s")).select("s.*").filter(F.col("x").isNotNull())
+    lo_p = [max(p - eps, 0.0) for p in probs]
+    hi_p = [min(p + eps, 1.0) for p in probs]
+    k = len(probs)
+    sketch = long.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("x", lo_p + hi_p, accuracy).alias("_q")) \
+        .select("column_name", "n", F.slice("_q", 1, k).alias("lo"), F.slice("_q", k + 1, k).alias("hi"))
+    # One row per (column, p): a bounded, schema-sized table that every task can hold.
+    ps = spark.createDataFrame([(i, float(p)) for i, p in enumerate(probs)], "i int, p double")
+    brackets = sketch.crossJoin(F.broadcast(ps)).select(
+        "column_name", "p", "n", F.col("lo")[F.col("i")].alias("lo"), F.col("hi")[F.col("i")].alias("hi"),
+        F.ceil(F.col("p") * F.col("n")).cast("bigint").alias("r"))
+    tagged = long.join(F.broadcast(brackets), "column_name")
+    below = tagged.groupBy("column_name", "p").agg(F.count_if(F.col("x") < F.col("lo")).alias("below"))
+    inside = tagged.filter((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi")))
+    w = Window.partitionBy("column_name", "p").orderBy("x")
+    ranked = inside.withColumn("_k", F.row_number().over(w)).join(below, ["column_name", "p"])
+    want = F.greatest(F.col("r"), F.lit(1)) - F.col("below")
+    picked = ranked.filter(F.col("_k") == want).select("column_name", "p", F.col("x").alias("value"))
+    return brackets.select("column_name", "p", "n").join(picked, ["column_name", "p"], "left")

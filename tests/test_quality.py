@@ -97,3 +97,19 @@ def test_vif_elimination_brute_force(spark):
     beta, *_ = np.linalg.lstsq(X, x1, rcond=None)
     r2 = 1 - ((x1 - X @ beta) ** 2).sum() / ((x1 - x1.mean()) ** 2).sum()
     assert abs(res["x1"][2] - 1 / (1 - r2)) < 1e-6
+
+
+def test_exact_lower_quantiles_brute_force(spark):
+    import math
+    from gridlake.operators.stats import exact_lower_quantiles
+    rng = np.random.default_rng(0)
+    a = np.round(rng.normal(size=5000), 2)          # many ties
+    b = rng.integers(0, 5, size=5000).astype(float)
+    rows = [(float(a[i]), float(b[i]) if i % 3 else None) for i in range(5000)]
+    df = spark.createDataFrame(rows, "a double, b double")
+    probs = [0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
+    got = {(r.column_name, r.p): r.value for r in exact_lower_quantiles(df, ["a", "b"], probs, accuracy=200).collect()}
+    for name, arr in (("a", a), ("b", np.array([b[i] for i in range(5000) if i % 3]))):
+        s = np.sort(arr)
+        for p in probs:
+            assert got[(name, p)] == s[max(math.ceil(p * len(s)), 1) - 1]
