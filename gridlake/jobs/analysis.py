@@ -161,3 +161,24 @@ SELECT city_name, count(*) AS hours, avg(temp) AS avg_temp, min(temp) AS min_tem
        sum(rain_1h) AS total_rain_1h, any_value(modes.main_condition) AS main_condition
 FROM silver_weather LEFT JOIN modes USING (city_name) GROUP BY city_name
 """
+
+# Reference SQL (DuckDB) for renewables_by_period over the raw tables.
+RENEWABLES_BY_PERIOD_SQL = f"""
+WITH {GENERATION_CTES},
+cal AS (SELECT *, CAST(year(time) AS INTEGER) AS year, CAST(month(time) AS INTEGER) AS month,
+          CASE WHEN month(time) * 100 + day(time) >= 1221 OR month(time) * 100 + day(time) <= 320 THEN 'winter'
+               WHEN month(time) * 100 + day(time) <= 620 THEN 'spring'
+               WHEN month(time) * 100 + day(time) <= 920 THEN 'summer' ELSE 'autumn' END AS season
+        FROM generation),
+r AS (SELECT year, season, month, CAST(grouping(year, season, month) AS INTEGER) AS level,
+             sum(CASE WHEN is_renewable THEN coalesce(value, 0) ELSE 0 END) AS renewable_generation,
+             sum(coalesce(value, 0)) AS total_generation
+      FROM cal GROUP BY ROLLUP (year, season, month))
+SELECT year, season, month, level, renewable_generation, total_generation,
+       CASE WHEN total_generation <> 0 THEN renewable_generation / total_generation END AS renewable_share,
+       CAST(row_number() OVER (PARTITION BY level ORDER BY
+            CASE WHEN total_generation <> 0 THEN renewable_generation / total_generation END DESC NULLS LAST,
+            year ASC NULLS LAST, list_position(['winter', 'spring', 'summer', 'autumn'], season) ASC NULLS LAST,
+            month ASC NULLS LAST) AS INTEGER) AS share_rank
+FROM r
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.config import WEATHER_COLUMNS
+from gridlake.config import GRID_COLUMNS, GRID_TEXT_COLUMNS, WEATHER_COLUMNS
 from gridlake.functions.timefmt import parse_hour
 from gridlake.operators import quality as q
 from gridlake.operators.contracts import exact_layout, prefix_layout
@@ -260,3 +260,30 @@ SELECT (SELECT count(*) FROM weather_obs)
        count(*) AS total_rows
 FROM weather_obs
 """
+
+_GRID_STORED = ["time", "bidding_zone"] + [c for c in GRID_COLUMNS if c not in ("time", "bidding_zone")]
+
+ENERGY_QUALITY_REPORT_SQL = f"""
+WITH wt AS (SELECT DISTINCT {_parsed('dt_iso')} AS t FROM weather_obs),
+g AS (SELECT grid_hourly.*, wt.t IS NOT NULL AS hit FROM grid_hourly
+      LEFT JOIN wt ON wt.t = {_parsed('grid_hourly.time')})
+SELECT (SELECT count(*) FROM grid_hourly)
+       - (SELECT count(*) FROM (SELECT time, bidding_zone FROM grid_hourly GROUP BY ALL HAVING count(*) > 1))
+         AS duplicates,
+       '-' AS sep,
+       {", ".join(f"count({c}) AS {c}" for c in _GRID_STORED)},
+       count(*) FILTER (WHERE price_day_ahead >= 0) AS price_day_ahead_positive,
+       count(*) FILTER (WHERE price_actual >= 0) AS price_actual_positive,
+       count(*) FILTER (WHERE hit) AS integrity,
+       count(*) AS total_rows
+FROM g
+"""
+
+NUMERIC_VALIDITY_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count({c}) AS non_null,
+           {"count(*) FILTER (WHERE " + c + " IS NOT NULL AND NOT regexp_matches(trim(" + c + "), '^[+-]?[0-9]+(\\.[0-9]+)?$'))"
+            if c in GRID_TEXT_COLUMNS else "0"} AS not_numeric,
+           count(*) FILTER (WHERE {"CASE WHEN regexp_matches(trim(" + c + "), '^[+-]?[0-9]+(\\.[0-9]+)?$') THEN CAST(trim(" + c + ") AS DOUBLE) END"
+                                   if c in GRID_TEXT_COLUMNS else c} < 0) AS negative
+        FROM grid_hourly"""
+    for c in _GRID_STORED[2:])
