@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from gridlake.config import GRID_TEXT_COLUMNS, RENEWABLE_SUM_COLUMNS
 from gridlake.lake import Lake
-from gridlake.operators.silver_sql import SILVER_ENERGY_CTES, SILVER_WEATHER_CTES, ZONED_WEATHER_CTE
+from gridlake.operators.silver_sql import (
+    MODEL_TABLE_CTES, SILVER_ENERGY_CTES, SILVER_WEATHER_CTES, ZONED_WEATHER_CTE,
+)
 from gridlake.operators import stats
 from gridlake.plans import features as fe
 
@@ -214,3 +216,26 @@ FROM series s JOIN series w ON w.bidding_zone = s.bidding_zone
   AND w.time > s.time - INTERVAL 24 HOUR AND w.time <= s.time
 GROUP BY 1, 2
 """
+
+_MODEL_CTES = f"{SILVER_WEATHER_CTES},\n{SILVER_ENERGY_CTES},\n{ZONED_WEATHER_CTE},\n{MODEL_TABLE_CTES}"
+
+# Reference SQL (DuckDB) for the model-table jobs over the raw tables.
+VECTOR_WIND_MEAN_SQL = f"WITH {_MODEL_CTES}\nSELECT * FROM vector_wind"
+JOIN_ENERGY_WEATHER_SQL = f"WITH {_MODEL_CTES}\nSELECT * FROM model_table"
+CYCLICAL_FEATURES_SQL = f"""WITH {_MODEL_CTES}
+SELECT bidding_zone, time, sin(2 * pi() * hour(time) / 24) AS hour_sin, cos(2 * pi() * hour(time) / 24) AS hour_cos,
+       sin(2 * pi() * (dayofweek(time) + 1) / 7) AS weekday_sin, cos(2 * pi() * (dayofweek(time) + 1) / 7) AS weekday_cos,
+       sin(2 * pi() * month(time) / 12) AS month_sin, cos(2 * pi() * month(time) / 12) AS month_cos
+FROM model_table"""
+WEATHER_EVENT_FLAGS_SQL = f"""WITH {_MODEL_CTES}
+SELECT bidding_zone, time, CAST(temp > 35 AS INTEGER) AS heat, CAST(temp < 0 AS INTEGER) AS frost,
+       CAST(wind_mean > 60 AS INTEGER) AS storm, CAST(rain_1h > 5 AS INTEGER) AS heavy_rain
+FROM zone_hours"""
+CHRONOLOGICAL_SPLIT_SQL = f"""WITH {_MODEL_CTES},
+times AS (SELECT time, row_number() OVER (ORDER BY time) - 1 AS i, count(*) OVER () AS n
+          FROM (SELECT DISTINCT time FROM model_table)),
+b AS (SELECT max(CASE WHEN i = floor(0.70 * n) THEN time END) AS t_a,
+             max(CASE WHEN i = floor(0.85 * n) THEN time END) AS t_b FROM times)
+SELECT bidding_zone, time, CASE WHEN time < t_a THEN 'train' WHEN time < t_b THEN 'validation' ELSE 'test' END AS split
+FROM model_table, b
+WHERE NOT (time < t_a AND time >= t_a - INTERVAL 6 HOUR) AND NOT (time < t_b AND time >= t_b - INTERVAL 6 HOUR)"""

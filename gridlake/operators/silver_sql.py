@@ -80,3 +80,24 @@ ZONED_WEATHER_CTE = """zoned_weather AS (
   SELECT w.*, ref.bidding_zone FROM silver_weather w
   JOIN (SELECT trim(city_name) AS tn, arg_min(bidding_zone, city_name) AS bidding_zone FROM city_ref GROUP BY 1) ref
     ON trim(w.city_name) = ref.tn)"""
+
+# CTEs ending in `zone_hours` (zone means and vector wind per zone-hour) and
+# `model_table` (silver energy joined with the zone's weather); they need
+# SILVER_WEATHER_CTES, SILVER_ENERGY_CTES and ZONED_WEATHER_CTE before them.
+MODEL_TABLE_CTES = """zone_hours AS (
+  SELECT bidding_zone, time, avg(temp) AS temp, avg(temp_min) AS temp_min, avg(temp_max) AS temp_max,
+         avg(pressure) AS pressure, avg(humidity) AS humidity, avg(wind_speed) AS wind_mean, avg(rain_1h) AS rain_1h,
+         avg(rain_3h) AS rain_3h, avg(snow_3h) AS snow_3h, avg(clouds_all) AS clouds_all, count(*) AS cities,
+         avg(CASE WHEN wind_speed IS NOT NULL AND wind_deg IS NOT NULL THEN wind_speed * sin(radians(wind_deg)) END) AS u,
+         avg(CASE WHEN wind_speed IS NOT NULL AND wind_deg IS NOT NULL THEN wind_speed * cos(radians(wind_deg)) END) AS v,
+         count(*) FILTER (WHERE wind_speed IS NOT NULL AND wind_deg IS NOT NULL) AS readings
+  FROM zoned_weather GROUP BY 1, 2),
+vector_wind AS (
+  SELECT bidding_zone, time, sqrt(u * u + v * v) AS wind_speed_vector,
+         CASE WHEN u <> 0 OR v <> 0 THEN ((degrees(atan2(u, v)) % 360) + 360) % 360 END AS wind_deg_vector, readings
+  FROM zone_hours WHERE readings > 0),
+model_table AS (
+  SELECT e.* EXCLUDE (generation_hydro_pumped_storage_aggregated, forecast_wind_offshore_eday_ahead),
+         z.temp, z.temp_min, z.temp_max, z.pressure, z.humidity, vw.wind_speed_vector AS wind_speed,
+         vw.wind_deg_vector AS wind_deg, z.rain_1h, z.rain_3h, z.snow_3h, z.clouds_all, z.cities
+  FROM silver_energy e JOIN zone_hours z USING (bidding_zone, time) JOIN vector_wind vw USING (bidding_zone, time))"""
