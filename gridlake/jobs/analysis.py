@@ -8,7 +8,7 @@ from gridlake.config import (
     EXCLUDED_GENERATION, FOSSIL_KEYWORD, GRID_COLUMNS, GRID_TEXT_COLUMNS, RENEWABLE_KEYWORDS,
 )
 from gridlake.lake import Lake
-from gridlake.operators.silver_sql import SILVER_ENERGY_CTES, SILVER_WEATHER_CTES
+from gridlake.operators.silver_sql import SILVER_ENERGY_CTES, SILVER_WEATHER_CTES, ZONED_WEATHER_CTE
 from gridlake.plans import analysis as an
 from gridlake.plans import features as fe
 from gridlake.plans.star import energy_label
@@ -182,3 +182,43 @@ SELECT year, season, month, level, renewable_generation, total_generation,
             month ASC NULLS LAST) AS INTEGER) AS share_rank
 FROM r
 """
+
+# Reference SQL (DuckDB) for zone_daily_dashboard over the raw tables.
+ZONE_DAILY_DASHBOARD_SQL = f"""
+WITH {GENERATION_CTES}, {SILVER_WEATHER_CTES}, {ZONED_WEATHER_CTE},
+mix AS (SELECT bidding_zone, CAST(time AS DATE) AS day,
+               CASE WHEN sum(coalesce(value, 0)) <> 0 THEN
+                    sum(CASE WHEN is_renewable THEN coalesce(value, 0) ELSE 0 END) / sum(coalesce(value, 0)) END
+                 AS renewable_share
+        FROM generation GROUP BY 1, 2),
+e AS (SELECT bidding_zone, CAST(time AS DATE) AS day, avg(total_load_actual) AS avg_load,
+             max(total_load_actual) AS peak_load, avg(price_actual) AS avg_price FROM silver_energy GROUP BY 1, 2),
+w AS (SELECT bidding_zone, CAST(time AS DATE) AS day, avg(temp) AS avg_temp, avg(wind_speed) AS avg_wind_kmh
+      FROM zoned_weather GROUP BY 1, 2)
+SELECT e.bidding_zone, e.day, avg_load, peak_load, avg_price, renewable_share, avg_temp, avg_wind_kmh
+FROM e LEFT JOIN mix USING (bidding_zone, day) LEFT JOIN w USING (bidding_zone, day)
+"""
+
+_DRIVERS = ["temp", "wind_speed", "humidity", "clouds_all"]
+_OUTCOMES = ["total_load_actual", "price_actual", "generation_solar", "generation_wind_onshore"]
+
+# Reference SQL (DuckDB) for weather_influence over the raw tables.
+WEATHER_INFLUENCE_SQL = f"""
+WITH {SILVER_ENERGY_CTES}, {SILVER_WEATHER_CTES}, {ZONED_WEATHER_CTE},
+zw AS (SELECT bidding_zone, time, avg(temp) AS temp, avg(wind_speed) AS wind_speed, avg(humidity) AS humidity,
+              avg(clouds_all) AS clouds_all FROM zoned_weather GROUP BY 1, 2),
+j AS (SELECT * FROM zw JOIN (SELECT bidding_zone, time, {", ".join(_OUTCOMES)} FROM silver_energy)
+      USING (bidding_zone, time)),
+pairs AS ({" UNION ALL ".join(
+    f"SELECT bidding_zone, '{d}' AS driver, '{o}' AS outcome, "
+    f"CASE WHEN {o} IS NOT NULL THEN CAST({d} AS DOUBLE) END AS x, "
+    f"CASE WHEN {d} IS NOT NULL THEN CAST({o} AS DOUBLE) END AS y FROM j"
+    for d in _DRIVERS for o in _OUTCOMES)}),
+a AS (SELECT bidding_zone, driver, outcome, count(x) FILTER (WHERE y IS NOT NULL) AS n,
+             covar_samp(y, x) AS c, var_samp(x) FILTER (WHERE y IS NOT NULL) AS vx,
+             var_samp(y) FILTER (WHERE x IS NOT NULL) AS vy FROM pairs GROUP BY 1, 2, 3)
+SELECT bidding_zone, driver, outcome, n,
+       CASE WHEN n >= 2 AND vx > 0 AND vy > 0 THEN c / sqrt(vx * vy) END AS correlation,
+       CASE WHEN n >= 2 AND vx > 0 THEN c / vx END AS slope
+FROM a
+"""
