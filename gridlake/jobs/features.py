@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.config import GRID_TEXT_COLUMNS, RENEWABLE_SUM_COLUMNS
+from gridlake.config import GRID_COLUMNS, GRID_TEXT_COLUMNS, OPERATOR_FORECASTS, RENEWABLE_SUM_COLUMNS
 from gridlake.lake import Lake
 from gridlake.operators.silver_sql import (
     MODEL_TABLE_CTES, SILVER_ENERGY_CTES, SILVER_WEATHER_CTES, ZONED_WEATHER_CTE,
@@ -239,3 +239,48 @@ b AS (SELECT max(CASE WHEN i = floor(0.70 * n) THEN time END) AS t_a,
 SELECT bidding_zone, time, CASE WHEN time < t_a THEN 'train' WHEN time < t_b THEN 'validation' ELSE 'test' END AS split
 FROM model_table, b
 WHERE NOT (time < t_a AND time >= t_a - INTERVAL 6 HOUR) AND NOT (time < t_b AND time >= t_b - INTERVAL 6 HOUR)"""
+
+_MODEL_NUMERIC = (
+    [c for c in GRID_COLUMNS if c not in ("time", "bidding_zone") and c not in GRID_TEXT_COLUMNS]
+    + ["temp", "temp_min", "temp_max", "pressure", "humidity", "wind_speed", "wind_deg", "rain_1h", "rain_3h",
+       "snow_3h", "clouds_all"])
+
+DROP_CONSTANT_COLUMNS_SQL = f"WITH {_MODEL_CTES}\n" + " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, CAST(min({c}) AS DOUBLE) AS min_value, CAST(max({c}) AS DOUBLE) AS max_value,
+           (min({c}) IS NULL OR min({c}) = max({c})) AS constant, {str(c in OPERATOR_FORECASTS).lower()} AS operator_forecast,
+           (min({c}) IS NULL OR min({c}) = max({c}) OR {str(c in OPERATOR_FORECASTS).lower()}) AS dropped
+        FROM model_table""" for c in _MODEL_NUMERIC)
+
+DISTRIBUTION_PROFILE_SQL = f"WITH {_MODEL_CTES}\n" + " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS stddev,
+           CASE WHEN avg((x - mu) * (x - mu)) > 0
+                THEN avg((x - mu) * (x - mu) * (x - mu)) / pow(avg((x - mu) * (x - mu)), 1.5) END AS skewness,
+           min(x) AS min, quantile_disc(x, 0.25) AS p25, quantile_disc(x, 0.5) AS median,
+           quantile_disc(x, 0.75) AS p75, max(x) AS max
+        FROM (SELECT CAST({c} AS DOUBLE) AS x, avg(CAST({c} AS DOUBLE)) OVER () AS mu FROM model_table)"""
+    for c in _MODEL_NUMERIC)
+
+CAP_OUTLIERS_SQL = f"""WITH {_MODEL_CTES},
+b AS (SELECT {", ".join(f"quantile_disc({c}, 0.01) AS lo_{c}, quantile_disc({c}, 0.99) AS hi_{c}"
+                        for c in CAPPED_COLUMNS)} FROM model_table)
+SELECT bidding_zone, time, {", ".join(
+    f"CASE WHEN {c} < lo_{c} THEN lo_{c} WHEN {c} > hi_{c} THEN hi_{c} ELSE CAST({c} AS DOUBLE) END AS {c}"
+    for c in CAPPED_COLUMNS)}
+FROM model_table, b"""
+
+_SPLIT_CTES = f"""{_MODEL_CTES},
+times AS (SELECT time, row_number() OVER (ORDER BY time) - 1 AS i, count(*) OVER () AS n
+          FROM (SELECT DISTINCT time FROM model_table)),
+b AS (SELECT max(CASE WHEN i = floor(0.70 * n) THEN time END) AS t_a,
+             max(CASE WHEN i = floor(0.85 * n) THEN time END) AS t_b FROM times),
+kept AS (SELECT model_table.*, CASE WHEN time < t_a THEN 'train' WHEN time < t_b THEN 'validation' ELSE 'test' END
+                  AS split
+         FROM model_table, b
+         WHERE NOT (time < t_a AND time >= t_a - INTERVAL 6 HOUR) AND NOT (time < t_b AND time >= t_b - INTERVAL 6 HOUR))"""
+
+STANDARD_SCALE_SQL = f"""WITH {_SPLIT_CTES},
+m AS (SELECT {", ".join(f"avg({c}) AS mu_{c}, stddev_pop({c}) AS sd_{c}" for c in fe.SCALED_COLUMNS)}
+      FROM kept WHERE split = 'train')
+SELECT bidding_zone, time, split, {", ".join(
+    f"CASE WHEN sd_{c} <> 0 THEN ({c} - mu_{c}) / sd_{c} END AS {c}" for c in fe.SCALED_COLUMNS)}
+FROM kept, m"""
