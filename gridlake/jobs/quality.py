@@ -287,3 +287,24 @@ NUMERIC_VALIDITY_SQL = " UNION ALL ".join(
                                    if c in GRID_TEXT_COLUMNS else c} < 0) AS negative
         FROM grid_hourly"""
     for c in _GRID_STORED[2:])
+
+FEED_EXTENT_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, count(*) AS total_rows, count({_parsed(c)}) AS readable_rows,
+           min({_parsed(c)}) AS first_time, max({_parsed(c)}) AS last_time FROM {t}"""
+    for t, c in [("weather_obs", "dt_iso"), ("weather_revisions", "dt_iso"), ("grid_hourly", "time"),
+                 ("grid_revisions", "time")])
+
+REPEATED_READINGS_SQL = f"""
+WITH r AS (SELECT city_name, {_parsed('dt_iso')} AS hour, temp, pressure, humidity, wind_speed FROM weather_obs),
+h AS (SELECT city_name, hour, count(*) AS n,
+             {", ".join(f"count({m}) AS n_{m}, min(CAST({m} AS DOUBLE)) AS lo_{m}, max(CAST({m} AS DOUBLE)) AS hi_{m}"
+                        for m in ("temp", "pressure", "humidity", "wind_speed"))}
+      FROM r WHERE hour IS NOT NULL GROUP BY 1, 2),
+l AS ({" UNION ALL ".join(
+    f"SELECT city_name, hour, '{m}' AS measure, lo_{m} AS value FROM h WHERE n_{m} = n AND lo_{m} = hi_{m}"
+    for m in ("temp", "pressure", "humidity", "wind_speed"))}),
+g AS (SELECT *, epoch(hour) / 3600 - row_number() OVER (PARTITION BY city_name, measure, value ORDER BY hour) AS grp
+      FROM l)
+SELECT city_name, measure, value, min(hour) AS start_time, max(hour) AS end_time, CAST(count(*) AS INTEGER) AS run_length
+FROM g GROUP BY city_name, measure, value, grp HAVING count(*) >= 12
+"""
