@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridlake.functions.timefmt import parse_hour
 from gridlake.lake import ENERGY_KEY, Lake
 from gridlake.operators.joins import unique_trimmed
+from gridlake.operators.silver_sql import SILVER_ENERGY_CTES, parsed_time_sql
 from gridlake.session import fresh_location, prepare
 from gridlake.sources.raw import table_path
 from gridlake.sources.tables import read_partitioned, upsert_by_month
@@ -87,3 +88,24 @@ def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
          .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
     ws.run_to_end(q)
     return spark.read.parquet(out)
+
+
+# Reference SQL (DuckDB) for the stream jobs' final results over the raw tables.
+GRID_STREAM_UPSERT_SQL = f"WITH {SILVER_ENERGY_CTES}\nSELECT * FROM silver_energy"
+
+STREAM_ZONE_HOURLY_WEATHER_SQL = f"""
+WITH ref AS (SELECT trim(city_name) AS tn, arg_min(bidding_zone, city_name) AS bidding_zone FROM city_ref GROUP BY 1),
+r AS (SELECT ref.bidding_zone, {parsed_time_sql('dt_iso')} AS t, w.temp, w.wind_speed
+      FROM weather_obs w JOIN ref ON trim(w.city_name) = ref.tn)
+SELECT bidding_zone, date_trunc('hour', t) AS window_start, count(*) AS readings, avg(temp - 273.15) AS avg_temp_c,
+       max(wind_speed) AS max_wind_ms
+FROM r WHERE t IS NOT NULL GROUP BY 1, 2
+"""
+
+STREAM_QUALITY_COUNTS_SQL = f"""
+SELECT CAST({parsed_time_sql('dt_iso')} AS DATE) AS day, count(*) AS rows,
+       count(*) FILTER (WHERE NOT coalesce(temp BETWEEN 238.15 AND 321.15, false)) AS temp_fail,
+       count(*) FILTER (WHERE NOT coalesce(pressure BETWEEN 800 AND 1100, false)) AS pressure_fail,
+       count(*) FILTER (WHERE NOT coalesce(wind_speed BETWEEN 0 AND 68.88, false)) AS wind_fail
+FROM weather_obs GROUP BY 1
+"""
