@@ -18,7 +18,7 @@ from gridlake.config import (
     PRESSURE_BOUNDS, TEXT_PLACEHOLDER, WIND_KMH_BOUNDS,
 )
 from gridlake.functions.timefmt import parse_hour
-from gridlake.operators.dedup import rank_within_key
+from gridlake.operators.dedup import keep_one_per_key
 
 SILVER_WEATHER_COLUMNS = [
     "time", "city_name", "temp", "temp_min", "temp_max", "pressure", "humidity", "wind_speed",
@@ -40,21 +40,38 @@ def _between(c: Column, lo: float, hi: float) -> Column:
     return F.coalesce(c.between(lo, hi), F.lit(False))
 
 
-def _key_ranked(raw: DataFrame, time_text: str, key_col: str) -> DataFrame:
-    raw_cols = raw.columns
-    parsed = raw.withColumn("_time", parse_hour(time_text))
-    readable = parsed.filter(F.col("_time").isNotNull())
-    return rank_within_key(readable, ["_time", key_col], raw_cols)
+def _readable(raw: DataFrame, time_text: str) -> DataFrame:
+    return raw.withColumn("_time", parse_hour(time_text)).filter(F.col("_time").isNotNull())
 
 
 def _unreadable(raw: DataFrame, time_text: str) -> DataFrame:
     return raw.filter(parse_hour(time_text).isNull()).withColumn("reason", F.lit("unreadable_time"))
 
 
-def _dedup_rejects(ranked: DataFrame, raw_cols: list[str]) -> DataFrame:
-    return (ranked.filter("_rank > 1")
-            .select(*[F.col(f"`{c}`") for c in raw_cols],
-                    F.when(F.col("_repeat"), "exact_repeat").otherwise("duplicate_key").alias("reason")))
+def _dedup_rejects(readable: DataFrame, survivors: DataFrame, keys: list[str], raw_cols: list[str]) -> DataFrame:
+    """Label every readable row that the dedup removes, without gathering a key in one task.
+
+    Identical rows form a group; its first row (smallest row id, which the
+    deterministic scan reproduces on retry) stands for it and the others are
+    exact repeats. A group's first row is kept if it equals the key's
+    survivor, else it is a duplicate of the key. The group minimum is
+    combined map-side and both joins have one row per key or group on the
+    build side, so a hot key or a huge group of copies is split by adaptive
+    skew handling instead of landing in one task.
+    """
+    row = _row_struct(raw_cols)
+    with_id = readable.withColumn("_rid", F.monotonically_increasing_id()).withColumn("_row", row)
+    first = with_id.groupBy(*keys, "_row").agg(F.min("_rid").alias("_first"))
+    kept = survivors.select(*keys, _row_struct(raw_cols).alias("_kept"))
+    labelled = with_id.join(first, keys + ["_row"]).join(kept, keys)
+    reason = (F.when(F.col("_rid") != F.col("_first"), "exact_repeat")
+              .when(~F.col("_row").eqNullSafe(F.col("_kept")), "duplicate_key"))
+    return (labelled.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+            .select(*[F.col(f"`{c}`") for c in raw_cols], "reason"))
+
+
+def _row_struct(columns: list[str]) -> Column:
+    return F.struct(*[F.col(f"`{c}`") for c in columns])
 
 
 def weather_units(df: DataFrame) -> DataFrame:
@@ -74,20 +91,21 @@ def clean_weather(raw: DataFrame) -> Cleaned:
     survivor fails is dropped even when another of its rows would pass.
     """
     raw_cols = raw.columns
-    ranked = _key_ranked(raw, "dt_iso", "city_name")
-    kept = weather_units(ranked.filter("_rank = 1"))
+    readable = _readable(raw, "dt_iso")
+    survivors = keep_one_per_key(readable, ["_time", "city_name"], raw_cols)
+    kept = weather_units(survivors)
     pressure_ok = _between(F.col("pressure"), *PRESSURE_BOUNDS)
     wind_ok = _between(F.col("wind_speed"), *WIND_KMH_BOUNDS)
     silver = (kept.filter(pressure_ok & wind_ok)
               .withColumn("time", F.col("_time"))
               .select(*SILVER_WEATHER_COLUMNS))
-    range_rejects = (ranked.filter("_rank = 1")
+    range_rejects = (survivors
                      .withColumn("_wind_kmh", F.col("wind_speed") * MS_TO_KMH)
                      .filter(~(pressure_ok & _between(F.col("_wind_kmh"), *WIND_KMH_BOUNDS)))
                      .select(*[F.col(f"`{c}`") for c in raw_cols],
                              F.when(~pressure_ok, "pressure_range").otherwise("wind_range").alias("reason")))
     rejects = (_unreadable(raw, "dt_iso")
-               .unionByName(_dedup_rejects(ranked, raw_cols))
+               .unionByName(_dedup_rejects(readable, survivors, ["_time", "city_name"], raw_cols))
                .unionByName(range_rejects))
     return Cleaned(silver, rejects)
 
@@ -132,8 +150,8 @@ def fill_with_zone_medians(df: DataFrame, by: str, columns: list[str], exact: bo
 
 def grid_survivors(raw: DataFrame) -> DataFrame:
     """Grid rows kept before gap filling: readable time, one row per key, lignite present."""
-    ranked = _key_ranked(raw, "time", "bidding_zone")
-    return ranked.filter((F.col("_rank") == 1) & F.col(GRID_PRESENCE_COLUMN).isNotNull())
+    survivors = keep_one_per_key(_readable(raw, "time"), ["_time", "bidding_zone"], raw.columns)
+    return survivors.filter(F.col(GRID_PRESENCE_COLUMN).isNotNull())
 
 
 def clean_energy(raw: DataFrame, exact_medians: bool = True) -> Cleaned:
@@ -143,16 +161,17 @@ def clean_energy(raw: DataFrame, exact_medians: bool = True) -> Cleaned:
     and the drop, and the two text columns get a placeholder for null.
     """
     raw_cols = raw.columns
-    ranked = _key_ranked(raw, "time", "bidding_zone")
-    survivors = ranked.filter((F.col("_rank") == 1) & F.col(GRID_PRESENCE_COLUMN).isNotNull()) \
-                      .withColumn("time", F.col("_time")).select(*raw_cols)
-    filled = fill_with_zone_medians(survivors, "bidding_zone", GRID_MEDIAN_FILL, exact=exact_medians)
+    readable = _readable(raw, "time")
+    survivors = keep_one_per_key(readable, ["_time", "bidding_zone"], raw_cols)
+    present = survivors.filter(F.col(GRID_PRESENCE_COLUMN).isNotNull()) \
+                       .withColumn("time", F.col("_time")).select(*raw_cols)
+    filled = fill_with_zone_medians(present, "bidding_zone", GRID_MEDIAN_FILL, exact=exact_medians)
     filled = filled.withColumns({c: F.coalesce(F.col(c), F.lit(TEXT_PLACEHOLDER))
                                  for c in GRID_TEXT_COLUMNS if c in raw_cols})
     silver = filled.select(*raw_cols)
-    lignite_rejects = (ranked.filter((F.col("_rank") == 1) & F.col(GRID_PRESENCE_COLUMN).isNull())
+    lignite_rejects = (survivors.filter(F.col(GRID_PRESENCE_COLUMN).isNull())
                        .select(*[F.col(f"`{c}`") for c in raw_cols], F.lit("null_lignite").alias("reason")))
     rejects = (_unreadable(raw, "time")
-               .unionByName(_dedup_rejects(ranked, raw_cols))
+               .unionByName(_dedup_rejects(readable, survivors, ["_time", "bidding_zone"], raw_cols))
                .unionByName(lignite_rejects))
     return Cleaned(silver, rejects)

@@ -1,32 +1,18 @@
-"""Keyed deduplication with a deterministic survivor and labelled losers."""
+"""Keyed deduplication with a deterministic survivor, and keyed merges."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _row_struct(columns: list[str]) -> Column:
-    return F.struct(*[F.col(f"`{c}`") for c in columns])
-
-
-def rank_within_key(df: DataFrame, keys: list[str], row_columns: list[str],
-                    rank_col: str = "_rank", repeat_col: str = "_repeat") -> DataFrame:
-    """Number the rows of each key and flag exact copies of the previous row.
+def keep_one_per_key(df: DataFrame, keys: list[str], row_columns: list[str] | None = None) -> DataFrame:
+    """One row per key: the first in the order of ``row_columns``, so reruns and retries agree.
 
-    Rows are ordered by all of ``row_columns``, so the survivor (rank 1) is the
-    same on every run and identical rows sit next to each other. ``repeat_col``
-    is true for a row equal (null-safely) to the one before it. One shuffle on
-    the key; a key's rows are few (one reading per key is intended).
+    Only a rank-1 filter follows the window, so Spark keeps the top row per
+    key within each map task before the shuffle (WindowGroupLimit): a hot key
+    or a large group of copies crosses the network as one row per task.
     """
-    w = Window.partitionBy(*keys).orderBy(*[F.col(f"`{c}`").asc_nulls_first() for c in row_columns])
-    row = _row_struct(row_columns)
-    return (df.withColumn(rank_col, F.row_number().over(w))
-              .withColumn(repeat_col, F.coalesce(F.lag(row).over(w).eqNullSafe(row), F.lit(False))))
-
-
-def keep_one_per_key(df: DataFrame, keys: list[str], row_columns: list[str] | None = None) -> DataFrame:
-    """One row per key, the survivor chosen deterministically."""
     cols = row_columns or [c for c in df.columns if c not in keys]
     w = Window.partitionBy(*keys).orderBy(*[F.col(f"`{c}`").asc_nulls_first() for c in cols])
     return df.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
