@@ -284,3 +284,23 @@ m AS (SELECT {", ".join(f"avg({c}) AS mu_{c}, stddev_pop({c}) AS sd_{c}" for c i
 SELECT bidding_zone, time, split, {", ".join(
     f"CASE WHEN sd_{c} <> 0 THEN ({c} - mu_{c}) / sd_{c} END AS {c}" for c in fe.SCALED_COLUMNS)}
 FROM kept, m"""
+
+_PAIRS = [(a, b) for i, a in enumerate(sorted(_MODEL_NUMERIC)) for b in sorted(_MODEL_NUMERIC)[i + 1:]]
+
+CORRELATION_MATRIX_SQL = f"WITH {_MODEL_CTES},\npairs AS (" + " UNION ALL ".join(
+    f"""SELECT '{a}' AS column_a, '{b}' AS column_b, count(*) AS n, corr(y, x) AS r,
+           var_pop(x) AS vx, var_pop(y) AS vy
+        FROM (SELECT CAST({a} AS DOUBLE) AS x, CAST({b} AS DOUBLE) AS y FROM model_table
+              WHERE {a} IS NOT NULL AND {b} IS NOT NULL)""" for a, b in _PAIRS) + """)
+SELECT column_a, column_b, n, CASE WHEN n >= 2 AND vx > 0 AND vy > 0 THEN greatest(-1.0, least(1.0, r)) END
+    AS correlation FROM pairs"""
+
+LOG_TRANSFORM_SQL = f"WITH {_MODEL_CTES},\nstats AS (" + " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, min(x) AS lo,
+           CASE WHEN avg((x - mu) * (x - mu)) > 0
+                THEN avg((x - mu) * (x - mu) * (x - mu)) / pow(avg((x - mu) * (x - mu)), 1.5) END AS skew
+        FROM (SELECT CAST({c} AS DOUBLE) AS x, avg(CAST({c} AS DOUBLE)) OVER () AS mu FROM model_table)"""
+    for c in _MODEL_NUMERIC) + "),\nchosen AS (SELECT column_name FROM stats WHERE lo >= 0 AND abs(skew) > 1)\n" + \
+    " UNION ALL ".join(
+        f"SELECT bidding_zone, time, '{c}' AS column_name, ln(1 + CAST({c} AS DOUBLE)) AS value FROM model_table "
+        f"WHERE '{c}' IN (SELECT column_name FROM chosen)" for c in _MODEL_NUMERIC)
