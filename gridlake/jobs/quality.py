@@ -308,3 +308,11 @@ g AS (SELECT *, epoch(hour) / 3600 - row_number() OVER (PARTITION BY city_name,
 SELECT city_name, measure, value, min(hour) AS start_time, max(hour) AS end_time, CAST(count(*) AS INTEGER) AS run_length
 FROM g GROUP BY city_name, measure, value, grp HAVING count(*) >= 12
 """
+
+QUALITY_SCORECARD_SQL = f"""
+SELECT 'weather' AS dataset, "check", passed, total_rows
+FROM (UNPIVOT ({WEATHER_QUALITY_REPORT_SQL}) ON COLUMNS(* EXCLUDE (sep, total_rows)) INTO NAME "check" VALUE passed)
+UNION ALL
+SELECT 'energy', "check", passed, total_rows
+FROM (UNPIVOT ({ENERGY_QUALITY_REPORT_SQL}) ON COLUMNS(* EXCLUDE (sep, total_rows)) INTO NAME "check" VALUE passed)
+"""
