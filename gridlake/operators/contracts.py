@@ -15,31 +15,31 @@ class SchemaError(ValueError):
 
 
 @dataclass
-class SchemaVerdict:
+class SchemaCheck:
     valid: bool
     missing: list[str] = field(default_factory=list)
     extra: list[str] = field(default_factory=list)
 
 
-def exact_layout(columns: list[str], expected: list[str] = WEATHER_COLUMNS) -> SchemaVerdict:
+def exact_layout(columns: list[str], expected: list[str] = WEATHER_COLUMNS) -> SchemaCheck:
     """Exactly ``expected``, in that order."""
     missing = sorted(set(expected) - set(columns))
     extra = sorted(set(columns) - set(expected))
-    return SchemaVerdict(list(columns) == list(expected), missing, extra)
+    return SchemaCheck(list(columns) == list(expected), missing, extra)
 
 
 def prefix_layout(columns: list[str], required: list[str] = GRID_REQUIRED,
-                  prefix: str = GENERATION_PREFIX) -> SchemaVerdict:
+                  prefix: str = GENERATION_PREFIX) -> SchemaCheck:
     """All ``required`` names, at least one ``prefix`` name and nothing else, in any order."""
     missing = sorted(set(required) - set(columns))
     extra = sorted({c for c in columns if c not in required and not c.startswith(prefix)})
     has_prefix = any(c.startswith(prefix) for c in columns)
-    return SchemaVerdict(not missing and not extra and has_prefix, missing, extra)
+    return SchemaCheck(not missing and not extra and has_prefix, missing, extra)
 
 
-def require(verdict: SchemaVerdict, what: str) -> None:
-    if not verdict.valid:
-        raise SchemaError(f"{what}: missing={verdict.missing} extra={verdict.extra}")
+def require(check: SchemaCheck, what: str) -> None:
+    if not check.valid:
+        raise SchemaError(f"{what}: missing={check.missing} extra={check.extra}")
 
 
 _DROPPED_CHARS = re.compile(r"[(){};,=\t\n]")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.lake import ENERGY_KEY, WEATHER_KEY, Lake
-from gridlake.operators.cleaning import SILVER_WEATHER_COLUMNS
 from gridlake.sources.tables import read_partitioned, upsert_by_month
 
 
@@ -40,7 +39,3 @@ def raw_to_silver(lake: Lake, root: str) -> DataFrame:
         unreadable.write.mode("overwrite").parquet(quarantine)
         results.append((table, stored.count(), spark.read.parquet(quarantine).count()))
     return spark.createDataFrame(results, "table_name string, rows bigint, quarantined bigint")
-
-
-def silver_weather_columns() -> list[str]:
-    return list(SILVER_WEATHER_COLUMNS)
