@@ -15,7 +15,7 @@ from gridlake.config import (
 )
 from gridlake.functions.keys import composite_key, surrogate_key
 from gridlake.functions.numeric import shortest_text, truncated_int
-from gridlake.functions.timefmt import calendar_columns, key_text
+from gridlake.functions.timefmt import calendar_columns, key_text, month_key
 from gridlake.operators.contracts import select_by_prefix
 from gridlake.operators.joins import trimmed_lookup
 
@@ -104,15 +104,16 @@ def dim_energy_type(silver_energy: DataFrame) -> DataFrame:
     return df.select(surrogate_key("column_name").alias("energyID"), "name", "is_renewable")
 
 
-def fact_weather(silver_weather: DataFrame) -> DataFrame:
+def fact_weather(silver_weather: DataFrame, extra: list[str] = ()) -> DataFrame:
     """Weather per hour and city; temp_min and temp_max are left out."""
     measures = ["temp", "pressure", "humidity", "wind_speed", "wind_deg", "rain_1h", "rain_3h", "snow_3h",
                 "clouds_all", "weather_main", "weather_description"]
-    keyed = silver_weather.select(time_id().alias("timeID"), surrogate_key("city_name").alias("cityID"), *measures)
-    return keyed.withColumn("weatherID", composite_key("timeID", "cityID"))
+    keyed = silver_weather.select(time_id().alias("timeID"), surrogate_key("city_name").alias("cityID"), *measures,
+                                  *extra)
+    return keyed.select("timeID", "cityID", *measures, composite_key("timeID", "cityID").alias("weatherID"), *extra)
 
 
-def generation_rows(silver_energy: DataFrame) -> DataFrame:
+def generation_rows(silver_energy: DataFrame, extra: list[str] = ()) -> DataFrame:
     """The generation fact with its hour and column name still attached.
 
     Each column is truncated to int before the unpivot, so the single text
@@ -120,63 +121,83 @@ def generation_rows(silver_energy: DataFrame) -> DataFrame:
     """
     cols = generation_columns(silver_energy)
     ints = silver_energy.select(
-        "time", "bidding_zone",
+        "time", "bidding_zone", *extra,
         *[truncated_int(F.col(c), is_text=c in GRID_TEXT_COLUMNS).alias(c) for c in cols])
-    long = ints.unpivot(["time", "bidding_zone"], cols, "column_name", "value")
+    long = ints.unpivot(["time", "bidding_zone", *extra], cols, "column_name", "value")
     return long.select(
         surrogate_key("column_name").alias("energyID"), "value",
         composite_key(key_text("time"), "bidding_zone", "column_name").alias("generationID"),
-        time_id().alias("timeID"), "bidding_zone", "time", "column_name")
+        time_id().alias("timeID"), "bidding_zone", "time", "column_name", *extra)
 
 
-def fact_energy_generation(silver_energy: DataFrame) -> DataFrame:
+def fact_energy_generation(silver_energy: DataFrame, extra: list[str] = ()) -> DataFrame:
     """One integer value per (hour, zone, generation column), nulls kept."""
-    return generation_rows(silver_energy).select("energyID", "value", "generationID", "timeID", "bidding_zone")
+    return generation_rows(silver_energy, extra).select("energyID", "value", "generationID", "timeID",
+                                                        "bidding_zone", *extra)
 
 
-def _zone_hour_fact(silver_energy: DataFrame, values: dict[str, str], key_name: str) -> DataFrame:
+def _zone_hour_fact(silver_energy: DataFrame, values: dict[str, str], key_name: str,
+                    extra: list[str] = ()) -> DataFrame:
     return silver_energy.select(
         *[F.col(src).alias(dst) for dst, src in values.items()],
         composite_key(key_text("time"), "bidding_zone").alias(key_name),
-        time_id().alias("timeID"), "bidding_zone")
+        time_id().alias("timeID"), "bidding_zone", *extra)
 
 
-def fact_energy_usage(silver_energy: DataFrame) -> DataFrame:
+def fact_energy_usage(silver_energy: DataFrame, extra: list[str] = ()) -> DataFrame:
     return _zone_hour_fact(silver_energy, {"price_actual": "price_actual", "total_load_actual": "total_load_actual",
-                                           "generation_waste": "generation_waste"}, "usageID")
+                                           "generation_waste": "generation_waste"}, "usageID", extra)
 
 
-def fact_elec_forecast(silver_energy: DataFrame) -> DataFrame:
+def fact_elec_forecast(silver_energy: DataFrame, extra: list[str] = ()) -> DataFrame:
     return _zone_hour_fact(silver_energy, {"price_forecast": "price_day_ahead",
-                                           "total_load_forecast": "total_load_forecast"}, "elecForecastID")
+                                           "total_load_forecast": "total_load_forecast"}, "elecForecastID", extra)
 
 
-def fact_weather_forecast(silver_energy: DataFrame) -> DataFrame:
+def fact_weather_forecast(silver_energy: DataFrame, extra: list[str] = ()) -> DataFrame:
     return _zone_hour_fact(silver_energy, {"forecast_solar_day_ahead": "forecast_solar_day_ahead",
                                            "forecast_wind_onshore_day_ahead": "forecast_wind_onshore_day_ahead"},
-                           "weatherForecastID")
+                           "weatherForecastID", extra)
 
 
-def gold_tables(silver_weather: DataFrame, silver_energy: DataFrame, lookup: DataFrame) -> dict[str, DataFrame]:
-    """All eight gold tables as lazy plans, in load order."""
+FACT_TABLES = ["fact_weather", "fact_energy_generation", "fact_energy_usage", "fact_elec_forecast",
+               "fact_weather_forecast"]
+# Stored facts are partitioned by the month of their hour; readers drop this column.
+FACT_PARTITION = "month_key"
+
+
+def gold_tables(silver_weather: DataFrame, silver_energy: DataFrame, lookup: DataFrame,
+                with_partition: bool = False) -> dict[str, DataFrame]:
+    """All eight gold tables as lazy plans, in load order.
+
+    ``with_partition`` adds the month partition column to the facts, for loading.
+    """
+    w = silver_weather.withColumn(FACT_PARTITION, month_key("time")) if with_partition else silver_weather
+    e = silver_energy.withColumn(FACT_PARTITION, month_key("time")) if with_partition else silver_energy
+    extra = [FACT_PARTITION] if with_partition else []
     return {
         "dim_time": dim_time(silver_weather, silver_energy),
         "dim_city": dim_city(silver_weather, lookup),
         "dim_energy_type": dim_energy_type(silver_energy),
-        "fact_weather": fact_weather(silver_weather),
-        "fact_energy_generation": fact_energy_generation(silver_energy),
-        "fact_energy_usage": fact_energy_usage(silver_energy),
-        "fact_elec_forecast": fact_elec_forecast(silver_energy),
-        "fact_weather_forecast": fact_weather_forecast(silver_energy),
+        "fact_weather": fact_weather(w, extra),
+        "fact_energy_generation": fact_energy_generation(e, extra),
+        "fact_energy_usage": fact_energy_usage(e, extra),
+        "fact_elec_forecast": fact_elec_forecast(e, extra),
+        "fact_weather_forecast": fact_weather_forecast(e, extra),
     }
 
 
 def load_gold(spark: SparkSession, warehouse: str, tables: dict[str, DataFrame]) -> DataFrame:
-    """Insert-only load of each gold table; returns (table_name, rows_appended, rows_total)."""
+    """Insert-only load of each gold table; returns (table_name, rows_appended, rows_total).
+
+    Facts carrying the month column are stored partitioned by it, and each
+    load compares keys only within the months it touches.
+    """
     from gridlake.sources.tables import append_new_keys
     results = []
     for name, df in tables.items():
-        appended, total = append_new_keys(spark, f"{warehouse}/{name}", df, GOLD_KEYS[name])
+        part = FACT_PARTITION if FACT_PARTITION in df.columns else None
+        appended, total = append_new_keys(spark, f"{warehouse}/{name}", df, GOLD_KEYS[name], part)
         results.append((name, appended, total))
     return spark.createDataFrame(results, "table_name string, rows_appended bigint, rows_total bigint")
 

@@ -72,16 +72,26 @@ def new_rows(batch: DataFrame, existing: DataFrame | None, keys: list[str]) -> D
     return batch.join(ex, on=cond, how="left_anti")
 
 
-def append_new_keys(spark: SparkSession, location: str, batch: DataFrame, keys: list[str]) -> tuple[int, int]:
+def append_new_keys(spark: SparkSession, location: str, batch: DataFrame, keys: list[str],
+                    partition_col: str | None = None) -> tuple[int, int]:
     """Insert-only load: append rows with unseen keys; never update stored rows.
 
-    Returns (rows appended, rows stored afterwards). A missing table counts as
-    empty and is created.
+    With ``partition_col`` (a column the keys determine, such as the month of
+    the hour), the table is partitioned by it and the stored side of the
+    anti join is limited to the partitions the batch touches, so a monthly
+    load does not scan the whole history. Returns (rows appended, rows stored
+    afterwards). A missing table counts as empty and is created.
     """
     existing = read_if_exists(spark, location)
     before = 0 if existing is None else existing.count()
+    if existing is not None and partition_col:
+        touched = batch.select(partition_col).distinct()
+        existing = existing.join(F.broadcast(touched), partition_col, "left_semi")
     fresh = new_rows(batch, existing, keys)
-    fresh.write.mode("append").parquet(location)
+    writer = fresh.write.mode("append")
+    if partition_col:
+        writer = writer.partitionBy(partition_col)
+    writer.parquet(location)
     after = spark.read.parquet(location).count()
     return after - before, after
 
