@@ -67,12 +67,11 @@ def stream_zone_hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     if wm is not None:
         rows = rows.filter(F.col("time") >= F.lit(wm) - F.expr("INTERVAL 1 HOUR"))
     tail = ws.zone_hour_aggregate(rows)
-    if wm is not None:
-        tail = tail.filter(F.col("window_start") + F.expr("INTERVAL 1 HOUR") > F.lit(wm))
-        emitted = emitted.filter(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(wm))
-    else:
-        emitted = emitted.limit(0)
-    return emitted.unionByName(tail)
+    if wm is None:
+        # No watermark yet: every window is still open, so all of them are closed here.
+        return tail
+    closed = F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(wm)
+    return emitted.filter(closed).unionByName(tail.filter(~closed))
 
 
 def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
