@@ -222,3 +222,39 @@ SELECT bidding_zone, driver, outcome, n,
        CASE WHEN n >= 2 AND vx > 0 THEN c / vx END AS slope
 FROM a
 """
+
+
+def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and measure: how many re-delivered keys revise a cleaned row, how many values change and by how much."""
+    lake = Lake(spark, data_dir)
+    weather_measures = ["temp", "pressure", "humidity", "wind_speed", "rain_1h", "clouds_all", "weather_main"]
+    energy_measures = ["total_load_actual", "price_actual", "price_day_ahead", "generation_solar",
+                       "generation_wind_onshore"]
+    return an.revision_impact(lake.weather_base.silver, lake.weather_batch.silver, ["time", "city_name"],
+                              weather_measures, "weather").unionByName(
+        an.revision_impact(lake.energy_base.silver, lake.energy_batch.silver, ["time", "bidding_zone"],
+                           energy_measures, "energy"))
+
+
+# Reference SQL (DuckDB) for revision_impact over the raw tables.
+REVISION_IMPACT_SQL = f"""
+WITH {SILVER_WEATHER_CTES}, {SILVER_ENERGY_CTES},
+w AS (SELECT b.*, r.temp AS r_temp, r.pressure AS r_pressure, r.humidity AS r_humidity, r.wind_speed AS r_wind_speed,
+             r.rain_1h AS r_rain_1h, r.clouds_all AS r_clouds_all, r.weather_main AS r_weather_main
+      FROM weather_base b JOIN weather_batch r USING (time, city_name)),
+e AS (SELECT b.*, r.total_load_actual AS r_total_load_actual, r.price_actual AS r_price_actual,
+             r.price_day_ahead AS r_price_day_ahead, r.generation_solar AS r_generation_solar,
+             r.generation_wind_onshore AS r_generation_wind_onshore
+      FROM energy_base b JOIN energy_batch r USING (time, bidding_zone))
+{" UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{m}' AS measure, count(*) AS revised_keys, "
+    f"count(*) FILTER (WHERE {m} IS DISTINCT FROM r_{m}) AS changed, "
+    + ("CAST(NULL AS DOUBLE) AS mean_abs_change, CAST(NULL AS DOUBLE) AS max_abs_change" if m == "weather_main"
+       else f"avg(abs(r_{m} - {m})) AS mean_abs_change, max(abs(r_{m} - {m})) AS max_abs_change")
+    + f" FROM {src}"
+    for t, src, ms in (("weather", "w", ["temp", "pressure", "humidity", "wind_speed", "rain_1h", "clouds_all",
+                                         "weather_main"]),
+                       ("energy", "e", ["total_load_actual", "price_actual", "price_day_ahead", "generation_solar",
+                                        "generation_wind_onshore"]))
+    for m in ms)}
+"""

@@ -163,3 +163,28 @@ def weather_influence(zone_weather: DataFrame, silver_energy: DataFrame,
         F.when((F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0),
                F.col("cov") / F.sqrt(F.col("vx") * F.col("vy"))).alias("correlation"),
         F.when((F.col("n") >= 2) & (F.col("vx") > 0), F.col("cov") / F.col("vx")).alias("slope"))
+
+
+def revision_impact(base: DataFrame, batch: DataFrame, keys: list[str], measures: list[str],
+                    table: str) -> DataFrame:
+    """How a re-delivery changes the cleaned rows it revises, per measure.
+
+    Keys present in both cleaned deliveries are revised keys; a measure
+    changes when the two values differ (null-safely). For numeric measures the
+    mean and largest absolute change are given over keys where both are set.
+    """
+    b = base.select(*keys, *[F.col(m).alias(f"_b_{m}") for m in measures])
+    r = batch.select(*keys, *[F.col(m).alias(f"_r_{m}") for m in measures])
+    both = b.join(r, keys)
+    types = dict(base.dtypes)
+    structs = []
+    for m in measures:
+        old, new = F.col(f"_b_{m}"), F.col(f"_r_{m}")
+        numeric = types[m] not in ("string", "boolean")
+        delta = F.abs(new.cast("double") - old.cast("double")) if numeric else F.lit(None).cast("double")
+        structs.append(F.struct(F.lit(m).alias("measure"),
+                                F.count(F.lit(1)).alias("revised_keys"),
+                                F.count_if(~old.eqNullSafe(new)).alias("changed"),
+                                F.avg(delta).alias("mean_abs_change"), F.max(delta).alias("max_abs_change")))
+    row = both.agg(*[s.alias(f"_m{i}") for i, s in enumerate(structs)])
+    return row.select(F.explode(F.array(*row.columns)).alias("s")).select(F.lit(table).alias("table_name"), "s.*")
