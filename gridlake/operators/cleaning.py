@@ -41,7 +41,9 @@ def _between(c: Column, lo: float, hi: float) -> Column:
 
 
 def _readable(raw: DataFrame, time_text: str) -> DataFrame:
-    return raw.withColumn("_time", parse_hour(time_text)).filter(F.col("_time").isNotNull())
+    """Rows whose time text parses; the explicit null check is pushed down to the scan."""
+    return (raw.filter(F.col(time_text).isNotNull())
+            .withColumn("_time", parse_hour(time_text)).filter(F.col("_time").isNotNull()))
 
 
 def _unreadable(raw: DataFrame, time_text: str) -> DataFrame:
