@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlake.config import FOSSIL_KEYWORD, GENERATION_PREFIX
+from gridlake.config import FOSSIL_KEYWORD
 from gridlake.plans.star import energy_label, generation_columns
 
 
