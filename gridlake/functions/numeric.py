@@ -30,7 +30,15 @@ def truncated_int(value: Column, is_text: bool = False) -> Column:
 
 
 def shortest_text(value: Column) -> Column:
-    """A number as text: whole numbers without a fraction, others in shortest form."""
+    """A number as text: whole numbers without a fraction, others in shortest plain form.
+
+    The shortest digits come from the double's own text; a scientific form
+    such as '5.0E-4' is rewritten in plain decimals ('0.0005').
+    """
     d = value.cast("double")
     whole = (d == F.floor(d)) & (F.abs(d) < 1e15)
-    return F.when(whole, d.cast("bigint").cast("string")).otherwise(d.cast("string"))
+    text = d.cast("string")
+    plain = F.regexp_replace(F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", "")
+    return (F.when(whole, d.cast("bigint").cast("string"))
+            .when(text.contains("E"), plain)
+            .otherwise(text))

@@ -49,8 +49,9 @@ def test_lenient_numbers(spark):
 
 
 def test_shortest_text(spark):
-    df = spark.createDataFrame([(40.0,), (37.362554,), (2424866.0,)], "x double")
-    assert [r.t for r in df.select(shortest_text(F.col("x")).alias("t")).collect()] == ["40", "37.362554", "2424866"]
+    df = spark.createDataFrame([(40.0,), (37.362554,), (2424866.0,), (0.0005,), (-0.000123,), (-8.0,)], "x double")
+    got = [r.t for r in df.select(shortest_text(F.col("x")).alias("t")).collect()]
+    assert got == ["40", "37.362554", "2424866", "0.0005", "-0.000123", "-8"]
 
 
 def test_schema_layouts():
