@@ -106,3 +106,12 @@ class RawFeeds:
 
     def stored(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
+
+
+def keywords_from_document(doc: DataFrame, array_col: str = "renewable_keywords") -> list[str]:
+    """A keyword list stored as an array in a lookup document, e.g. the renewable keywords.
+
+    The list is a handful of words, so it is brought to the driver to build
+    column expressions from.
+    """
+    return [r[0] for r in doc.select(F.explode(array_col)).collect()]

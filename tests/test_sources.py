@@ -47,3 +47,21 @@ def test_report_round_trip_and_missing_table(spark, tmp_path):
     assert back == report.collect()
     assert len([p for p in (tmp_path / "report").iterdir() if p.name.endswith(".csv")]) == 1
     assert read_if_exists(spark, str(tmp_path / "absent")) is None
+
+
+def test_lookup_document_with_map_and_keywords(spark, tmp_path):
+    from gridlake.sources.raw import city_lookup_from_map, keywords_from_document
+    # A made-up lookup document: cities keyed by name, and a keyword list.
+    doc = {"cities": {" Barcelona": {"latitude": 41.38, "longitude": 2.17, "province_population": 5500000,
+                                      "bidding_zone": "BZ-1"},
+                      "Madrid": {"latitude": 40.4, "longitude": -3.7, "province_population": None,
+                                 "bidding_zone": "BZ-1"}},
+           "renewable_keywords": ["biomass", "hydro", "wind"]}
+    path = tmp_path / "doc.json"
+    path.write_text(json.dumps(doc))
+    schema = ("cities map<string, struct<latitude double, longitude double, province_population bigint, "
+              "bidding_zone string>>, renewable_keywords array<string>")
+    frame = spark.read.json(str(path), schema=schema, multiLine=True)
+    cities = {r.city_name: r for r in city_lookup_from_map(frame).collect()}
+    assert cities[" Barcelona"].attrs.province_population == 5500000 and cities["Madrid"].bidding_zone == "BZ-1"
+    assert keywords_from_document(frame) == ["biomass", "hydro", "wind"]
