@@ -127,14 +127,6 @@ def lower_median_fills(df: DataFrame, by: str, columns: list[str], exact: bool =
     return df.groupBy(by).agg(*aggs)
 
 
-def fill_with_group_values(df: DataFrame, fills: DataFrame, by: str, columns: list[str]) -> DataFrame:
-    """Replace nulls in ``columns`` with the per-group value from ``fills``."""
-    renamed = fills.select(by, *[F.col(c).alias(f"_fill_{c}") for c in columns])
-    joined = df.join(renamed, on=by, how="left")
-    return joined.withColumns({c: F.coalesce(F.col(c), F.col(f"_fill_{c}")) for c in columns}) \
-                 .drop(*[f"_fill_{c}" for c in columns])
-
-
 def fill_with_zone_medians(df: DataFrame, by: str, columns: list[str], exact: bool = True,
                            accuracy: int = 100) -> DataFrame:
     """Replace nulls with the group's lower median, computed as a window over the group.

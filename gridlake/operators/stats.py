@@ -7,11 +7,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def lower_quantile(col: str, p: float):
-    """Smallest observed v with at least p * n of the non-null values <= v."""
-    return F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY `{col}`)")
-
-
 def quantile_table(df: DataFrame, columns: list[str], probs: dict[str, float]) -> DataFrame:
     """One row per column with one exact lower quantile per named probability."""
     q = exact_lower_quantiles(df, columns, sorted(set(probs.values())))

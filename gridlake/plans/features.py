@@ -216,7 +216,3 @@ def standard_scale(df: DataFrame, columns: list[str] = SCALED_COLUMNS, keep: lis
     return scaled.select(*keep, *[
         F.when(F.col(f"_sd_{c}") != 0, (F.col(c) - F.col(f"_mu_{c}")) / F.col(f"_sd_{c}")).alias(c)
         for c in columns])
-
-
-def leakage_free_columns(model: DataFrame) -> list[str]:
-    return [c for c in model_numeric_columns(model) if c not in OPERATOR_FORECASTS]

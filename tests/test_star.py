@@ -65,3 +65,13 @@ def test_insert_only_load_with_null_keys(spark, tmp_path):
     stored = {r.k: r.v for r in spark.read.parquet(loc).collect()}
     assert stored == {"a": 1, None: 2, "b": 3}
     assert append_new_keys(spark, loc, second, ["k"]) == (0, 3)
+
+
+def test_time_keys_and_orphans(spark):
+    from gridlake.operators.joins import attach_time_id, referential_orphans
+    fact = spark.createDataFrame([(dt.datetime(2015, 1, 1, 0), 1.0), (dt.datetime(2030, 1, 1, 0), 2.0)],
+                                 "time timestamp, v double")
+    dim = star.dim_time(fact.filter("v = 1"))
+    got = {r.v: r.timeID for r in attach_time_id(fact, dim).collect()}
+    assert got[1.0] == "ec23b18ccc7dfbc38cff29d47a9a2c8232fea8aa633f87b1064a2031d559eeea" and got[2.0] is None
+    assert [r.v for r in referential_orphans(fact, dim, "time").collect()] == [2.0]
