@@ -258,3 +258,19 @@ e AS (SELECT b.*, r.total_load_actual AS r_total_load_actual, r.price_actual AS
                                         "generation_wind_onshore"]))
     for m in ms)}
 """
+
+
+def zone_price_duration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price duration curve: each zone's hourly prices per year, sorted high to low."""
+    return an.price_duration_curve(Lake(spark, data_dir).silver_energy)
+
+
+# Reference SQL (DuckDB) for zone_price_duration_curve over the raw tables.
+ZONE_PRICE_DURATION_CURVE_SQL = f"""
+WITH {SILVER_ENERGY_CTES}
+SELECT bidding_zone, CAST(year(time) AS INTEGER) AS year, time, price_actual,
+       CAST(row_number() OVER w AS INTEGER) AS position,
+       row_number() OVER w / count(*) OVER (PARTITION BY bidding_zone, year(time)) AS hour_share
+FROM silver_energy WHERE price_actual IS NOT NULL
+WINDOW w AS (PARTITION BY bidding_zone, year(time) ORDER BY price_actual DESC, time)
+"""

@@ -188,3 +188,20 @@ def revision_impact(base: DataFrame, batch: DataFrame, keys: list[str], measures
                                 F.avg(delta).alias("mean_abs_change"), F.max(delta).alias("max_abs_change")))
     row = both.agg(*[s.alias(f"_m{i}") for i, s in enumerate(structs)])
     return row.select(F.explode(F.array(*row.columns)).alias("s")).select(F.lit(table).alias("table_name"), "s.*")
+
+
+def price_duration_curve(silver_energy: DataFrame) -> DataFrame:
+    """Hourly actual prices per zone and year sorted from highest to lowest.
+
+    position is the hour's place in that order (ties: earlier hour first) and
+    hour_share the fraction of the year's priced hours at or above it. A
+    (zone, year) series holds at most one row per hour of the year, which
+    bounds each window partition.
+    """
+    priced = silver_energy.filter(F.col("price_actual").isNotNull()).select(
+        "bidding_zone", F.year("time").alias("year"), "time", "price_actual")
+    w = Window.partitionBy("bidding_zone", "year").orderBy(F.col("price_actual").desc(), F.col("time").asc())
+    n = F.count(F.lit(1)).over(Window.partitionBy("bidding_zone", "year"))
+    return priced.select("bidding_zone", F.col("year").cast("int").alias("year"), "time", "price_actual",
+                         F.row_number().over(w).cast("int").alias("position"),
+                         (F.row_number().over(w) / n).alias("hour_share"))

@@ -87,3 +87,14 @@ def test_monthly_increments_match_whole_load(spark, small_dir):
     assert last.silver_weather_rows == silver.silver_weather_merge(spark, small_dir).count()
     assert last.silver_energy_rows == silver.silver_energy_merge(spark, small_dir).count()
     assert last.generation_facts == 20 * last.silver_energy_rows
+
+
+def test_feature_importances_form_a_distribution(spark, small_dir):
+    from gridlake.jobs import forecast
+    rows = forecast.forecast_feature_importance(spark, small_dir).collect()
+    totals = {}
+    for r in rows:
+        assert r.importance >= 0
+        totals[(r.target, r.horizon)] = totals.get((r.target, r.horizon), 0.0) + r.importance
+    assert len(totals) == 18
+    assert all(abs(t - 1.0) < 1e-6 or t == 0.0 for t in totals.values())
