@@ -135,6 +135,6 @@ TARGETS = {"load": "total_load_actual", "price": "price_actual",
            "renewables": "total_renewable_generation"}
 HORIZONS = [1, 2, 3, 4, 5, 6]
 
-# Boosted-tree settings of the original study, and a light preset for routine runs.
-GBT_REFERENCE = {"maxIter": 1700, "maxDepth": 8, "subsamplingRate": 0.8, "stepSize": 0.005}
+# Heavy boosted-tree settings for full training, and a light preset for routine runs.
+GBT_FULL = {"maxIter": 1700, "maxDepth": 8, "subsamplingRate": 0.8, "stepSize": 0.005}
 GBT_LIGHT = {"maxIter": 20, "maxDepth": 3, "subsamplingRate": 0.8, "stepSize": 0.1, "minInstancesPerNode": 20}
