@@ -98,3 +98,17 @@ def test_feature_importances_form_a_distribution(spark, small_dir):
         totals[(r.target, r.horizon)] = totals.get((r.target, r.horizon), 0.0) + r.importance
     assert len(totals) == 18
     assert all(abs(t - 1.0) < 1e-6 or t == 0.0 for t in totals.values())
+
+
+def test_whole_flow_rerun_changes_nothing(spark, small_dir, tmp_path):
+    from gridlake.lake import Lake
+    from gridlake.plans import flow as fl
+    store = str(tmp_path / "lake")
+    lake = Lake(spark, small_dir)
+    first = {r.table_name: r.rows for r in fl.raw_to_gold(lake, store).collect()}
+    silver_before = sorted(spark.read.parquet(f"{store}/silver_energy").collect())
+    second = {r.table_name: r.rows for r in fl.raw_to_gold(lake, store).collect()}
+    assert first == second and len(first) == 12
+    assert sorted(spark.read.parquet(f"{store}/silver_energy").collect()) == silver_before
+    again = fl.gold_from_stored_silver(spark, store, lake.cities).collect()
+    assert all(r.rows_appended == 0 for r in again)
