@@ -34,3 +34,29 @@ def test_stream_dedup_resumes_without_repeats(spark, tmp_path):
     # Restarting with nothing new writes nothing.
     ws.run_to_end(ws.start_dedup(spark, str(src), sink, ckpt))
     assert spark.read.parquet(sink).count() == 3
+
+
+def test_grid_batch_replay_is_idempotent(spark, tmp_path):
+    from gridlake.config import GRID_COLUMNS, GRID_TYPES
+    from gridlake.sources.raw import struct_of
+    from gridlake.sources.tables import read_partitioned
+    from gridlake.streaming.grid import upsert_batches
+
+    def row(t, zone, load):
+        base = {c: 1.0 for c in GRID_COLUMNS}
+        base.update(time=t, bidding_zone=zone, total_load_actual=load,
+                    generation_hydro_pumped_storage_aggregated=None, forecast_wind_offshore_eday_ahead=None)
+        return tuple(base[c] for c in GRID_COLUMNS)
+
+    schema = struct_of(GRID_TYPES, GRID_COLUMNS)
+    target, quarantine = str(tmp_path / "silver"), str(tmp_path / "q")
+    handle = upsert_batches(spark, target, quarantine)
+    handle(spark.createDataFrame([row("2015-01-01 00:00:00+00:00", "Z", 10.0),
+                                  row("2015-02-01 00:00:00+00:00", "Z", 20.0)], schema), 0)
+    batch = spark.createDataFrame([row("2015-02-01 00:00:00+00:00", "Z", 25.0), row("bad", "Z", 1.0)], schema)
+    handle(batch, 1)
+    first = sorted(read_partitioned(spark, target, GRID_COLUMNS).collect())
+    handle(batch, 1)   # the same micro-batch replayed after a restart
+    assert sorted(read_partitioned(spark, target, GRID_COLUMNS).collect()) == first
+    assert sorted(r.total_load_actual for r in first) == [10.0, 25.0]
+    assert spark.read.parquet(f"{quarantine}/batch_id=1").count() == 1
