@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlake.llm.decontamination import covered_words, find_contamination
 from gridlake.llm.exact_dedup import exact_duplicates
 from gridlake.llm.line_dedup import drop_repeated_lines
 from gridlake.llm.near_dedup import near_duplicates
@@ -38,3 +39,13 @@ def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lines counted and dropped in each document, with the digest of what is left."""
     return (drop_repeated_lines(table(spark, sf_dir, "documents"))
             .select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")))
+
+
+def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of each document that benchmark windows cover; contaminated from a twentieth of its words on."""
+    found = find_contamination(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"), keep=["doc_id"])
+    n_hit = covered_words()
+    return found.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
+        ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated"))
