@@ -9,6 +9,7 @@ from gridlake.llm.decontamination import covered_words, find_contamination
 from gridlake.llm.exact_dedup import exact_duplicates
 from gridlake.llm.line_dedup import drop_repeated_lines
 from gridlake.llm.near_dedup import near_duplicates
+from gridlake.llm.packing import pack
 from gridlake.llm.sharding import assign_shards
 from gridlake.session import fresh_location, prepare
 
@@ -49,3 +50,8 @@ def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
         ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated"))
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pieces of all documents in sequences of 2,048 tokens."""
+    return pack(table(spark, sf_dir, "documents"), with_ids=False)

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from gridlake.session import fresh_location
 
 
-def write(df: DataFrame, label: str) -> str:
+def write(df: DataFrame, label: str, **options: str) -> str:
     """Write ``df`` to a new folder under the session's shared one; returns its path."""
     path = fresh_location(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return path
 
 
