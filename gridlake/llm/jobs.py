@@ -10,6 +10,7 @@ from gridlake.llm.exact_dedup import exact_duplicates
 from gridlake.llm.line_dedup import drop_repeated_lines
 from gridlake.llm.near_dedup import near_duplicates
 from gridlake.llm.packing import pack
+from gridlake.llm.quality import classify_quality
 from gridlake.llm.sharding import assign_shards
 from gridlake.session import fresh_location, prepare
 
@@ -55,3 +56,8 @@ def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pieces of all documents in sequences of 2,048 tokens."""
     return pack(table(spark, sf_dir, "documents"), with_ids=False)
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Perplexity of each document, its language's threshold, and whether the document is accepted."""
+    return classify_quality(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"), keep=["doc_id", "lang"])

@@ -46,7 +46,7 @@ def index_keys(sets: list[np.ndarray]) -> np.ndarray:
     A symbol differs between two sets with probability 1 - similarity. Signatures that differ in at most 15
     of 48 symbols have, by pigeonhole, a chunk with at most one differing symbol. So each chunk gives one key
     for each symbol that might differ, hashed from its other five: such a pair always shares a key. At a
-    similarity of 0.85 a pair shares none with a probability of about 6 in a million.
+    similarity of 0.85 a pair shares none with a probability of about 6 in a million, at 0.8 of 2 in 10,000.
     """
     flat, starts = np.concatenate(sets), np.cumsum([0, *map(len, sets[:-1])])
     symbols = np.stack([mix(np.minimum.reduceat((flat ^ a) * (b | np.uint64(1)), starts)) >> np.uint64(48)
@@ -109,7 +109,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """One row per document: ``id_col``, n_shingles, component_id, kept.
 
     Words are split at ASCII blanks and compared with A-Z in lower case. Two documents are linked when their
-    sets of five-word shingles have an intersection of at least ``percent`` (85 or more) percent of their
+    sets of five-word shingles have an intersection of at least ``percent`` (80 or more) percent of their
     union. component_id is the smallest id that links lead to; that document is kept. Texts without words
     link with nothing. Rows without an id link with nothing and stay; their component_id is null.
 
