@@ -53,6 +53,10 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Rows that repeat both id and text are one document; which of them stays is open.
     """
-    dropped = exact_duplicates(docs, id_col, text_col).where(~F.col("kept")).select(F.col(id_col).alias("_dropped"))
-    return (docs.join(dropped.distinct(), F.col(id_col).eqNullSafe(F.col("_dropped")), "left_anti")
-            .dropDuplicates([id_col, text_col]))
+    copies = stored(exact_duplicates(docs, id_col, text_col).where("group_size > 1")
+                    .groupBy(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_digest"))
+                    .agg(F.first("kept").alias("kept"), F.count("*").alias("n")), "copies")
+    same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256) == F.col("_digest"))
+    repeated = stored(copies.where("kept AND n > 1"), "repeated-rows")
+    once = docs.join(stored(copies.where("n > 1 OR NOT kept"), "dropped-copies"), same, "left_anti")
+    return once.unionByName(docs.join(repeated, same, "left_semi").dropDuplicates([id_col, text_col]))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.llm.decontamination import covered_words, find_contamination
@@ -10,7 +10,11 @@ from gridlake.llm.exact_dedup import exact_duplicates
 from gridlake.llm.line_dedup import drop_repeated_lines
 from gridlake.llm.near_dedup import near_duplicates
 from gridlake.llm.packing import pack
+from gridlake.llm.personal_data import KINDS as PERSONAL_KINDS
+from gridlake.llm.personal_data import find_personal_data
 from gridlake.llm.quality import classify_quality
+from gridlake.llm.secrets import KINDS as SECRET_KINDS
+from gridlake.llm.secrets import scan_secrets
 from gridlake.llm.sharding import assign_shards
 from gridlake.session import fresh_location, prepare
 
@@ -61,3 +65,27 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Perplexity of each document, its language's threshold, and whether the document is accepted."""
     return classify_quality(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"), keep=["doc_id", "lang"])
+
+
+def _joined(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def _counts(spans: Column, kinds: tuple[str, ...]) -> list[Column]:
+    names = F.transform(spans, lambda s: s["kind"])
+    return [(F.size(names) - F.size(F.array_remove(names, kind))).cast("long").alias(f"n_{kind}") for kind in kinds]
+
+
+def secrets_in_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets found in each document: counts of the known formats, their digest, and all spans."""
+    found = scan_secrets(table(spark, sf_dir, "documents"), keep=["doc_id"])
+    known = F.filter("secrets", lambda s: s["kind"] != "entropy")
+    return found.select(
+        "doc_id", *_counts(F.col("secrets"), SECRET_KINDS), F.sha2(_joined(known), 256).alias("base_sha256"), _joined(F.col("secrets")).alias("spans"))
+
+
+def personal_data_in_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in each document: counts of the checked formats, their digest, and all spans."""
+    found = find_personal_data(table(spark, sf_dir, "documents"))
+    return found.select("doc_id", *_counts(F.col("checked"), PERSONAL_KINDS), F.sha2(_joined(F.col("checked")), 256).alias("base_sha256"),
+                        _joined(F.concat("checked", "selected")).alias("spans"))

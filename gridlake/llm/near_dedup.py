@@ -162,4 +162,5 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, percent: int = 85) -> DataFrame:
     """``docs`` with one document of each component, all columns as they were."""
     dropped = near_duplicates(docs, id_col, text_col, percent=percent).where(~F.col("kept"))
-    return docs.join(dropped.select(F.col(id_col).alias("_dropped")), F.col(id_col) == F.col("_dropped"), "left_anti")
+    ids = stored(dropped.select(F.col(id_col).alias("_dropped")), "near-copies")
+    return docs.join(ids, F.col(id_col) == F.col("_dropped"), "left_anti")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from gridlake.llm.storage import write
+from gridlake.llm.storage import stored, write
 
 WINDOW_TOKENS = 2048
 #: Windows after which the schedule repeats, and the tokens that a queue is served at least, if it has them.
@@ -173,8 +173,8 @@ def pack(docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id",
     rest = len(queues)
     number = docs.sparkSession.createDataFrame([*queues.items()] or [("", 0)], "source string, queue int")
     before = Window.partitionBy("queue").orderBy("source", "part").rowsBetween(Window.unboundedPreceding, -1)
-    placed = (cells.join(F.broadcast(number), "source", "left").withColumn("queue", F.coalesce("queue", F.lit(rest)))
-              .withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))))
+    placed = stored(cells.join(F.broadcast(number), "source", "left").withColumn("queue", F.coalesce("queue", F.lit(rest)))
+                    .withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))), "queues")
     sizes = dict(placed.groupBy("queue").agg(F.sum("n")).collect())  # at most MAX_QUEUES rows
     weights = None if mixture is None else [*(float(mixture.get(source, 0)) for source in queues), 0.0]
     frames = plan_mixture([sizes.get(queue, 0) for queue in range(rest + 1)], weights)

@@ -148,13 +148,13 @@ def classify_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
         F.col(text_col).alias("text"), F.col(lang_col).alias("lang"),
         (F.pmod(F.xxhash64(id_col), F.lit(100)) < HELD_OUT_PERCENT).alias("held_out")), "trusted-text")
     model = QualityModel.fit(trusted.where("NOT held_out").select("text"))
-    limits = (model.score(trusted.where("held_out"), keep=["lang"]).groupBy("lang").agg(
-        F.percentile("perplexity", F.lit(quantile)).alias("threshold")))
+    limits = stored(model.score(trusted.where("held_out"), keep=["lang"]).groupBy(F.col("lang").alias("_limit_lang"))
+                    .agg(F.percentile("perplexity", F.lit(quantile)).alias("threshold")), "thresholds")
     overall = model.score(trusted.where("held_out"), keep=["lang"]).agg(F.percentile("perplexity", F.lit(quantile))).first()[0]
     kept = [c for c in (docs.columns if keep is None else keep) if c not in ("perplexity", "threshold", "accepted")]
     scored = model.score(docs.withColumn("_lang", F.col(lang_col)), text_col, [*kept, "_lang"])
     limit = F.coalesce("threshold", F.lit(overall).cast("double")) * slack
-    return (scored.join(limits.withColumnRenamed("lang", "_limit_lang"), F.col("_lang") == F.col("_limit_lang"), "left")
+    return (scored.join(limits, F.col("_lang") == F.col("_limit_lang"), "left")
             .select(*kept, "perplexity", limit.alias("threshold"), F.coalesce(F.col("perplexity") <= limit, F.lit(True)).alias("accepted")))
 
 

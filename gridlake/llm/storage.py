@@ -15,5 +15,8 @@ def write(df: DataFrame, label: str, **options: str) -> str:
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written and read back: later steps neither recompute it nor depend on the executors that made it."""
+    """``df`` written and read back: later steps neither recompute it nor depend on the executors that made it.
+
+    Its size is then known, so a join with it needs no shuffle of the other side where it is small.
+    """
     return df.sparkSession.read.schema(df.schema).parquet(write(df, label))
