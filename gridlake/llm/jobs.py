@@ -16,6 +16,7 @@ from gridlake.llm.quality import classify_quality
 from gridlake.llm.secrets import KINDS as SECRET_KINDS
 from gridlake.llm.secrets import scan_secrets
 from gridlake.llm.sharding import assign_shards
+from gridlake.llm.toxicity import fit_toxicity, score_toxicity
 from gridlake.session import fresh_location, prepare
 
 
@@ -89,3 +90,12 @@ def personal_data_in_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = find_personal_data(table(spark, sf_dir, "documents"))
     return found.select("doc_id", *_counts(F.col("checked"), PERSONAL_KINDS), F.sha2(_joined(F.col("checked")), 256).alias("base_sha256"),
                         _joined(F.concat("checked", "selected")).alias("spans"))
+
+
+def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity score of each document. A quarter of the ids is held out: their labels are never learned from."""
+    docs, held_out = table(spark, sf_dir, "documents"), F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = fit_toxicity(docs, table(spark, sf_dir, "labels").where(~held_out))
+    return (score_toxicity(docs, model, keep=["doc_id"])
+            .select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+                    (F.col("toxicity") >= 0.3).cast("int").alias("predicted"), "toxic_spans"))

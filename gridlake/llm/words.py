@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -57,6 +58,10 @@ class WordHasher:
 
     def __call__(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all words in order, and where each text's words begin (one more entry than texts)."""
+        parsed = self.parse(texts)
+        return parsed.hashes(), parsed.bounds
+
+    def parse(self, texts: Sequence[str | None]) -> Words:
         parts = [(text or "").encode() for text in texts]
         data = np.frombuffer(b" ".join([b"", *parts, b""]), dtype=np.uint8)
         if len(self.powers) < len(data):
@@ -64,9 +69,26 @@ class WordHasher:
         edges = np.flatnonzero(np.diff(self.is_word[data])) + 1
         starts, ends = edges[::2], edges[1::2]
         sums = np.cumsum(self.values[data] * self.powers[:len(data)], dtype=np.uint64)
-        hashes = mix((sums[ends - 1] - sums[starts - 1]) * self.inverses[starts])
         offsets = np.cumsum([1, *(len(part) + 1 for part in parts)])
-        return hashes, np.searchsorted(starts, offsets)
+        return Words(data, starts, ends, np.searchsorted(starts, offsets), offsets, sums, self.inverses)
+
+
+@dataclass
+class Words:
+    """The words of some texts: byte ranges in their joined buffer, and where each text's words and bytes begin."""
+
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    bounds: np.ndarray
+    offsets: np.ndarray
+    sums: np.ndarray
+    inverses: np.ndarray
+
+    def hashes(self, prefix_bytes: int | None = None) -> np.ndarray:
+        """Hash of each word or, where it is longer, of its first ``prefix_bytes`` bytes."""
+        ends = self.ends if prefix_bytes is None else np.minimum(self.ends, self.starts + prefix_bytes)
+        return mix((self.sums[ends - 1] - self.sums[self.starts - 1]) * self.inverses[self.starts])
 
 
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
