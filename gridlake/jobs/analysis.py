@@ -20,6 +20,11 @@ def generation_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.generation_mix(lake.generation, lake.silver_energy)
 
 
+def zone_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten hours of highest load per zone and month, with their price and renewable share."""
+    return an.zone_peak_hours(Lake(spark, data_dir).silver_energy)
+
+
 def renewables_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Renewable share along year, season and month, ranked within each level."""
     return an.renewables_by_period(Lake(spark, data_dir).generation)

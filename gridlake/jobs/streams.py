@@ -2,18 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gridlake.functions.timefmt import parse_hour
 from gridlake.lake import ENERGY_KEY, Lake
-from gridlake.operators.joins import unique_trimmed
 from gridlake.operators.silver_sql import SILVER_ENERGY_CTES, parsed_time_sql
 from gridlake.session import fresh_location, prepare
-from gridlake.sources.raw import table_path
-from gridlake.sources.tables import read_partitioned, upsert_by_month
+from gridlake.sources.tables import PARTITION_COLUMN, read_partitioned, upsert_by_month
 from gridlake.streaming import grid as gs
 from gridlake.streaming import weather as ws
 
@@ -23,7 +17,7 @@ def weather_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     base = fresh_location(spark, "weather_stream_dedup")
     ws.run_to_end(ws.start_dedup(spark, data_dir, f"{base}/out", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/out")
+    return spark.read.parquet(f"{base}/out").drop(PARTITION_COLUMN)
 
 
 def grid_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,40 +32,12 @@ def grid_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_partitioned(spark, target, lake.energy_base.silver.columns)
 
 
-def _watermark(progress: dict | None) -> dt.datetime | None:
-    text = ((progress or {}).get("eventTime") or {}).get("watermark")
-    if not text:
-        return None
-    return dt.datetime.strptime(text.replace("Z", ""), "%Y-%m-%dT%H:%M:%S.%f")
-
-
 def stream_zone_hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly event-time windows per zone from the weather stream, each emitted once.
-
-    Windows are appended when the watermark passes them. When the bounded
-    input is exhausted, the windows still open behind the final watermark are
-    closed from the same input, as the stream would at end of input.
-    """
+    """Hourly event-time windows per zone from the weather stream, each reported once, when the input has ended."""
     prepare(spark)
     base = fresh_location(spark, "stream_zone_hourly_weather")
-    lookup = Lake(spark, data_dir).cities
-    windows = ws.zone_hour_windows(ws.weather_stream(spark, data_dir), lookup)
-    q = (windows.writeStream.format("parquet").option("path", f"{base}/out")
-         .option("checkpointLocation", f"{base}/checkpoint").outputMode("append")
-         .trigger(availableNow=True).start())
-    wm = _watermark(ws.run_to_end(q))
-    emitted = spark.read.schema(windows.schema).parquet(f"{base}/out")
-    lk = F.broadcast(unique_trimmed(lookup.select("city_name", "bidding_zone")))
-    rows = (spark.read.parquet(table_path(data_dir, "weather_obs")).withColumn("time", parse_hour("dt_iso")).filter(F.col("time").isNotNull())
-            .join(lk, F.trim(F.col("city_name")) == lk["_trimmed"], "inner"))
-    if wm is not None:
-        rows = rows.filter(F.col("time") >= F.lit(wm) - F.expr("INTERVAL 1 HOUR"))
-    tail = ws.zone_hour_aggregate(rows)
-    if wm is None:
-        # No watermark yet: every window is still open, so all of them are closed here.
-        return tail
-    closed = F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(wm)
-    return emitted.filter(closed).unionByName(tail.filter(~closed))
+    ws.run_to_end(ws.start_zone_hours(spark, data_dir, Lake(spark, data_dir).cities, f"{base}/out", f"{base}/checkpoint"))
+    return ws.zone_hours(spark.read.parquet(f"{base}/out"))
 
 
 def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:

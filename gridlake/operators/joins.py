@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcast, trimmed-name lookups, key attachment."""
+"""Join helpers: trimmed-name lookups, key attachment."""
 
 from __future__ import annotations
 
@@ -7,15 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast hint only for a side whose row count is checked below ``max_rows``.
-
-    The check is a cheap count of a small table; a larger side is returned
-    unchanged and joins by shuffle, with adaptive execution free to re-plan.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def unique_trimmed(lookup: DataFrame, name_col: str = "city_name") -> DataFrame:
     """Lookup rows keyed by trimmed name; if two names trim alike, the first in sort order wins."""
     w = Window.partitionBy("_trimmed").orderBy(F.col(name_col))
@@ -25,7 +16,7 @@ def unique_trimmed(lookup: DataFrame, name_col: str = "city_name") -> DataFrame:
 
 def trimmed_lookup(df: DataFrame, lookup: DataFrame, name_col: str = "city_name", how: str = "left") -> DataFrame:
     """Attach lookup columns where the trimmed names are equal (case and Unicode form exact)."""
-    lk = sized_broadcast(unique_trimmed(lookup, name_col))
+    lk = unique_trimmed(lookup, name_col)
     return df.join(lk, F.trim(df[name_col]) == lk["_trimmed"], how).drop("_trimmed")
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -67,15 +67,21 @@ def correlation_pairs(df: DataFrame, columns: list[str]) -> DataFrame:
     names = spark.createDataFrame([(i, c) for i, c in enumerate(cols)], "idx int, name string")
     schema = "i int, j int, n double, sx double, sy double, sxx double, syy double, sxy double"
     numeric = df.select(*[F.col(f"`{c}`").cast("double").alias(c) for c in cols])
+    # Correlations don't depend on where zero lies; sums around a rough mean keep their precision.
+    rough = numeric.limit(1000).agg(*[F.coalesce(F.avg(c), F.lit(0.0)) for c in cols]).first()
+    numeric = numeric.select(*[(F.col(c) - centre).alias(c) for c, centre in zip(cols, rough)])
     sums = numeric.mapInPandas(_pair_moment_rows(cols), schema).groupBy("i", "j").agg(
         *[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")])
     n = F.col("n")
-    vx = F.col("sxx") / n - (F.col("sx") / n) ** 2
-    vy = F.col("syy") / n - (F.col("sy") / n) ** 2
-    cov = F.col("sxy") / n - F.col("sx") * F.col("sy") / (n * n)
+
+    def mean(c: str) -> Column:
+        return F.try_divide(c, "n")
+
+    vx, vy = mean("sxx") - mean("sx") ** 2, mean("syy") - mean("sy") ** 2
+    cov = mean("sxy") - mean("sx") * mean("sy")
     tol = F.lit(1e-12)
-    usable = (n >= 2) & (vx > tol * (F.col("sxx") / n)) & (vy > tol * (F.col("syy") / n))
-    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / F.sqrt(vx * vy)))
+    usable = (n >= 2) & (vx > tol * mean("sxx")) & (vy > tol * mean("syy"))
+    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(cov, F.sqrt(vx * vy))))
     a = F.broadcast(names.withColumnRenamed("idx", "i").withColumnRenamed("name", "column_a"))
     b = F.broadcast(names.withColumnRenamed("idx", "j").withColumnRenamed("name", "column_b"))
     return (sums.join(a, "i").join(b, "j")
@@ -161,8 +167,8 @@ def exact_lower_quantiles(df: DataFrame, columns: list[str], probs: list[float],
     No task ever holds a whole column. A mergeable sketch first brackets each
     answer between two values whose ranks are guaranteed to enclose rank
     ceil(p * n) (rank error at most n / accuracy). A second pass counts the
-    values below each bracket and ranks only the values inside it, about
-    4 n / accuracy per (column, p). Returns (column_name, p, n, value).
+    values below each bracket and those inside it. Equal values are counted before they are ranked, so a
+    value that fills the column is one row. Returns (column_name, p, n, value).
     """
     spark = df.sparkSession
     eps = 2.0 / accuracy
@@ -182,9 +188,10 @@ def exact_lower_quantiles(df: DataFrame, columns: list[str], probs: list[float],
         F.ceil(F.col("p") * F.col("n")).cast("bigint").alias("r"))
     tagged = long.join(F.broadcast(brackets), "column_name")
     below = tagged.groupBy("column_name", "p").agg(F.count_if(F.col("x") < F.col("lo")).alias("below"))
-    inside = tagged.filter((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi")))
+    inside = (tagged.filter((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi")))
+              .groupBy("column_name", "p", "r", "x").agg(F.count(F.lit(1)).alias("_rows")))
     w = Window.partitionBy("column_name", "p").orderBy("x")
-    ranked = inside.withColumn("_k", F.row_number().over(w)).join(below, ["column_name", "p"])
+    ranked = inside.withColumn("_k", F.sum("_rows").over(w)).join(below, ["column_name", "p"])
     want = F.greatest(F.col("r"), F.lit(1)) - F.col("below")
-    picked = ranked.filter(F.col("_k") == want).select("column_name", "p", F.col("x").alias("value"))
+    picked = ranked.filter(F.col("_k") >= want).groupBy("column_name", "p").agg(F.min("x").alias("value"))
     return brackets.select("column_name", "p", "n").join(picked, ["column_name", "p"], "left")

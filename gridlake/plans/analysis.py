@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlake.config import FOSSIL_KEYWORD
+from gridlake.config import FOSSIL_KEYWORD, RENEWABLE_SUM_COLUMNS
+from gridlake.plans.features import row_total
 from gridlake.plans.star import energy_label, generation_columns
 
 
@@ -205,3 +206,18 @@ def price_duration_curve(silver_energy: DataFrame) -> DataFrame:
     return priced.select("bidding_zone", F.col("year").cast("int").alias("year"), "time", "price_actual",
                          F.row_number().over(w).cast("int").alias("position"),
                          (F.row_number().over(w) / n).alias("hour_share"))
+
+
+def zone_peak_hours(silver_energy: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` hours of highest load per zone and month, earlier hours first among equals, with price and renewable share.
+
+    A zone's month has at most 744 hours, which bounds each window.
+    """
+    sources = [c for c in silver_energy.columns if c.startswith("generation_") and c != "generation_waste"]
+    month = F.to_date(F.date_trunc("month", "time"))
+    rank = F.row_number().over(Window.partitionBy("bidding_zone", month).orderBy(F.desc("total_load_actual"), "time"))
+    total = row_total(silver_energy, sources)
+    return (silver_energy.filter(F.col("total_load_actual").isNotNull()).withColumn("rank", rank).filter(F.col("rank") <= k)
+            .select("bidding_zone", month.alias("month"), "rank", "time", F.col("total_load_actual").cast("double"),
+                    F.col("price_actual").cast("double"),
+                    F.when(total != 0, row_total(silver_energy, RENEWABLE_SUM_COLUMNS) / total).alias("renewable_share")))

@@ -76,13 +76,19 @@ def model_numeric_columns(model: DataFrame) -> list[str]:
     return [c for c in model.columns if c not in ("time", "bidding_zone", "cities")]
 
 
-def total_renewable(silver_energy: DataFrame, columns: list[str] = RENEWABLE_SUM_COLUMNS) -> DataFrame:
-    """Row-wise sum of the renewable generation columns, null counted as 0."""
+def row_total(silver_energy: DataFrame, columns: list[str]) -> Column:
+    """Row-wise sum of generation columns, null counted as 0 and text read as a number."""
     parts = [F.coalesce(decimal_value(F.col(c)) if c in GRID_TEXT_COLUMNS else F.col(c), F.lit(0.0))
              for c in columns if c in silver_energy.columns]
     total = parts[0]
     for p in parts[1:]:
         total = total + p
+    return total
+
+
+def total_renewable(silver_energy: DataFrame, columns: list[str] = RENEWABLE_SUM_COLUMNS) -> DataFrame:
+    """Total of the renewable generation columns per zone-hour."""
+    total = row_total(silver_energy, columns)
     return silver_energy.select("bidding_zone", "time", total.alias("total_renewable_generation"))
 
 
@@ -112,8 +118,8 @@ def with_value_at_offset(df: DataFrame, specs: dict[str, tuple[str, int]]) -> Da
 
 def series_input(silver_energy: DataFrame) -> DataFrame:
     """Load, price and total renewable generation per zone-hour."""
-    return silver_energy.select("bidding_zone", "time", "total_load_actual", "price_actual").join(
-        total_renewable(silver_energy), ["bidding_zone", "time"])
+    return silver_energy.select("bidding_zone", "time", "total_load_actual", "price_actual",
+                                row_total(silver_energy, RENEWABLE_SUM_COLUMNS).alias("total_renewable_generation"))
 
 
 SERIES = {"load": "total_load_actual", "price": "price_actual", "renewables": "total_renewable_generation"}
@@ -177,8 +183,8 @@ def split_boundaries(model: DataFrame, fractions=(0.70, 0.85)) -> DataFrame:
     times = model.select("time").distinct()
     numbered = times.withColumn("i", F.row_number().over(Window.orderBy("time")) - 1)
     n = times.agg(F.count(F.lit(1)).alias("n"))
-    a_idx = F.floor(F.col("n") * fractions[0])
-    b_idx = F.floor(F.col("n") * fractions[1])
+    # Whole percents keep the arithmetic exact: 0.70 * 90 is just below 63 in binary fractions.
+    a_idx, b_idx = (F.floor(F.col("n") * round(100 * f) / 100) for f in fractions)
     return numbered.crossJoin(F.broadcast(n)).agg(
         F.max(F.when(F.col("i") == a_idx, F.col("time"))).alias("t_a"),
         F.max(F.when(F.col("i") == b_idx, F.col("time"))).alias("t_b"),

@@ -22,7 +22,7 @@ def read_if_exists(spark: SparkSession, location: str) -> DataFrame | None:
     try:
         return spark.read.parquet(location)
     except AnalysisException as exc:
-        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        if exc.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
 
@@ -36,31 +36,42 @@ def upsert_by_month(spark: SparkSession, location: str, batch: DataFrame, keys:
                     time_col: str = "time") -> None:
     """Keyed upsert into a month-partitioned table.
 
-    A new table is created from the whole batch. Otherwise only the months the
+    A new table is created from the whole batch; an empty batch creates none. Otherwise only the months the
     batch touches are read (partition pruning), merged with the batch (batch
     rows win), staged, and written back with dynamic partition overwrite, so
     untouched months are never rewritten. Re-applying a batch changes nothing.
     This assumes a single writer; it is not atomic across months.
     """
     columns = batch.columns
-    batch = batch.withColumn(PARTITION_COLUMN, month_key(time_col))
-    existing = read_if_exists(spark, location)
-    if existing is None:
-        batch.write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(location)
-        return
-    # The touched months are few (bounded by the span in months), so they are
-    # collected and used as a static partition filter.
-    months = [r[0] for r in batch.select(PARTITION_COLUMN).distinct().collect()]
-    if not months:
-        return
-    old = existing.filter(F.col(PARTITION_COLUMN).isin(months))
-    kept = old.join(batch.select(*keys), on=keys, how="left_anti")
-    merged = batch.select(*columns, PARTITION_COLUMN).unionByName(kept.select(*columns, PARTITION_COLUMN))
     staging = f"{location.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
-    merged.write.partitionBy(PARTITION_COLUMN).parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(PARTITION_COLUMN).parquet(location))
+    try:
+        # The batch is computed once; its months, its keys and its rows are then read from here.
+        batch.withColumn(PARTITION_COLUMN, month_key(time_col)).write.parquet(f"{staging}/batch")
+        batch = spark.read.parquet(f"{staging}/batch")
+        # The touched months are few (bounded by the span in months), so they are
+        # collected and used as a static partition filter.
+        months = [r[0] for r in batch.select(PARTITION_COLUMN).distinct().collect()]
+        if not months:
+            return
+        existing = read_if_exists(spark, location)
+        if existing is None:
+            batch.write.partitionBy(PARTITION_COLUMN).parquet(location)
+            return
+        old = existing.filter(F.col(PARTITION_COLUMN).isin(months))
+        kept = old.join(batch.select(*keys), on=keys, how="left_anti")
+        merged = batch.select(*columns, PARTITION_COLUMN).unionByName(kept.select(*columns, PARTITION_COLUMN))
+        merged.write.partitionBy(PARTITION_COLUMN).parquet(f"{staging}/merged")
+        (spark.read.parquet(f"{staging}/merged").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(PARTITION_COLUMN).parquet(location))
+    finally:
+        _remove_staging(spark, staging)
+
+
+def _remove_staging(spark: SparkSession, staging: str) -> None:
+    """Remove the folder that the upsert made for itself."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(staging)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def new_rows(batch: DataFrame, existing: DataFrame | None, keys: list[str]) -> DataFrame:
@@ -86,8 +97,10 @@ def append_new_keys(spark: SparkSession, location: str, batch: DataFrame, keys:
     before = 0 if existing is None else existing.count()
     if existing is not None and partition_col:
         touched = batch.select(partition_col).distinct()
-        existing = existing.join(F.broadcast(touched), partition_col, "left_semi")
+        existing = existing.join(touched, partition_col, "left_semi")
     fresh = new_rows(batch, existing, keys)
+    if existing is None and partition_col and fresh.isEmpty():
+        return 0, 0  # a partitioned table without rows would have no files to read
     writer = fresh.write.mode("append")
     if partition_col:
         writer = writer.partitionBy(partition_col)

@@ -11,18 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.config import WEATHER_COLUMNS, WEATHER_TYPES, WEATHER_RANGE_RULES
-from gridlake.functions.timefmt import parse_hour
+from gridlake.functions.timefmt import month_key, parse_hour
 from gridlake.operators.joins import unique_trimmed
 from gridlake.sources.raw import struct_of
+from gridlake.sources.tables import PARTITION_COLUMN, append_new_keys
 
 
 
 def file_stream(spark: SparkSession, folder: str, pattern: str, schema, files_per_trigger: int | None = None):
-    """Parquet files arriving in ``folder`` whose names match ``pattern``, as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Parquet data arriving in ``folder`` under names that match ``pattern``, as a stream.
+
+    A name may be a file or a folder of files, as Spark writes tables.
+    """
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def weather_stream(spark: SparkSession, folder: str, pattern: str = "weather_obs*.parquet",
@@ -39,35 +43,47 @@ def run_to_end(query) -> dict | None:
     return query.lastProgress
 
 
-def dedup_readings(stream: DataFrame, delay: str = "2 days") -> DataFrame:
-    """One row per (time, city_name), readable times only; state is dropped behind the watermark."""
-    readable = stream.withColumn("time", parse_hour("dt_iso")).filter(F.col("time").isNotNull())
-    cols = ["time"] + [c for c in WEATHER_COLUMNS if c != "dt_iso"]
-    return (readable.select(*cols).withWatermark("time", delay)
-            .dropDuplicates(["time", "city_name"]))
+def start_dedup(spark: SparkSession, source: str, sink: str, checkpoint: str):
+    """Append each readable (time, city_name) that the sink lacks, however late it arrives.
+
+    The sink itself is the memory of what was seen. It is partitioned by month, and a micro-batch is compared
+    only with the months it touches. A batch replayed after a stop finds its keys there and adds nothing.
+    """
+    columns = ["time"] + [c for c in WEATHER_COLUMNS if c != "dt_iso"]
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        readings = (batch.withColumn("time", parse_hour("dt_iso")).filter(F.col("time").isNotNull()).select(*columns)
+                    .dropDuplicates(["time", "city_name"]).withColumn(PARTITION_COLUMN, month_key("time")))
+        append_new_keys(spark, sink, readings, ["time", "city_name"], PARTITION_COLUMN)
+
+    return (weather_stream(spark, source).writeStream.foreachBatch(append)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
 
+def start_zone_hours(spark: SparkSession, source: str, lookup: DataFrame, sink: str, checkpoint: str):
+    """Add each micro-batch's share of the hourly windows per zone to ``sink``.
 
-def start_dedup(spark: SparkSession, source: str, sink: str, checkpoint: str, delay: str = "2 days"):
-    stream = dedup_readings(weather_stream(spark, source), delay)
-    return (stream.writeStream.format("parquet").option("path", sink)
-            .option("checkpointLocation", checkpoint).outputMode("append")
-            .trigger(availableNow=True).start())
+    Rows count in their own hour however late they arrive. A batch replayed after a stop replaces its share.
+    """
+    zones = unique_trimmed(lookup.select("city_name", "bidding_zone"))
 
+    def add(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("time", parse_hour("dt_iso")).filter(F.col("time").isNotNull())
+        (rows.join(zones, F.trim("city_name") == F.col("_trimmed"))
+         .groupBy("bidding_zone", F.window("time", "1 hour")["start"].alias("window_start"))
+         .agg(F.count(F.lit(1)).alias("readings"), F.sum(F.col("temp") - 273.15).alias("temp_sum"),
+              F.count("temp").alias("temp_rows"), F.max("wind_speed").alias("max_wind_ms"))
+         .write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}"))
 
-def zone_hour_windows(stream: DataFrame, lookup: DataFrame, delay: str = "2 hours") -> DataFrame:
-    """Hourly event-time windows of raw readings per zone, with late data bounded by the watermark."""
-    lk = F.broadcast(unique_trimmed(lookup.select("city_name", "bidding_zone")))
-    rows = (stream.withColumn("time", parse_hour("dt_iso")).filter(F.col("time").isNotNull())
-            .join(lk, F.trim(F.col("city_name")) == lk["_trimmed"], "inner"))
-    return zone_hour_aggregate(rows.withWatermark("time", delay))
+    return (weather_stream(spark, source).writeStream.foreachBatch(add)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def zone_hour_aggregate(rows: DataFrame) -> DataFrame:
-    agg = rows.groupBy(F.window("time", "1 hour").alias("w"), "bidding_zone").agg(
-        F.count(F.lit(1)).alias("readings"), F.avg(F.col("temp") - 273.15).alias("avg_temp_c"),
-        F.max("wind_speed").alias("max_wind_ms"))
-    return agg.select("bidding_zone", F.col("w.start").alias("window_start"), "readings", "avg_temp_c",
-                      "max_wind_ms")
+def zone_hours(shares: DataFrame) -> DataFrame:
+    """The windows that all batches' shares add up to."""
+    return shares.groupBy("bidding_zone", "window_start").agg(
+        F.sum("readings").alias("readings"), F.try_divide(F.sum("temp_sum"), F.sum("temp_rows")).alias("avg_temp_c"),
+        F.max("max_wind_ms").alias("max_wind_ms"))
 
 
 def daily_quality_counts(stream: DataFrame) -> DataFrame:

@@ -90,3 +90,16 @@ def test_upsert_by_month_is_idempotent(spark, tmp_path):
     assert first == second
     assert [r.v for r in first] == [1.0, 20.0, 21.0, 3.0]
     assert sorted(merge_by_key(target, batch, ["time", "k"]).collect()) == first
+
+
+def test_empty_first_delivery_does_not_break_the_next(spark, tmp_path):
+    from gridlake.sources.tables import append_new_keys, read_if_exists
+    rows = spark.createDataFrame([(dt.datetime(2015, 1, 1), "a", 1)], "time timestamp, k string, v int")
+    loc, facts = str(tmp_path / "silver"), str(tmp_path / "facts")
+    upsert_by_month(spark, loc, rows.limit(0), ["time", "k"])
+    assert read_if_exists(spark, loc) is None
+    upsert_by_month(spark, loc, rows, ["time", "k"])
+    assert read_partitioned(spark, loc, rows.columns).count() == 1
+    assert append_new_keys(spark, facts, rows.limit(0), ["time"], "k") == (0, 0)
+    assert append_new_keys(spark, facts, rows, ["time"], "k") == (1, 1)
+    assert [p.name for p in tmp_path.iterdir() if "staging" in p.name] == []

@@ -55,3 +55,17 @@ def test_standard_scale_train_mean_zero(spark):
     out = fe.standard_scale(df, ["temp"]).collect()
     train = [r.temp for r in out if r.split == "train"]
     assert abs(sum(train)) < 1e-9
+
+
+def test_split_boundary_is_exact_for_ninety_hours(spark):
+    from gridlake.plans.features import split_boundaries
+    hours = spark.range(90).selectExpr("timestamp_seconds(id * 3600) as time")
+    row = split_boundaries(hours).selectExpr("unix_seconds(t_a) div 3600 as a", "unix_seconds(t_b) div 3600 as b").first()
+    assert (row.a, row.b) == (63, 76)
+
+
+def test_quantiles_of_a_column_of_one_value(spark):
+    from gridlake.operators.stats import exact_lower_quantiles
+    rows = spark.range(1000).selectExpr("0.0 as flat", "cast(id as double) as id")
+    got = {(r.column_name, r.p): r.value for r in exact_lower_quantiles(rows, ["flat", "id"], [0.25, 0.5]).collect()}
+    assert got == {("flat", 0.25): 0.0, ("flat", 0.5): 0.0, ("id", 0.25): 249.0, ("id", 0.5): 499.0}

@@ -112,3 +112,34 @@ def test_whole_flow_rerun_changes_nothing(spark, small_dir, tmp_path):
     assert sorted(spark.read.parquet(f"{store}/silver_energy").collect()) == silver_before
     again = fl.gold_from_stored_silver(spark, store, lake.cities).collect()
     assert all(r.rows_appended == 0 for r in again)
+
+
+def test_monthly_load_takes_late_corrections_and_resumes(spark, data_root, tmp_path):
+    from gridlake.lake import Lake
+    from gridlake.plans.flow import FEEDS, monthly_increments
+    source, feeds = f"{data_root}/sf0.01", tmp_path / "raw"
+    for name in (*FEEDS, "city_ref"):
+        rows = spark.read.parquet(f"{source}/{name}.parquet")
+        rows = rows.limit(0) if name == "grid_revisions" else rows
+        rows.write.parquet(str(feeds / f"{name}.parquet"))
+    store = str(tmp_path / "store")
+    first = monthly_increments(Lake(spark, str(feeds)), store, stop_after=1).count()
+    before = monthly_increments(Lake(spark, str(feeds)), store)
+    assert first == 1 and before.count() >= 3
+    energy = spark.read.parquet(f"{store}/silver_energy").count()
+    # The held-back re-deliveries arrive after every month was loaded.
+    late = spark.read.parquet(f"{source}/grid_revisions.parquet")
+    late.write.mode("append").parquet(str(feeds / "grid_revisions.parquet"))
+    monthly_increments(Lake(spark, str(feeds)), store)
+    assert spark.read.parquet(f"{store}/silver_energy").count() > energy
+    assert sorted(monthly_increments(Lake(spark, str(feeds)), store).collect()) == sorted(monthly_increments(Lake(spark, str(feeds)), store).collect())
+
+
+def test_peak_hours_are_the_highest_loads(spark, small_dir):
+    from gridlake.jobs import analysis
+    loads = {}
+    for r in silver.silver_energy_merge(spark, small_dir).filter("total_load_actual IS NOT NULL").collect():
+        loads.setdefault((r.bidding_zone, r.time.date().replace(day=1)), []).append((-r.total_load_actual, r.time))
+    got = {(r.bidding_zone, r.month, r["rank"]): (-r.total_load_actual, r.time)
+           for r in analysis.zone_peak_hours(spark, small_dir).collect()}
+    assert got == {(*k, i + 1): v for k, rows in loads.items() for i, v in enumerate(sorted(rows)[:10])}

@@ -1,5 +1,7 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from gridlake.operators import quality as q
 from gridlake.operators.stats import correlation_pairs, distribution_profile, vif_elimination, correlation_matrix_local
 
@@ -113,3 +115,19 @@ def test_exact_lower_quantiles_brute_force(spark):
         s = np.sort(arr)
         for p in probs:
             assert got[(name, p)] == s[max(math.ceil(p * len(s)), 1) - 1]
+
+
+def test_reports_of_empty_and_all_null_feeds(spark, small_dir):
+    weather = spark.read.parquet(f"{small_dir}/weather_obs.parquet")
+    still = weather.withColumn("wind_speed", F.lit(None).cast("double"))
+    assert q.weather_quality_report(still).first().ud_kmh == 0
+    for report in (q.weather_quality_report(weather.limit(0)), q.timestamp_validity(weather.limit(0), "dt_iso"),
+                   q.duplicate_profile(weather.limit(0), ["dt_iso", "city_name"])):
+        assert all(v in (0, "-") for v in report.first())
+    pairs = {(r.column_a, r.column_b): r for r in correlation_pairs(still, ["temp", "temp_min", "wind_speed"]).collect()}
+    assert pairs["temp", "wind_speed"].correlation is None and pairs["temp", "temp_min"].correlation > 0.5
+
+
+def test_correlation_keeps_precision_far_from_zero(spark):
+    rows = spark.range(500).selectExpr("1e6 + 0.3 * sin(id) as a", "1e6 + 0.3 * sin(id + 1) as b")
+    assert abs(correlation_pairs(rows, ["a", "b"]).first().correlation - rows.corr("a", "b")) < 1e-6

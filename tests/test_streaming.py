@@ -60,3 +60,28 @@ def test_grid_batch_replay_is_idempotent(spark, tmp_path):
     assert sorted(read_partitioned(spark, target, GRID_COLUMNS).collect()) == first
     assert sorted(r.total_load_actual for r in first) == [10.0, 25.0]
     assert spark.read.parquet(f"{quarantine}/batch_id=1").count() == 1
+
+
+def test_late_files_and_tables_stored_as_folders_lose_nothing(spark, tmp_path):
+    src = tmp_path / "feed"
+    src.mkdir()
+    sink, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    (src / "weather_obs.parquet").mkdir()
+    write_feed_file(src / "weather_obs.parquet" / "part-0.parquet", [("2015-03-20 01:00:00+01:00", "A")])
+    ws.run_to_end(ws.start_dedup(spark, str(src), sink, ckpt))
+    write_feed_file(src / "weather_obs.parquet" / "part-1.parquet", [("2015-01-01 01:00:00+01:00", "A"),
+                                                                     ("2015-03-20 01:00:00+01:00", "A")])
+    ws.run_to_end(ws.start_dedup(spark, str(src), sink, ckpt))
+    assert spark.read.parquet(sink).count() == 2
+
+
+def test_late_rows_count_in_their_own_window(spark, tmp_path):
+    src = tmp_path / "feed"
+    src.mkdir()
+    lookup = spark.createDataFrame([("A", "Z")], "city_name string, bidding_zone string")
+    sink, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for n, hour in enumerate(["2015-03-20 01:10:00+00:00", "2015-01-01 01:00:00+00:00", "2015-03-20 01:00:00+00:00"]):
+        write_feed_file(src / f"weather_obs_{n}.parquet", [(hour, "A"), (hour, " A"), (hour, "elsewhere")])
+        ws.run_to_end(ws.start_zone_hours(spark, str(src), lookup, sink, ckpt))
+    got = ws.zone_hours(spark.read.parquet(sink)).collect()
+    assert sorted(r.readings for r in got) == [2, 4] and all(r.avg_temp_c is None for r in got)
