@@ -48,7 +48,7 @@ def plan_slots(slot_bytes: Mapping[int, int], n_shards: int, n_slots: int = SLOT
     return SlotMap(1, tuple(shards))
 
 
-def rebalance(slot_map: SlotMap, slot_bytes: Mapping[int, int], n_shards: int, tolerance: float = 0.02) -> SlotMap:
+def rebalance(slot_map: SlotMap, slot_bytes: Mapping[int, int], n_shards: int, tolerance: float = 0.005) -> SlotMap:
     """Next version for new sizes or another number of shards, moving few slots.
 
     Slots leave shards that no longer exist or hold over ``1 + tolerance`` times the mean, and go to the
