@@ -48,13 +48,13 @@ def plan_slots(slot_bytes: Mapping[int, int], n_shards: int, n_slots: int = SLOT
     return SlotMap(1, tuple(shards))
 
 
-def rebalance(slot_map: SlotMap, slot_bytes: Mapping[int, int], n_shards: int, tolerance: float = 0.005) -> SlotMap:
+def rebalance(slot_map: SlotMap, slot_bytes: Mapping[int, int], n_shards: int) -> SlotMap:
     """Next version for new sizes or another number of shards, moving few slots.
 
-    Slots leave shards that no longer exist or hold over ``1 + tolerance`` times the mean, and go to the
-    lightest shards. All others stay where they are.
+    Slots leave shards that no longer exist, and shards that hold the mean without them, and go to the lightest
+    shards. All others stay where they are; an added shard only takes.
     """
-    shards, limit = list(slot_map.shards), sum(slot_bytes.values()) / n_shards * (1 + tolerance)
+    shards, mean = list(slot_map.shards), sum(slot_bytes.values()) / n_shards
     moving = [slot for slot, shard in enumerate(shards) if shard >= n_shards]
     gone = set(moving)
     loads = [0] * n_shards
@@ -63,7 +63,7 @@ def rebalance(slot_map: SlotMap, slot_bytes: Mapping[int, int], n_shards: int, t
             loads[shard] += slot_bytes.get(slot, 0)
     for slot in sorted(range(len(shards)), key=lambda s: (slot_bytes.get(s, 0), s)):
         size = slot_bytes.get(slot, 0)
-        if slot not in gone and size and loads[shards[slot]] > max(limit, size):
+        if slot not in gone and size and loads[shards[slot]] - size >= mean:
             loads[shards[slot]] -= size
             moving.append(slot)
     _place(moving, slot_bytes, shards, loads)
