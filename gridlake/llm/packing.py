@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -138,7 +139,7 @@ def tokenize(docs: DataFrame, vocabulary: str, id_col: str, text_col: str, sourc
                     tokens.append(END_ID)
                     starts.append(totals[source])
                     counts.append(len(tokens))
-                    ids.append(np.array(tokens, dtype="<u4").tobytes())
+                    ids.append(np.frombuffer(array("I", tokens), dtype=np.uint32).astype("<u4", copy=False).tobytes())
                     totals[source] += len(tokens)
                 yield pa.RecordBatch.from_arrays(
                     [piece.column(0), piece.column(1), pa.array([part] * len(ids), pa.int32()), pa.array(starts, pa.int64()),
