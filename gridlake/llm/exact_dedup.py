@@ -27,7 +27,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     rows = docs.select(F.col(id_col).alias("id"), text.alias("body"), F.octet_length(text).alias("length"))
     lengths = rows.groupBy("length").count().where("count > 1").select("length")
     key = F.xxhash64("length", F.substring("body", 1, head_chars))
-    heads = (rows.join(lengths, "length", "left_semi").groupBy(key.alias("key")).count().where("count > 1"))
+    # An inner join, as the optimizer would move a semi join below the hash and shuffle the texts.
+    heads = rows.select("length", key.alias("key")).join(lengths, "length").groupBy("key").count().where("count > 1")
     slot = F.pmod("key", F.lit(filter_bits))
     # At most filter_bits / 8 bytes in all, however many keys there are.
     bitmap = F.broadcast(heads.groupBy(bitmaps.bucket(slot).alias("bucket")).agg(bitmaps.construct(slot).alias("bitmap")))
@@ -57,6 +58,9 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                     .groupBy(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_digest"))
                     .agg(F.first("kept").alias("kept"), F.count("*").alias("n")), "copies")
     same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256) == F.col("_digest"))
-    repeated = stored(copies.where("kept AND n > 1"), "repeated-rows")
-    once = docs.join(stored(copies.where("n > 1 OR NOT kept"), "dropped-copies"), same, "left_anti")
-    return once.unionByName(docs.join(repeated, same, "left_semi").dropDuplicates([id_col, text_col]))
+    repeated = stored(copies.where("kept AND n > 1").select("_id", "_digest"), "repeated-rows")
+    dropped = stored(copies.where("n > 1 OR NOT kept").select("_id", "_digest"), "dropped-copies")
+    once = bitmaps.drop_members(docs, F.col(id_col), dropped, F.col("_id"), same)
+    maybe, _ = bitmaps.split_by_members(docs, F.col(id_col), repeated, F.col("_id"))
+    again = maybe.join(repeated, same).select(*(F.col(f"`{c}`") for c in docs.columns))
+    return once.unionByName(again.dropDuplicates([id_col, text_col]))

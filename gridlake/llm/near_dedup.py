@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridlake.llm import bitmaps
 from gridlake.llm.components import connected_components
 from gridlake.llm.storage import stored
 from gridlake.llm.words import WordHasher, chunks, mix, run_hashes
@@ -147,7 +148,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                          "b": pa.array([ids[order[j]] for _, j in pairs], table.schema.field("id").type)})
 
     kind = text.schema["id"].dataType.simpleString()
-    links = text.join(members, "id").groupBy("component", "low", "high").applyInArrow(link, f"a {kind}, b {kind}")
+    compared, _ = bitmaps.split_by_members(text, F.col("id"), sized, F.col("id"))
+    links = compared.join(members, "id").groupBy("component", "low", "high").applyInArrow(link, f"a {kind}, b {kind}")
     found = connected_components(links)
     represented = (sets.select("set_a", "set_b", "first_id").join(found, F.col("first_id") == F.col("node"), "left")
                    .select("set_a", "set_b", F.coalesce("component", "first_id").alias("smallest")))
@@ -163,4 +165,4 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """``docs`` with one document of each component, all columns as they were."""
     dropped = near_duplicates(docs, id_col, text_col, percent=percent).where(~F.col("kept"))
     ids = stored(dropped.select(F.col(id_col).alias("_dropped")), "near-copies")
-    return docs.join(ids, F.col(id_col) == F.col("_dropped"), "left_anti")
+    return bitmaps.drop_members(docs, F.col(id_col), ids, F.col("_dropped"), F.col(id_col) == F.col("_dropped"))

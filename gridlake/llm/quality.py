@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridlake.llm import bitmaps
 from gridlake.llm.storage import stored
 from gridlake.llm.words import chunks
 
@@ -143,8 +144,9 @@ def classify_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     not accepted. Texts without characters have no perplexity and are accepted, as is everything if no trusted
     text exists. The three new columns replace any of the same name; ``keep`` names the columns to return.
     """
-    ids = labels.where("quality = 1").select(F.col(id_col).alias("_trusted")).distinct()
-    trusted = stored(docs.join(ids, F.col(id_col) == F.col("_trusted"), "left_semi").select(
+    ids = labels.where("quality = 1").select(F.col(id_col).cast(docs.schema[id_col].dataType).alias("_trusted")).distinct()
+    labelled, _ = bitmaps.split_by_members(docs, F.col(id_col), ids, F.col("_trusted"))
+    trusted = stored(labelled.join(ids, F.col(id_col) == F.col("_trusted")).select(
         F.col(text_col).alias("text"), F.col(lang_col).alias("lang"),
         (F.pmod(F.xxhash64(id_col), F.lit(100)) < HELD_OUT_PERCENT).alias("held_out")), "trusted-text")
     model = QualityModel.fit(trusted.where("NOT held_out").select("text"))

@@ -3,6 +3,7 @@ import hashlib
 import pytest
 from pyspark.sql import functions as F
 
+from gridlake.llm import bitmaps
 from gridlake.llm.components import connected_components
 from gridlake.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from gridlake.llm.line_dedup import LineIndex, drop_repeated_lines
@@ -92,3 +93,14 @@ def test_line_runs_are_compacted_without_repeats(spark):
     later = LineIndex(spark, index.levels).strip(table(spark, [(9, "a line that all share\nand one that is new")]))
     assert later.select("text").first()[0] == "and one that is new"
     assert drop_repeated_lines(table(spark, [(1, "x")]).where(F.lit(False))).count() == 0
+
+
+def test_members_are_dropped_with_a_crowded_bitmap(spark):
+    rows = spark.createDataFrame([(i if i else None, f"text {i}") for i in range(200)], "id long, text string")
+    members = rows.where("id IS NULL OR id % 3 = 0").select(F.col("id").alias("member"))
+    for bits in (8, 1 << 26):
+        maybe, other = bitmaps.split_by_members(rows, F.col("id"), members, F.col("member"), bits)
+        assert maybe.count() + other.count() == 200
+        assert other.where("id IS NULL OR id % 3 = 0").isEmpty()
+    left = bitmaps.drop_members(rows, F.col("id"), members, F.col("member"), F.col("id").eqNullSafe(F.col("member")))
+    assert sorted(r.id for r in left.collect()) == [i for i in range(1, 200) if i % 3]
