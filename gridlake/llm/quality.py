@@ -145,8 +145,7 @@ def classify_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     text exists. The three new columns replace any of the same name; ``keep`` names the columns to return.
     """
     ids = labels.where("quality = 1").select(F.col(id_col).cast(docs.schema[id_col].dataType).alias("_trusted")).distinct()
-    labelled, _ = bitmaps.split_by_members(docs, F.col(id_col), ids, F.col("_trusted"))
-    trusted = stored(labelled.join(ids, F.col(id_col) == F.col("_trusted")).select(
+    trusted = stored(bitmaps.keep_members(docs.select(id_col, text_col, lang_col), id_col, ids, "_trusted").select(
         F.col(text_col).alias("text"), F.col(lang_col).alias("lang"),
         (F.pmod(F.xxhash64(id_col), F.lit(100)) < HELD_OUT_PERCENT).alias("held_out")), "trusted-text")
     model = QualityModel.fit(trusted.where("NOT held_out").select("text"))
