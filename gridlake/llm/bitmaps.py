@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.llm.storage import stored
-
 BITS = 32768
 
 
@@ -53,15 +51,3 @@ def drop_members(rows: DataFrame, key: Column, members: DataFrame, member_key: C
     # An outer join, as the optimizer moves an anti join below the bitmap, where it would shuffle every row.
     found = maybe.join(members.withColumn("_is_member", F.lit(True)), same, "left").where("_is_member IS NULL")
     return found.select(*(F.col(f"`{c}`") for c in rows.columns)).unionByName(other)
-
-
-def keep_members(rows: DataFrame, key: str, members: DataFrame, member_key: str) -> DataFrame:
-    """``rows`` whose key is among the members' keys; a null key is not.
-
-    Keys alone are joined, to find those that the bitmap let through wrongly; only rows with such keys are dropped.
-    """
-    maybe, _ = split_by_members(rows, F.col(key), members, F.col(member_key))
-    strangers = stored(maybe.select(F.col(key).alias("_stranger")).join(
-        members.select(F.col(member_key).alias("_known")), F.col("_stranger") == F.col("_known"), "left")
-        .where("_known IS NULL").select("_stranger").distinct(), "strangers")
-    return drop_members(maybe, F.col(key), strangers, F.col("_stranger"), F.col(key).eqNullSafe(F.col("_stranger")))

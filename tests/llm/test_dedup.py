@@ -104,5 +104,3 @@ def test_members_are_dropped_with_a_crowded_bitmap(spark):
         assert other.where("id IS NULL OR id % 3 = 0").isEmpty()
     left = bitmaps.drop_members(rows, F.col("id"), members, F.col("member"), F.col("id").eqNullSafe(F.col("member")))
     assert sorted(r.id for r in left.collect()) == [i for i in range(1, 200) if i % 3]
-    kept = bitmaps.keep_members(rows, "id", members, "member")
-    assert sorted(r.id for r in kept.collect()) == list(range(3, 200, 3))
