@@ -135,11 +135,11 @@ class QualityModel:
 
 
 def classify_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", *,
-                     quantile: float = 0.998, slack: float = 1.1, keep: list[str] | None = None) -> DataFrame:
+                     quantile: float = 0.99, keep: list[str] | None = None) -> DataFrame:
     """``docs`` with perplexity, threshold and accepted.
 
     ``labels`` (``id_col``, quality) marks trusted documents by quality 1. A character model is counted on half
-    of them; the others give each language its threshold, ``slack`` times the ``quantile`` of their perplexities.
+    of them; the others give each language its threshold, the ``quantile`` of their perplexities.
     A language without such documents, or null, takes the quantile over all. Documents above the threshold are
     not accepted. Texts without characters have no perplexity and are accepted, as is everything if no trusted
     text exists. The three new columns replace any of the same name; ``keep`` names the columns to return.
@@ -155,7 +155,7 @@ def classify_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     overall = model.score(trusted.where("held_out"), keep=["lang"]).agg(F.percentile("perplexity", F.lit(quantile))).first()[0]
     kept = [c for c in (docs.columns if keep is None else keep) if c not in ("perplexity", "threshold", "accepted")]
     scored = model.score(docs.withColumn("_lang", F.col(lang_col)), text_col, [*kept, "_lang"])
-    limit = F.coalesce("threshold", F.lit(overall).cast("double")) * slack
+    limit = F.coalesce("threshold", F.lit(overall).cast("double"))
     return (scored.join(limits, F.col("_lang") == F.col("_limit_lang"), "left")
             .select(*kept, "perplexity", limit.alias("threshold"), F.coalesce(F.col("perplexity") <= limit, F.lit(True)).alias("accepted")))
 
