@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,127 +11,152 @@ from pyspark.sql import functions as F
 
 from gridlake.llm import bitmaps
 from gridlake.llm.storage import stored
-from gridlake.llm.words import chunks
+from gridlake.llm.words import chunks, mix
 
-#: Characters that the model tells apart; all others are symbol 0. The model has SYMBOLS ** 3 probabilities.
-SYMBOLS = 96
+#: Characters in the longest runs that are counted: the last one and its context.
+ORDER = 5
+#: Characters of the documents that are looked up together, so that a run they share is joined once.
+BATCH_CHARS = 1 << 24
 #: Share of trusted documents, in percent, that is kept out of the counts and sets the thresholds.
 HELD_OUT_PERCENT = 50
 
 
-def _symbols(texts: list[str | None], alphabet: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All texts as symbols, each after two line ends, and where each text begins."""
-    data = np.frombuffer("".join(f"\n\n{text or ''}" for text in texts).encode("utf-32-le"), dtype=np.uint32)
-    at = np.minimum(np.searchsorted(alphabet, data), len(alphabet) - 1)
-    return np.where(alphabet[at] == data, at + 1, 0), np.cumsum([0, *(len(text or "") + 2 for text in texts)])
+def _keys(characters: Sequence[np.ndarray], n: int) -> np.ndarray:
+    """Hash of each of n runs, given their first characters, second characters and so on; 0 for empty runs."""
+    total = np.zeros(n, dtype=np.uint64)
+    for column in characters:
+        total = total * np.uint64(0x9E3779B97F4A7C15) + column
+    return mix(total + np.uint64(len(characters))).view(np.int64)
 
 
-def _grams(symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number of each run of three symbols, and where each text's runs begin; runs don't cross texts."""
-    runs = (symbols[:-2] * SYMBOLS + symbols[1:-1]) * SYMBOLS + symbols[2:] if len(symbols) > 2 else symbols[:0]
-    inside = np.ones(len(runs), dtype=bool)
-    inside[starts[1:-1] - 1] = inside[starts[1:-1] - 2] = False
-    return runs[inside], starts - 2 * np.arange(len(starts))
+def _runs(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct runs of ORDER characters (one row each), the number of the run that ends at each character, and where texts begin.
 
+    Line ends stand before each text, so every character ends a run; runs don't cross texts.
+    """
+    before = "\n" * (ORDER - 1)
+    data = np.frombuffer("".join(before + (text or "") for text in texts).encode("utf-32-le"), dtype=np.uint32)
+    lengths = np.array([len(text or "") for text in texts], dtype=np.int64)
+    bounds = np.concatenate([[0], np.cumsum(lengths)])
+    at = np.arange(bounds[-1]) + np.repeat(np.arange(len(texts)) * (ORDER - 1), lengths)
+    n = max(0, len(data) - ORDER + 1)
+    keys = _keys([data[i:n + i] for i in range(ORDER)], n)[at]
+    number = pa.array(keys).dictionary_encode().indices.to_numpy()
+    first = np.zeros(number.max(initial=-1) + 1, dtype=np.int64)
+    first[number] = at
+    return data[first[:, None] + np.arange(ORDER)], number, bounds
 
-def _alphabet(texts: DataFrame) -> np.ndarray:
-    """The most frequent characters, sorted by code point."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(0).to_pylist()
-            for begin, end in chunks(texts):
-                data = np.frombuffer("".join(text or "" for text in texts[begin:end]).encode("utf-32-le"), dtype=np.uint32)
-                n = np.bincount(data)
-                yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(n)), pa.array(n[n > 0])], ["code", "n"])
 
-    counts = texts.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "code").limit(SYMBOLS - 1).collect()
-    return np.array(sorted(row.code for row in top) or [10], dtype=np.uint32)
+def _parts(runs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys of the last 1, 2, ... ORDER characters of each run, and of the same without the last one."""
+    for begin in range(ORDER - 1, -1, -1):
+        yield _keys(runs.T[begin:], len(runs)), _keys(runs.T[begin:-1], len(runs))
 
 
-def _count(texts: DataFrame, alphabet: np.ndarray) -> DataFrame:
-    """Counts of all runs of three symbols: a, b, c, n. Each task sends its own sums."""
+def _count(texts: DataFrame) -> DataFrame:
+    """Counts n of all runs of all lengths: length, key, context, n.
+
+    Below the highest order a run counts once for each character seen before it.
+    """
+    names = [f"{kind}{length}" for length in range(1, ORDER + 1) for kind in ("key", "context")]
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SYMBOLS ** 3, dtype=np.int64)
         for batch in batches:
             texts = batch.column(0).to_pylist()
             for begin, end in chunks(texts):
-                total += np.bincount(_grams(*_symbols(texts[begin:end], alphabet))[0], minlength=SYMBOLS ** 3)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(seen // SYMBOLS ** 2), pa.array(seen // SYMBOLS % SYMBOLS), pa.array(seen % SYMBOLS), pa.array(total[seen])],
-            ["a", "b", "c", "n"])
-
-    return texts.mapInArrow(count, "a long, b long, c long, n long").groupBy("a", "b", "c").agg(F.sum("n").alias("n"))
+                runs, number, _ = _runs(texts[begin:end])
+                keys = [pa.array(key) for pair in _parts(runs) for key in pair]
+                yield pa.RecordBatch.from_arrays([*keys, pa.array(np.bincount(number, minlength=len(runs)))], [*names, "n"])
+
+    counts = texts.mapInArrow(count, ", ".join(f"{name} long" for name in [*names, "n"]))
+    counts = stored(counts.groupBy(f"key{ORDER}").agg(*(F.first(c).alias(c) for c in names if c != f"key{ORDER}"), F.sum("n").alias("n")), "run-counts")
+    orders = []
+    for length in range(ORDER, 0, -1):
+        if length < ORDER:
+            lower = names[:2 * length]
+            counts = counts.groupBy(f"key{length}").agg(*(F.first(c).alias(c) for c in lower if c != f"key{length}"), F.count("*").alias("n"))
+        orders.append(counts.select(F.lit(length).alias("length"), F.col(f"key{length}").alias("key"), F.col(f"context{length}").alias("context"), "n"))
+    result = orders[0]
+    for order in orders[1:]:
+        result = result.unionByName(order)
+    return stored(result, "character-runs")
 
 
-def _smooth(counts: DataFrame, context: list[str], lower: DataFrame | None) -> DataFrame:
-    """Probability p of c after its context, and the share that the context leaves to the lower order.
+class QualityModel:
+    """Character model of trusted text: a table of runs of up to ORDER characters that grows with the text.
 
-    Counts of 1, 2, and 3 or more are discounted by amounts that follow from how many counts are 1 to 4.
+    ``table`` has a row for each run: gain (its discounted count) and, as the context of longer runs, total (their
+    counts) and rest (what was discounted from them). ``unseen`` is the probability of a character never counted.
     """
-    n = [max(1, x) for x in counts.agg(*(F.count_if(F.col("n") == k) for k in (1, 2, 3, 4))).first()]
-    y = n[0] / (n[0] + 2 * n[1])
-    one, two, more = (min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.05), k - 0.05) for k in (1, 2, 3))
-    cut = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
-    counts = counts.withColumns({"cut": cut, "all": F.lit(0)})
-    shares = counts.groupBy("all", *context).agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("rest"))
-    joined = counts.join(shares, ["all", *context])
-    joined = joined.withColumn("q", F.lit(1 / SYMBOLS)) if lower is None else joined.join(
-        lower.select(*context[1:], "c", F.col("p").alias("q")), [*context[1:], "c"])
-    return joined.select(*context, "c", ((F.col("n") - F.col("cut")) / F.col("total") + F.col("rest") * F.col("q")).alias("p"), "rest")
-
 
-class QualityModel:
-    """Character model of trusted text: log-probabilities of every run of three symbols, and thresholds by language."""
-
-    def __init__(self, alphabet: np.ndarray, log_p: np.ndarray):
-        self.alphabet, self.log_p = alphabet, log_p
-        self.thresholds: dict[str | None, float] = {}
+    def __init__(self, table: DataFrame, unseen: float):
+        self.table, self.unseen = table, unseen
 
     @classmethod
     def fit(cls, texts: DataFrame) -> QualityModel:
-        """Count the texts in all documents of ``texts`` (one column) and smooth the counts.
+        """Count the characters in all documents of ``texts`` (one column).
 
-        Counts lie in shards by their symbols and meet their contexts' totals and the lower orders in joins.
-        The result has a fixed size, whatever the input, so that scoring needs no join.
+        Counts of 1, 2, and 3 or more are discounted by amounts that follow from how many counts are 1 to 4.
+        """
+        runs = _count(texts)
+        counts = {row.length: row for row in runs.groupBy("length").agg(
+            F.count("*").alias("all"), *(F.count_if(F.col("n") == k).alias(f"n{k}") for k in (1, 2, 3, 4))).collect()}
+        cut = F.lit(0.0)
+        for length, row in counts.items():
+            n = [max(1, row[f"n{k}"]) for k in (1, 2, 3, 4)]
+            y = n[0] / (n[0] + 2 * n[1])
+            one, two, more = (min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.05), k - 0.05) for k in (1, 2, 3))
+            cut = F.when(F.col("length") == length, F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)).otherwise(cut)
+        runs, zero = runs.withColumn("cut", cut), F.lit(0.0)
+        gains = runs.select("key", (F.col("n") - F.col("cut")).alias("gain"), zero.alias("total"), zero.alias("rest"))
+        contexts = runs.select(F.col("context").alias("key"), zero.alias("gain"), F.col("n").cast("double").alias("total"), F.col("cut").alias("rest"))
+        table = gains.unionByName(contexts).groupBy("key").agg(*(F.sum(c).alias(c) for c in ("gain", "total", "rest")))
+        return cls(stored(table, "character-model"), 1 / (1 + (counts[1]["all"] if counts else 0)))
+
+    def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
+        """``docs`` with perplexity per character; null for a text without characters. ``keep`` names the columns to return.
+
+        Documents are dealt into batches by a hash. The distinct runs of each batch are joined with the model, and
+        what is found meets the batch's documents again.
         """
-        alphabet = _alphabet(texts)
-        three = stored(_count(texts, alphabet), "character-counts")
-        # Below the highest order a run counts once for each symbol seen before it.
-        two = three.groupBy("b", "c").agg(F.count("*").alias("n"))
-        one = two.groupBy("c").agg(F.count("*").alias("n"))
-        p1 = _smooth(one, [], None)
-        p2 = _smooth(two, ["b"], p1)
-        p3 = _smooth(three, ["a", "b"], p2)
-        dense = np.full(SYMBOLS, 1 / SYMBOLS)
-        for table, order in ((p1, 1), (p2, 2), (p3, 3)):
-            rows = np.array(table.collect(), dtype=float).reshape(-1, order + 2)  # at most SYMBOLS ** order rows
-            at = tuple(rows[:, :order].astype(int).T)
-            rest = np.ones((SYMBOLS,) * (order - 1))
-            if len(rows):
-                rest[at[:-1]] = rows[:, -1] if order > 1 else rows[0, -1]
-            dense = rest[..., None] * (dense if order == 1 else dense[None])
-            dense[at] = rows[:, -2]
-        return cls(alphabet, np.log(dense).astype(np.float32).ravel())
-
-    def score(self, docs: DataFrame, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
-        """``docs`` with perplexity per character; null for a text without characters. ``keep`` names the columns to return."""
         kept = [c for c in (docs.columns if keep is None else keep) if c != "perplexity"]
-        alphabet, log_p = self.alphabet, self.log_p
+        body, unseen = text_col if text_col in kept else "_text", self.unseen
+        chars = docs.agg(F.sum(F.length(text_col))).first()[0] or 0
+        n_batches = max(chars // BATCH_CHARS + 1, docs.sparkSession.sparkContext.defaultParallelism)
+        batch = F.pmod(F.xxhash64(id_col, text_col), F.lit(n_batches)).alias("_batch")
+        dealt = docs.select(*kept, *([F.col(text_col).alias(body)] if body not in kept else []), batch).repartition(n_batches, "_batch")
+
+        def needed(group: pa.Table) -> pa.Table:
+            texts, keys = group.column(body).to_pylist(), np.zeros(1, dtype=np.int64)
+            for begin, end in chunks(texts):
+                runs, _, _ = _runs(texts[begin:end])
+                keys = np.unique(np.concatenate([keys, *(key for pair in _parts(runs) for key in pair)]))
+            return pa.table({"_found_batch": pa.array([group.column("_batch")[0].as_py()] * len(keys), pa.int64()), "key": keys})
+
+        def score(group: pa.Table, model: pa.Table) -> pa.Table:
+            model = model.sort_by("key")
+            # A last row of zeros stands for all runs that the model doesn't hold.
+            known = np.append(model.column("key").to_numpy(), np.iinfo(np.int64).max)
+            gain, total, rest = (np.append(model.column(c).to_numpy(), 0.0) for c in ("gain", "total", "rest"))
 
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                texts, found = batch.column("_text").to_pylist(), []
-                for begin, end in chunks(texts):
-                    runs, starts = _grams(*_symbols(texts[begin:end], alphabet))
-                    sums = np.diff(np.concatenate([[0.0], np.cumsum(log_p[runs], dtype=float)])[starts])
-                    length = np.diff(starts)
-                    found += [float(np.exp(-s / n)) if n else None for s, n in zip(sums, length)]
-                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(found, pa.float64())], [*kept, "perplexity"])
+            def find(keys: np.ndarray) -> np.ndarray:
+                at = np.searchsorted(known, keys)
+                return np.where(known[at] == keys, at, len(known) - 1)
+
+            texts, found = group.column(body).to_pylist(), []
+            for begin, end in chunks(texts):
+                runs, number, bounds = _runs(texts[begin:end])
+                p = np.full(len(runs), unseen)
+                for key, context in _parts(runs):
+                    at = find(context)
+                    p = np.where(total[at] > 0, (gain[find(key)] + rest[at] * p) / np.maximum(total[at], 1), p)
+                sums = np.diff(np.concatenate([[0.0], np.cumsum(np.log(p)[number])])[bounds])
+                found += [float(np.exp(-s / n)) if n else None for s, n in zip(sums, np.diff(bounds))]
+            return group.select(kept).append_column("perplexity", pa.array(found, pa.float64()))
 
-        narrow = docs.select(*kept, F.col(text_col).alias("_text"))
-        return narrow.mapInArrow(score, docs.select(*kept).withColumn("perplexity", F.lit(None).cast("double")).schema)
+        found = dealt.groupBy("_batch").applyInArrow(needed, "_found_batch long, key long").join(self.table, "key")
+        schema = docs.select(*kept).withColumn("perplexity", F.lit(None).cast("double")).schema
+        return dealt.groupBy("_batch").cogroup(found.groupBy("_found_batch")).applyInArrow(score, schema)
 
 
 def classify_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", *,
@@ -147,14 +172,14 @@ def classify_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     ids = labels.where("quality = 1").select(F.col(id_col).cast(docs.schema[id_col].dataType).alias("_trusted")).distinct()
     labelled, _ = bitmaps.split_by_members(docs, F.col(id_col), ids, F.col("_trusted"))
     trusted = stored(labelled.join(ids, F.col(id_col) == F.col("_trusted")).select(
-        F.col(text_col).alias("text"), F.col(lang_col).alias("lang"),
+        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"),
         (F.pmod(F.xxhash64(id_col), F.lit(100)) < HELD_OUT_PERCENT).alias("held_out")), "trusted-text")
     model = QualityModel.fit(trusted.where("NOT held_out").select("text"))
-    limits = stored(model.score(trusted.where("held_out"), keep=["lang"]).groupBy(F.col("lang").alias("_limit_lang"))
-                    .agg(F.percentile("perplexity", F.lit(quantile)).alias("threshold")), "thresholds")
-    overall = model.score(trusted.where("held_out"), keep=["lang"]).agg(F.percentile("perplexity", F.lit(quantile))).first()[0]
+    held_out = stored(model.score(trusted.where("held_out"), "id", keep=["lang"]), "trusted-perplexity")
+    limits = held_out.groupBy(F.col("lang").alias("_limit_lang")).agg(F.percentile("perplexity", F.lit(quantile)).alias("threshold"))
+    overall = held_out.agg(F.percentile("perplexity", F.lit(quantile))).first()[0]
     kept = [c for c in (docs.columns if keep is None else keep) if c not in ("perplexity", "threshold", "accepted")]
-    scored = model.score(docs.withColumn("_lang", F.col(lang_col)), text_col, [*kept, "_lang"])
+    scored = model.score(docs.withColumn("_lang", F.col(lang_col)), id_col, text_col, [*kept, "_lang"])
     limit = F.coalesce("threshold", F.lit(overall).cast("double"))
     return (scored.join(limits, F.col("_lang") == F.col("_limit_lang"), "left")
             .select(*kept, "perplexity", limit.alias("threshold"), F.coalesce(F.col("perplexity") <= limit, F.lit(True)).alias("accepted")))
@@ -162,8 +187,7 @@ def classify_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Accepted documents, all columns as they were."""
-    own = docs.withColumns({"_id": F.col(id_col), "_body": F.col(text_col), "_language": F.col(lang_col)})
-    renamed = own.withColumnsRenamed({c: f"_own_{c}" for c in docs.columns})
-    found = classify_quality(renamed, labels.select(F.col(id_col).alias("_id"), "quality"), "_id", "_body", "_language",
-                             keep=[f"_own_{c}" for c in docs.columns])
+    renamed = docs.withColumnsRenamed({c: f"_own_{c}" for c in docs.columns})
+    found = classify_quality(renamed, labels.select(F.col(id_col).alias(f"_own_{id_col}"), "quality"), f"_own_{id_col}",
+                             f"_own_{text_col}", f"_own_{lang_col}", keep=renamed.columns)
     return found.where("accepted").select(*(F.col(f"_own_{c}").alias(c) for c in docs.columns))
