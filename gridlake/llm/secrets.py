@@ -18,11 +18,14 @@ _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 
 WINDOW_CHARS = 20
 #: Character classes, narrowest first, with the entropy in bits that a window of 20 characters needs to be suspicious.
-CLASSES = ((re.compile(r"[0-9]+"), math.inf), (re.compile(r"[0-9a-fA-F]+"), 3.0), (re.compile(r"[A-Za-z]+"), 4.1),
+#: For letters, long words of one case reach 3.82 bits; 32 random letters of both cases reach 3.92 in 19 of 20 cases.
+CLASSES = ((re.compile(r"[0-9]+"), math.inf), (re.compile(r"[0-9a-fA-F]+"), 3.0), (re.compile(r"[A-Za-z/_=-]+"), 3.9),
            (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.7))
-#: Strings that look random but are no secrets: UUIDs, paths, names joined by signs, and documented examples.
+#: Words of up to 19 letters: one in a single case, then any with a capital first.
+_WORDS = r"([a-z]{1,19}|[A-Z]{1,19})?([A-Z][a-z]{2,18})*"
+#: Strings that look random but are no secrets: UUIDs, paths, names joined by signs or capitals, and documented examples.
 ALLOWED = tuple(map(re.compile, (
-    r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r"/?([A-Za-z]+[/_=-])*[A-Za-z]+/?", r".*(EXAMPLE|example|sample|dummy).*")))
+    r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", rf"({_WORDS}[/_=-])*{_WORDS}", r".*(EXAMPLE|example|sample|dummy).*")))
 
 _LOG = [0.0, *(n * math.log2(n) for n in range(1, WINDOW_CHARS + 1))]
 
