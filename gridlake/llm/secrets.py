@@ -54,6 +54,18 @@ def random_stretches(text: str, threshold: float) -> list[tuple[int, int]]:
     return found
 
 
+def _outside(covered: list[tuple[int, int]], begin: int, end: int) -> Iterator[tuple[int, int]]:
+    """Parts of the range from begin to end that no range of ``covered``, sorted, holds."""
+    for start, stop in covered:
+        if start >= end:
+            break
+        if begin < start:
+            yield begin, start
+        begin = max(begin, stop)
+    if begin < end:
+        yield begin, end
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """Spans (kind, start, end) in code points: those of known formats, then others of high entropy."""
     lowered = text.lower()
@@ -61,13 +73,14 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         word in lowered for word in ("passw", "secret", "token", "api")) else []
     known += [("access", *m.span()) for m in _ACCESS.finditer(text)] if "AKIA" in text else []
     known += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    covered = [(start, end) for _, start, end in known]
+    covered = sorted((start, end) for _, start, end in known)
     for m in _CANDIDATE.finditer(text):
-        string = m[0]
-        if any(start < m.end() and m.start() < end for start, end in covered) or any(p.fullmatch(string) for p in ALLOWED):
-            continue
-        threshold = next(bits for kind, bits in CLASSES if kind.fullmatch(string))
-        known += [("entropy", m.start() + a, m.start() + b) for a, b in random_stretches(string, threshold)]
+        for begin, end in _outside(covered, *m.span()):
+            string = text[begin:end]
+            if len(string) < WINDOW_CHARS or any(p.fullmatch(string) for p in ALLOWED):
+                continue
+            threshold = next(bits for kind, bits in CLASSES if kind.fullmatch(string))
+            known += [("entropy", begin + a, begin + b) for a, b in random_stretches(string, threshold)]
     return sorted(known, key=lambda span: (span[1], (*KINDS, "entropy").index(span[0])))
 
 
