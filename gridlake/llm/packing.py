@@ -23,8 +23,10 @@ from gridlake.llm.storage import stored, write
 WINDOW_TOKENS = 2048
 #: Windows after which the schedule repeats, and the tokens that a queue is served at least, if it has them.
 FRAME_WINDOWS, QUANTUM = 128, 256
-#: The largest sources have queues of their own; all others share the last one.
+#: Sources that a mixture names and the largest others have queues of their own; the rest share the last one.
 MAX_QUEUES = 1000
+#: Groups of stretches that the shared queue is ordered by, so that no task sums up all of it.
+SHARED_GROUPS = 4096
 END_ID = 1
 #: How byte-level BPE vocabularies of this kind split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -161,22 +163,34 @@ def pack(docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id",
 
     ``vocabulary`` is a file of BPE ranks, by default byte_bpe_50k.tiktoken in the folder TOKENIZER_DIR names; it must
     be readable on executors. ``mixture`` gives weights to sources; those it doesn't name weigh next to nothing
-    and come last. By default every window has the proportions of the whole corpus.
+    and come last. By default every window has the proportions of the whole corpus. Sources beyond MAX_QUEUES share
+    a queue in which stretches of about a window are mixed by a hash.
 
     Queues are never built: counts by source and part place each document in its source's queue, and a short
     repeating schedule tells where each stretch of a queue goes.
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     tokens = tokenize(docs, vocabulary, id_col, text_col, source_col)
-    cells = tokens.groupBy("source", "part").agg(F.sum("n_tokens").alias("n"))
-    largest = cells.groupBy("source").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "source").limit(MAX_QUEUES - 1).collect()
+    own = max(MAX_QUEUES - 1, len(mixture or ()))
+    named = F.col("source").isin([*mixture]) if mixture else F.lit(False)
+    largest = tokens.groupBy("source").agg(F.sum("n_tokens").alias("n")).orderBy(named.desc(), F.desc("n"), "source").limit(own).collect()
     queues = {row.source: number for number, row in enumerate(largest)}
     rest = len(queues)
     number = docs.sparkSession.createDataFrame([*queues.items()] or [("", 0)], "source string, queue int")
-    before = Window.partitionBy("queue").orderBy("source", "part").rowsBetween(Window.unboundedPreceding, -1)
-    placed = stored(cells.join(F.broadcast(number), "source", "left").withColumn("queue", F.coalesce("queue", F.lit(rest)))
-                    .withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))), "queues")
-    sizes = dict(placed.groupBy("queue").agg(F.sum("n")).collect())  # at most MAX_QUEUES rows
+    shared = F.col("queue") == rest
+    tokens = (tokens.join(F.broadcast(number), "source", "left").withColumn("queue", F.coalesce("queue", F.lit(rest)))
+              .withColumn("stretch", F.when(shared, F.floor(F.col("start") / WINDOW_TOKENS)).otherwise(0)))
+    # Each queue is a row of groups, and each group a row of cells; positions are summed up at both levels.
+    spread = F.xxhash64("source", "part", "stretch")
+    cells = (tokens.groupBy("queue", "source", "part", "stretch").agg(F.sum("n_tokens").alias("n"), F.min("start").alias("begin"))
+             .withColumn("group", F.when(shared, F.pmod(spread, F.lit(SHARED_GROUPS))).otherwise(F.col("part"))))
+    earlier = Window.partitionBy("queue").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
+    groups = cells.groupBy("queue", "group").agg(F.sum("n").alias("size")).select(
+        "queue", "group", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("group_before"))
+    within = Window.partitionBy("queue", "group").orderBy(spread, "source", "part", "stretch").rowsBetween(Window.unboundedPreceding, -1)
+    placed = stored(cells.withColumn("before", F.coalesce(F.sum("n").over(within), F.lit(0))).join(groups, ["queue", "group"])
+                    .select("queue", "source", "part", "stretch", "n", (F.col("group_before") + F.col("before") - F.col("begin")).alias("shift")), "queues")
+    sizes = dict(placed.groupBy("queue").agg(F.sum("n")).collect())  # one row a queue
     weights = None if mixture is None else [*(float(mixture.get(source, 0)) for source in queues), 0.0]
     frames = plan_mixture([sizes.get(queue, 0) for queue in range(rest + 1)], weights)
 
@@ -201,8 +215,8 @@ def pack(docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id",
     kind = tokens.schema["id"].dataType.simpleString()
     names = [id_col, "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", *(["ids"] if with_ids else [])]
     schema = f"`{id_col}` {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-    return (tokens.join(placed.select("source", "part", "queue", "before"), ["source", "part"])
-            .select("id", "queue", (F.col("before") + F.col("start")).alias("first"), "n_tokens", "ids")
+    return (tokens.join(placed.select("source", "part", "stretch", "shift"), ["source", "part", "stretch"])
+            .select("id", "queue", (F.col("shift") + F.col("start")).alias("first"), "n_tokens", "ids")
             .mapInArrow(place, schema + ", ids array<int>" * with_ids))
 
 
