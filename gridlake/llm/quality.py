@@ -19,6 +19,8 @@ ORDER = 5
 BATCH_CHARS = 1 << 24
 #: Share of trusted documents, in percent, that is kept out of the counts and sets the thresholds.
 HELD_OUT_PERCENT = 50
+#: Thresholds are off by at most one in so many of the ranked perplexities, which bounds what a task keeps of them.
+RANK_ACCURACY = 10_000
 
 
 def _keys(characters: Sequence[np.ndarray], n: int) -> np.ndarray:
@@ -176,8 +178,9 @@ def classify_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
         (F.pmod(F.xxhash64(id_col), F.lit(100)) < HELD_OUT_PERCENT).alias("held_out")), "trusted-text")
     model = QualityModel.fit(trusted.where("NOT held_out").select("text"))
     held_out = stored(model.score(trusted.where("held_out"), "id", keep=["lang"]), "trusted-perplexity")
-    limits = held_out.groupBy(F.col("lang").alias("_limit_lang")).agg(F.percentile("perplexity", F.lit(quantile)).alias("threshold"))
-    overall = held_out.agg(F.percentile("perplexity", F.lit(quantile))).first()[0]
+    threshold = F.percentile_approx("perplexity", quantile, RANK_ACCURACY).alias("threshold")
+    limits = held_out.groupBy(F.col("lang").alias("_limit_lang")).agg(threshold)
+    overall = held_out.agg(threshold).first()[0]
     kept = [c for c in (docs.columns if keep is None else keep) if c not in ("perplexity", "threshold", "accepted")]
     scored = model.score(docs.withColumn("_lang", F.col(lang_col)), id_col, text_col, [*kept, "_lang"])
     limit = F.coalesce("threshold", F.lit(overall).cast("double"))
