@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlake.llm.best_fit import pack_best_fit
 from gridlake.llm.decontamination import covered_words, find_contamination
 from gridlake.llm.exact_dedup import exact_duplicates
 from gridlake.llm.line_dedup import drop_repeated_lines
@@ -63,6 +64,11 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pack(table(spark, sf_dir, "documents"), with_ids=False)
 
 
+def documents_in_few_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pieces of all documents in as few sequences of 2,048 tokens as best fit finds; only longer documents are cut."""
+    return pack_best_fit(table(spark, sf_dir, "documents"), with_ids=False)
+
+
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Perplexity of each document, its language's threshold, and whether the document is accepted."""
     return classify_quality(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"), keep=["doc_id", "lang"])
