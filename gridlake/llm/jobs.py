@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.llm.best_fit import pack_best_fit
+from gridlake.llm.conversation_trie import prefix_tree
 from gridlake.llm.decontamination import covered_words, find_contamination
 from gridlake.llm.exact_dedup import exact_duplicates
 from gridlake.llm.line_dedup import drop_repeated_lines
 from gridlake.llm.near_dedup import near_duplicates
+from gridlake.llm.ordered import in_parts
 from gridlake.llm.packing import pack
 from gridlake.llm.personal_data import KINDS as PERSONAL_KINDS
 from gridlake.llm.personal_data import find_personal_data
@@ -105,3 +111,45 @@ def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return (score_toxicity(docs, model, keep=["doc_id"])
             .select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
                     (F.col("toxicity") >= 0.3).cast("int").alias("predicted"), "toxic_spans"))
+
+
+def joined_digests(rows: DataFrame, group: list[str], value: str) -> DataFrame:
+    """SHA-256 of each group's integers, ascending and joined by commas: the group's columns and sha256.
+
+    Such a digest can only be taken from start to end. So integers are joined in parts first, and a task reads the
+    parts of a group one after the other, without ever holding them all.
+    """
+    numbers = F.transform(F.array_sort(F.collect_list(value)), lambda v: v.cast("string"))
+    parts = in_parts(rows.select(*group, value), [*group, value], "digests").groupBy(*group, "part").agg(F.array_join(numbers, ",").alias("joined"))
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, so_far = None, None
+        for batch in batches:
+            keys, joined = list(zip(*(batch.column(name).to_pylist() for name in group))), batch.column("joined").to_pylist()
+            done = []
+            for own, text in zip(keys, joined):
+                if own == key:
+                    so_far.update(b",")
+                else:
+                    if so_far is not None:
+                        done.append((*key, so_far.hexdigest()))
+                    key, so_far = own, hashlib.sha256()
+                so_far.update(text.encode())
+            yield rows_of(done)
+        yield rows_of([] if so_far is None else [(*key, so_far.hexdigest())])
+
+    def rows_of(found: list[tuple]) -> pa.RecordBatch:
+        columns = list(zip(*found)) or [()] * (len(group) + 1)
+        return pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns[:-1]), pa.array(columns[-1], pa.string())], [*group, "sha256"])
+
+    return (parts.repartition(*group).sortWithinPartitions(*group, "part")
+            .mapInArrow(digest, ", ".join(f"{name} long" for name in group) + ", sha256 string"))
+
+
+def shared_conversation_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Nodes of the prefix tree of conversations, with a digest of those that end at each."""
+    tree = prefix_tree(turns, conversations)
+    ends = joined_digests(tree.ends, ["node_conv_id", "depth"], "conv_id").withColumnRenamed("node_conv_id", "conv_id")
+    return tree.nodes.join(ends, ["conv_id", "depth"], "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved").alias("saved_tokens"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
