@@ -24,6 +24,7 @@ from gridlake.llm.secrets import KINDS as SECRET_KINDS
 from gridlake.llm.secrets import scan_secrets
 from gridlake.llm.sharding import assign_shards
 from gridlake.llm.toxicity import fit_toxicity, score_toxicity
+from gridlake.llm.whitening import fit_whitening, whiten
 from gridlake.session import fresh_location, prepare
 
 
@@ -153,3 +154,19 @@ def shared_conversation_beginnings(turns: DataFrame, conversations: DataFrame) -
     return tree.nodes.join(ends, ["conv_id", "depth"], "left").select(
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved").alias("saved_tokens"),
         F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first 16 whitened components of each embedding, whose entries are first rounded down to a 64th.
+
+    Embeddings that are null or hold null or non-finite entries are left out.
+    """
+    entry, bound = F.col("embedding"), 2.0 ** 52
+    whole = F.transform(entry, lambda c: F.floor(F.greatest(F.least(64 * c.cast("double"), F.lit(bound)), F.lit(-bound))) + 1_000_000)
+    finite = F.forall(entry, lambda c: c.isNotNull() & (F.abs(c) < float("inf")))
+    rows = table(spark, sf_dir, "embeddings").where(finite).select("vec_id", whole.alias("vector"))
+    fitted = fit_whitening(rows, components=16)
+    shares = F.array(*(F.lit(float(e / fitted.total) if fitted.total else None) for e in fitted.eigenvalues)).cast("array<double>")
+    return whiten(rows, fitted).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation", "whitened",
+        F.element_at(shares, F.col("place") + 1).alias("explained"), F.lit(fitted.identity_error).alias("identity_error"))
