@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gridlake.lake import ENERGY_KEY, Lake
 from gridlake.operators.silver_sql import SILVER_ENERGY_CTES, parsed_time_sql
 from gridlake.session import fresh_location, prepare
-from gridlake.sources.tables import PARTITION_COLUMN, read_partitioned, upsert_by_month
+from gridlake.sources.raw import RawFeeds
+from gridlake.sources.tables import PARTITION_COLUMN, read_or_empty, upsert_by_month
 from gridlake.streaming import grid as gs
 from gridlake.streaming import weather as ws
 
@@ -17,7 +18,8 @@ def weather_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     base = fresh_location(spark, "weather_stream_dedup")
     ws.run_to_end(ws.start_dedup(spark, data_dir, f"{base}/out", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/out").drop(PARTITION_COLUMN)
+    schema = ws.readable_readings(RawFeeds(spark, data_dir).weather()).schema
+    return read_or_empty(spark, f"{base}/out", schema).drop(PARTITION_COLUMN)
 
 
 def grid_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +31,7 @@ def grid_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     gs_query = gs.start_upsert(spark, data_dir, target, f"{base}/quarantine",
                                f"{base}/checkpoint")
     ws.run_to_end(gs_query)
-    return read_partitioned(spark, target, lake.energy_base.silver.columns)
+    return read_or_empty(spark, target, lake.energy_base.silver.schema).select(*lake.energy_base.silver.columns)
 
 
 def stream_zone_hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.lake import ENERGY_KEY, WEATHER_KEY, Lake
-from gridlake.sources.tables import read_if_exists, read_partitioned, upsert_by_month
+from gridlake.sources.tables import read_or_empty, upsert_by_month
 
 
 def write_silver(spark: SparkSession, location: str, base: DataFrame, batch: DataFrame,
@@ -14,9 +14,7 @@ def write_silver(spark: SparkSession, location: str, base: DataFrame, batch: Dat
     """Create the table from the base delivery, then upsert the re-delivery by key."""
     upsert_by_month(spark, location, base, keys)
     upsert_by_month(spark, location, batch, keys)
-    if read_if_exists(spark, location) is None:
-        return base.limit(0)  # neither delivery has a row
-    return read_partitioned(spark, location, base.columns)
+    return read_or_empty(spark, location, base.schema).select(*base.columns)
 
 
 def raw_to_silver(lake: Lake, root: str) -> DataFrame:

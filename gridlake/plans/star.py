@@ -160,8 +160,15 @@ def fact_weather_forecast(silver_energy: DataFrame, extra: list[str] = ()) -> Da
                            "weatherForecastID", extra)
 
 
-FACT_TABLES = ["fact_weather", "fact_energy_generation", "fact_energy_usage", "fact_elec_forecast",
-               "fact_weather_forecast"]
+# What builds each fact from its silver table.
+FACT_BUILDERS = {
+    "fact_weather": fact_weather,
+    "fact_energy_generation": fact_energy_generation,
+    "fact_energy_usage": fact_energy_usage,
+    "fact_elec_forecast": fact_elec_forecast,
+    "fact_weather_forecast": fact_weather_forecast,
+}
+FACT_TABLES = list(FACT_BUILDERS)
 # Stored facts are partitioned by the month of their hour; readers drop this column.
 FACT_PARTITION = "month_key"
 
@@ -179,11 +186,7 @@ def gold_tables(silver_weather: DataFrame, silver_energy: DataFrame, lookup: Dat
         "dim_time": dim_time(silver_weather, silver_energy),
         "dim_city": dim_city(silver_weather, lookup),
         "dim_energy_type": dim_energy_type(silver_energy),
-        "fact_weather": fact_weather(w, extra),
-        "fact_energy_generation": fact_energy_generation(e, extra),
-        "fact_energy_usage": fact_energy_usage(e, extra),
-        "fact_elec_forecast": fact_elec_forecast(e, extra),
-        "fact_weather_forecast": fact_weather_forecast(e, extra),
+        **{name: build(w if name == "fact_weather" else e, extra) for name, build in FACT_BUILDERS.items()},
     }
 
 

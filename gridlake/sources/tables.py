@@ -11,6 +11,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridlake.functions.timefmt import month_key
 
@@ -27,6 +28,15 @@ def read_if_exists(spark: SparkSession, location: str) -> DataFrame | None:
         raise
 
 
+def read_or_empty(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """The stored table, or a table of this schema without rows when nothing has been written there yet.
+
+    Loads without rows leave no files behind, so their readers take this one.
+    """
+    stored = read_if_exists(spark, location)
+    return spark.createDataFrame([], schema) if stored is None else stored
+
+
 def read_partitioned(spark: SparkSession, location: str, columns: list[str]) -> DataFrame:
     """A month-partitioned table with its partition column dropped and its columns ordered."""
     return spark.read.parquet(location).select(*columns)
@@ -109,6 +119,39 @@ def append_new_keys(spark: SparkSession, location: str, batch: DataFrame, keys:
     return after - before, after
 
 
+def correct_by_month(spark: SparkSession, location: str, rows: DataFrame, keys: list[str], partition_col: str) -> DataFrame:
+    """Make stored months equal ``rows``, which must hold each month in whole; what changed per month.
+
+    Rows are compared by key, null equal to null. Only months with a new or changed row are written again, with
+    dynamic partition overwrite, so a repeated load writes nothing. Returns ``partition_col``, rows_before,
+    rows_after, rows_inserted and rows_changed.
+    """
+    staging = f"{location.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
+    values = [c for c in rows.columns if c not in (*keys, partition_col)]
+    try:
+        rows.write.parquet(f"{staging}/rows")
+        rows = spark.read.schema(rows.schema).parquet(f"{staging}/rows")
+        months = [r[0] for r in rows.select(partition_col).distinct().collect()]  # bounded by the span
+        old = read_or_empty(spark, location, rows.schema).filter(F.col(partition_col).isin(months)).select(*rows.columns)
+        before = old.groupBy(partition_col).agg(F.count("*").alias("rows_before"))
+        stored = old.select(*keys, partition_col, F.struct(*values).alias("_old"))
+        compared = rows.select(*keys, partition_col, F.struct(*values).alias("_new")).join(stored, [*keys, partition_col], "left")
+        known = F.col("_old").isNotNull()
+        counts = (compared.groupBy(partition_col).agg(
+            F.count("*").alias("rows_after"), F.count_if(~known).alias("rows_inserted"),
+            F.count_if(known & ~F.col("_new").eqNullSafe(F.col("_old"))).alias("rows_changed"))
+            .join(before, partition_col, "left").select(
+                partition_col, F.coalesce("rows_before", F.lit(0)).alias("rows_before"), "rows_after", "rows_inserted", "rows_changed"))
+        found = counts.collect()
+        touched = [r[partition_col] for r in found if r.rows_inserted or r.rows_changed]
+        if touched:
+            (rows.filter(F.col(partition_col).isin(touched)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(partition_col).parquet(location))
+        return spark.createDataFrame(found, counts.schema)
+    finally:
+        _remove_staging(spark, staging)
+
+
 def write_single_csv(df: DataFrame, location: str) -> DataFrame:
     """Replace a small report with one CSV part file with header, and read it back."""
     df.coalesce(1).write.mode("overwrite").option("header", True).csv(location)

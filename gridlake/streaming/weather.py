@@ -43,17 +43,20 @@ def run_to_end(query) -> dict | None:
     return query.lastProgress
 
 
+def readable_readings(feed: DataFrame) -> DataFrame:
+    """Rows whose time text can be read, with it as an instant."""
+    columns = ["time"] + [c for c in WEATHER_COLUMNS if c != "dt_iso"]
+    return feed.withColumn("time", parse_hour("dt_iso")).filter(F.col("time").isNotNull()).select(*columns)
+
+
 def start_dedup(spark: SparkSession, source: str, sink: str, checkpoint: str):
     """Append each readable (time, city_name) that the sink lacks, however late it arrives.
 
     The sink itself is the memory of what was seen. It is partitioned by month, and a micro-batch is compared
     only with the months it touches. A batch replayed after a stop finds its keys there and adds nothing.
     """
-    columns = ["time"] + [c for c in WEATHER_COLUMNS if c != "dt_iso"]
-
     def append(batch: DataFrame, batch_id: int) -> None:
-        readings = (batch.withColumn("time", parse_hour("dt_iso")).filter(F.col("time").isNotNull()).select(*columns)
-                    .dropDuplicates(["time", "city_name"]).withColumn(PARTITION_COLUMN, month_key("time")))
+        readings = readable_readings(batch).dropDuplicates(["time", "city_name"]).withColumn(PARTITION_COLUMN, month_key("time"))
         append_new_keys(spark, sink, readings, ["time", "city_name"], PARTITION_COLUMN)
 
     return (weather_stream(spark, source).writeStream.foreachBatch(append)

@@ -110,7 +110,7 @@ def test_whole_flow_rerun_changes_nothing(spark, small_dir, tmp_path):
     second = {r.table_name: r.rows for r in fl.raw_to_gold(lake, store).collect()}
     assert first == second and len(first) == 12
     assert sorted(spark.read.parquet(f"{store}/silver_energy").collect()) == silver_before
-    again = fl.gold_from_stored_silver(spark, store, lake.cities).collect()
+    again = fl.gold_from_stored_silver(lake, store).collect()
     assert all(r.rows_appended == 0 for r in again)
 
 
