@@ -7,17 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from gridlake.config import (
     EXCLUDED_GENERATION, FOSSIL_KEYWORD, GRID_COLUMNS, GRID_TEXT_COLUMNS, RENEWABLE_KEYWORDS,
 )
-from gridlake.lake import Lake
-from gridlake.operators.silver_sql import SILVER_ENERGY_CTES, SILVER_WEATHER_CTES, ZONED_WEATHER_CTE
+from gridlake.lake import ENERGY_KEY, Lake
+from gridlake.operators.cleaning import clean_energy
+from gridlake.operators.dedup import keep_one_per_key, merge_by_key
+from gridlake.operators.silver_sql import SILVER_ENERGY_CTES, SILVER_WEATHER_CTES, ZONED_WEATHER_CTE, parsed_time_sql
 from gridlake.plans import analysis as an
+from gridlake.plans import cities, market
 from gridlake.plans import features as fe
 from gridlake.plans.star import energy_label
+from gridlake.session import fresh_location
+from gridlake.sources.tables import write_table
+from gridlake.streaming.weather import readable_readings
 
 
 def generation_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily renewable and fossil generation totals and shares per bidding zone."""
     lake = Lake(spark, data_dir)
-    return an.generation_mix(lake.generation, lake.silver_energy)
+    return an.generation_mix(lake.generation_totals("bidding_zone", "day"), lake.silver_energy)
 
 
 def zone_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,22 +33,22 @@ def zone_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def renewables_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Renewable share along year, season and month, ranked within each level."""
-    return an.renewables_by_period(Lake(spark, data_dir).generation)
+    return an.renewables_by_period(Lake(spark, data_dir).generation_totals("year", "season", "month"))
 
 
 def yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-on-year change in generation of each source."""
-    return an.yearly_trend(Lake(spark, data_dir).generation)
+    return an.yearly_trend(Lake(spark, data_dir).generation_totals("year"))
 
 
 def top_sources_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most used sources at each hour of the day."""
-    return an.top_sources_by_hour(Lake(spark, data_dir).generation, k=3)
+    return an.top_sources_by_hour(Lake(spark, data_dir).generation_totals("hour"), k=3)
 
 
 def underused_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five least used sources over the whole period."""
-    return an.underused_sources(Lake(spark, data_dir).generation, k=5)
+    return an.underused_sources(Lake(spark, data_dir).generation_totals("year"), k=5)
 
 
 def forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +64,7 @@ def city_climate(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_daily_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily per-zone demand, price, renewable share and weather."""
     lake = Lake(spark, data_dir)
-    mix = an.generation_mix(lake.generation, lake.silver_energy)
+    mix = an.generation_mix(lake.generation_totals("bidding_zone", "day"), lake.silver_energy)
     return an.zone_daily_dashboard(lake.silver_energy, mix, lake.zoned_weather)
 
 
@@ -279,3 +285,90 @@ SELECT bidding_zone, CAST(year(time) AS INTEGER) AS year, time, price_actual,
 FROM silver_energy WHERE price_actual IS NOT NULL
 WINDOW w AS (PARTITION BY bidding_zone, year(time) ORDER BY price_actual DESC, time)
 """
+
+
+def city_renewable_potential(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which renewable source each city's climate favours, sun or wind."""
+    lake = Lake(spark, data_dir)
+    return cities.renewable_potential(lake.silver_weather, lake.cities)
+
+
+def complete_weather_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly weather of each city without gaps of up to six hours, stored as a table."""
+    return write_table(cities.complete_series(Lake(spark, data_dir).silver_weather), fresh_location(spark, "complete-weather"))
+
+
+def unify_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One name for all spellings of a city; its readings are stored under it, one per city and instant."""
+    lake = Lake(spark, data_dir)
+    readings = readable_readings(lake.raw.weather().unionByName(lake.raw.weather("weather_revisions")))
+    spellings = write_table(cities.city_spellings(readings, lake.cities), fresh_location(spark, "city-spellings"))
+    named = readings.withColumnRenamed("city_name", "spelling").join(spellings.select("spelling", "city_name"), "spelling").drop("spelling")
+    keep_one_per_key(named, ["time", "city_name"]).write.parquet(fresh_location(spark, "unified-weather"))
+    return cities.unified_cities(readings, spellings)
+
+
+def renewable_droughts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells in which a zone's renewable share stays low, with prices and weather meanwhile."""
+    lake = Lake(spark, data_dir)
+    return market.renewable_droughts(lake.silver_energy, fe.zone_weather_average(lake.zone_hours))
+
+
+def generation_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Projected generation of each source for the year ahead, and its share of the whole."""
+    lake = Lake(spark, data_dir)
+    return market.generation_outlook(lake.silver_energy, lake.generation_totals("bidding_zone", "year", "month"))
+
+
+def zone_price_coupling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely prices and demand of each pair of zones move together, neighbours included."""
+    raw = Lake(spark, data_dir).raw
+    base, batch = (clean_energy(raw.grid(f"grid_{part}").unionByName(raw.grid(f"neighbour_{part}"))).silver for part in ("hourly", "revisions"))
+    return market.price_coupling(merge_by_key(base, batch, ENERGY_KEY))
+
+
+# Reference SQL (DuckDB) over the raw tables.
+CITY_RENEWABLE_POTENTIAL_SQL = f"""
+WITH {SILVER_WEATHER_CTES},
+ref AS (SELECT trim(city_name) AS tn, radians(arg_min(attrs.latitude, city_name)) AS lat, arg_min(attrs.longitude, city_name) AS lon
+        FROM city_ref WHERE attrs.latitude IS NOT NULL AND attrs.longitude IS NOT NULL GROUP BY 1),
+r AS (SELECT w.*, lat, radians(23.45 * sin(radians(360 * (284 + dayofyear(time)) / 365))) AS tilt,
+             radians(15 * ((epoch(time) % 86400) / 3600 - 12) + lon) AS angle FROM silver_weather w JOIN ref ON trim(w.city_name) = tn),
+p AS (SELECT city_name, avg((wind_speed / 3.6) ** 3) AS wind_potential,
+             avg(greatest(0, sin(lat) * sin(tilt) + cos(lat) * cos(tilt) * cos(angle)) * (1 - 0.75 * (clouds_all / 100) ** 3.4))
+             FILTER (WHERE clouds_all BETWEEN 0 AND 100) AS solar_potential FROM r GROUP BY 1),
+k AS (SELECT *, row_number() OVER (ORDER BY wind_potential DESC NULLS LAST, city_name) AS wind_rank,
+             row_number() OVER (ORDER BY solar_potential DESC NULLS LAST, city_name) AS solar_rank FROM p)
+SELECT *, CASE WHEN solar_rank <= wind_rank THEN 'solar' ELSE 'wind' END AS promote FROM k
+"""
+
+UNIFY_CITY_NAMES_SQL = f"""
+WITH r AS (SELECT city_name AS spelling, {parsed_time_sql('dt_iso')} AS time
+           FROM (SELECT city_name, dt_iso FROM weather_obs UNION ALL SELECT city_name, dt_iso FROM weather_revisions)),
+s AS (SELECT spelling, time, trim(nfc_normalize(spelling)) AS clean, lower(trim(nfc_normalize(spelling))) AS city FROM r WHERE time IS NOT NULL),
+ref AS (SELECT lower(trim(nfc_normalize(city_name))) AS city, arg_min((trim(nfc_normalize(city_name)), bidding_zone), city_name) AS listed FROM city_ref GROUP BY 1),
+c AS (SELECT city, arg_min(clean, (-n, clean)) AS common FROM (SELECT city, clean, count(*) AS n FROM s GROUP BY 1, 2) GROUP BY 1)
+SELECT coalesce(any_value(listed)[1], any_value(common)) AS city_name, any_value(listed)[2] AS bidding_zone,
+       list_sort(list(DISTINCT spelling)) AS spellings, count(*) AS rows, count(DISTINCT time) AS hours
+FROM s JOIN c USING (city) LEFT JOIN ref USING (city) GROUP BY city
+"""
+
+COMPLETE_WEATHER_SERIES_SQL = f"""
+WITH {SILVER_WEATHER_CTES},
+k AS (SELECT city_name, time, m.measure, m.value FROM silver_weather, unnest([
+        {{'measure': 'temp', 'value': CAST(temp AS DOUBLE)}}, {{'measure': 'pressure', 'value': CAST(pressure AS DOUBLE)}},
+        {{'measure': 'humidity', 'value': CAST(humidity AS DOUBLE)}}, {{'measure': 'wind_speed', 'value': CAST(wind_speed AS DOUBLE)}},
+        {{'measure': 'clouds_all', 'value': CAST(clouds_all AS DOUBLE)}}]) t(m) WHERE time = date_trunc('hour', time)),
+h AS (SELECT city_name, unnest(generate_series(min(time), max(time), INTERVAL 1 HOUR)) AS time FROM k GROUP BY 1),
+m(measure) AS (VALUES ('temp'), ('pressure'), ('humidity'), ('wind_speed'), ('clouds_all')),
+v AS (SELECT * FROM k WHERE value IS NOT NULL AND NOT isnan(value)),
+b AS (SELECT h.city_name, m.measure, h.time, v.time AS tb, v.value AS vb FROM (h CROSS JOIN m) ASOF LEFT JOIN v
+      ON h.city_name = v.city_name AND m.measure = v.measure AND h.time >= v.time),
+a AS (SELECT b.*, v.time AS ta, v.value AS va FROM b ASOF LEFT JOIN v ON b.city_name = v.city_name AND b.measure = v.measure AND b.time <= v.time),
+f AS (SELECT city_name, time, measure, CASE WHEN tb = time THEN vb WHEN epoch(ta - tb) <= 21600
+        THEN vb + (va - vb) * epoch(time - tb) / epoch(ta - tb) END AS value, coalesce(tb <> time AND epoch(ta - tb) <= 21600, false) AS filled FROM a)
+SELECT city_name, time, max(value) FILTER (WHERE measure = 'temp') AS temp, max(value) FILTER (WHERE measure = 'pressure') AS pressure,
+       max(value) FILTER (WHERE measure = 'humidity') AS humidity, max(value) FILTER (WHERE measure = 'wind_speed') AS wind_speed,
+       max(value) FILTER (WHERE measure = 'clouds_all') AS clouds_all, count(*) FILTER (WHERE filled) AS filled
+FROM f GROUP BY 1, 2
+"""

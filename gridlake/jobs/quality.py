@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from gridlake.config import GRID_COLUMNS, GRID_TEXT_COLUMNS, WEATHER_COLUMNS
 from gridlake.functions.timefmt import parse_hour
 from gridlake.operators import quality as q
+from gridlake.operators.corrections import spelling_fixes
+from gridlake.operators.corrections import unusual_readings as find_unusual
 from gridlake.operators.contracts import exact_layout, prefix_layout
 from gridlake.session import fresh_location, prepare
 from gridlake.sources.raw import RawFeeds, read_table
@@ -95,6 +97,20 @@ def domain_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.domain_violations(_feeds(spark, data_dir).weather())
 
 
+def condition_spelling_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The allowed condition group that each faulty one was probably meant to be."""
+    feeds = _feeds(spark, data_dir)
+    return spelling_fixes(feeds.weather().unionByName(feeds.weather("weather_revisions")))
+
+
+def unusual_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather and grid readings far from what their place shows at the same season and hour."""
+    feeds = _feeds(spark, data_dir)
+    weather = find_unusual(feeds.weather(), "dt_iso", "city_name", ["temp", "pressure", "humidity", "wind_speed"])
+    grid = find_unusual(feeds.grid(), "time", "bidding_zone", ["total_load_actual", "price_actual"])
+    return weather.select(F.lit("weather_obs").alias("table_name"), "*").unionByName(grid.select(F.lit("grid_hourly").alias("table_name"), "*"))
+
+
 def repeated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stuck sensors: runs of at least 12 identical hourly readings per city and measure."""
     return q.repeated_readings(_feeds(spark, data_dir).weather(), min_run=12)
@@ -316,3 +332,31 @@ UNION ALL
 SELECT 'energy', "check", passed, total_rows
 FROM (UNPIVOT ({ENERGY_QUALITY_REPORT_SQL}) ON COLUMNS(* EXCLUDE (sep, total_rows)) INTO NAME "check" VALUE passed)
 """
+
+# Reference SQL (DuckDB): peers share place, measure, month of the year and hour of the day.
+UNUSUAL_READINGS_SQL = f"""
+WITH w AS (SELECT 'weather_obs' AS table_name, city_name AS entity, {_parsed('dt_iso')} AS time, measure, value FROM (
+             UNPIVOT (SELECT city_name, dt_iso, temp, CAST(pressure AS DOUBLE) AS pressure, CAST(humidity AS DOUBLE) AS humidity, wind_speed FROM weather_obs)
+             ON temp, pressure, humidity, wind_speed INTO NAME measure VALUE value)),
+g AS (SELECT 'grid_hourly' AS table_name, bidding_zone AS entity, {_parsed('time')} AS time, measure, value FROM (
+        UNPIVOT (SELECT bidding_zone, time, total_load_actual, price_actual FROM grid_hourly)
+        ON total_load_actual, price_actual INTO NAME measure VALUE value)),
+r AS (SELECT * FROM (SELECT * FROM w UNION ALL SELECT * FROM g) WHERE time IS NOT NULL AND value IS NOT NULL AND NOT isnan(value)),
+u AS (SELECT *, quantile_disc(value, 0.5) OVER (PARTITION BY table_name, entity, measure, month(time), hour(time)) AS usual FROM r),
+d AS (SELECT *, round(abs(value - usual), 6) AS deviation FROM u),
+s AS (SELECT *, quantile_disc(deviation, 0.5) OVER (PARTITION BY table_name, entity, measure, month(time), hour(time)) AS spread FROM d)
+SELECT table_name, entity, measure, time, value, usual, spread, count(*) AS rows
+FROM s WHERE spread > 0 AND deviation > 10 * spread GROUP BY ALL
+"""
+
+CONDITION_SPELLING_FIXES_SQL = """
+WITH r AS (SELECT weather_main AS label, weather_id AS code FROM (SELECT * FROM weather_obs UNION ALL SELECT * FROM weather_revisions) WHERE weather_main IS NOT NULL),
+a(allowed) AS (VALUES ('clear'), ('clouds'), ('rain'), ('drizzle'), ('mist'), ('fog'), ('snow'), ('thunderstorm')),
+f AS (SELECT label, count(*) AS rows FROM r WHERE label NOT IN (SELECT allowed FROM a) GROUP BY 1),
+n AS (SELECT label, min((levenshtein(lower(trim(label)), allowed), allowed)) AS near FROM f, a GROUP BY 1),
+c AS (SELECT f.label, r.label AS meant, count(*) AS n FROM f, r
+      WHERE r.label IN (SELECT allowed FROM a) AND r.code IN (SELECT code FROM r x WHERE x.label = f.label) GROUP BY 1, 2),
+b AS (SELECT label, arg_min(meant, (-n, meant)) AS by_code FROM c GROUP BY 1)
+SELECT label AS weather_main, rows, near[2] AS nearest, CAST(near[1] AS INTEGER) AS distance, by_code
+FROM f JOIN n USING (label) LEFT JOIN b USING (label)
+"""

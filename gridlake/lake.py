@@ -11,7 +11,9 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gridlake.functions.timefmt import calendar_columns
 from gridlake.operators.cleaning import Cleaned, clean_energy, clean_weather
 from gridlake.operators.dedup import merge_by_key
 from gridlake.plans import features as fe
@@ -63,10 +65,10 @@ class Lake:
     def gold(self) -> dict[str, DataFrame]:
         return star.gold_tables(self.silver_weather, self.silver_energy, self.cities)
 
-    @cached_property
-    def generation(self) -> DataFrame:
-        return star.generation_with_types(star.generation_rows(self.silver_energy),
-                                          star.dim_energy_type(self.silver_energy))
+    def generation_totals(self, *by: str) -> DataFrame:
+        """Generation of each source by any of bidding_zone, day, hour, month, season and year."""
+        parts = {"bidding_zone": F.col("bidding_zone"), "day": F.to_date("time"), **{k: c for k, c in calendar_columns().items() if k != "day"}}
+        return star.generation_totals(self.silver_energy, {name: parts[name] for name in by})
 
     # model table ------------------------------------------------------
     @cached_property

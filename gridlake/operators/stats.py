@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -164,34 +166,48 @@ def exact_lower_quantiles(df: DataFrame, columns: list[str], probs: list[float],
                           accuracy: int = 20_000) -> DataFrame:
     """Exact lower quantiles at scale: per (column, p), the smallest v with at least p * n values <= v.
 
-    No task ever holds a whole column. A mergeable sketch first brackets each
-    answer between two values whose ranks are guaranteed to enclose rank
-    ceil(p * n) (rank error at most n / accuracy). A second pass counts the
-    values below each bracket and those inside it. Equal values are counted before they are ranked, so a
-    value that fills the column is one row. Returns (column_name, p, n, value).
+    No task ever holds a whole column. A mergeable sketch first brackets each answer between two values whose ranks
+    are guaranteed to enclose rank ceil(p * n) (rank error at most n / accuracy). A second pass counts the values
+    below each bracket, and a third ranks those inside, the only ones that become rows of their own. A bracket of a
+    single value needs no ranking. Returns (column_name, p, n, value).
     """
-    spark = df.sparkSession
-    eps = 2.0 / accuracy
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias("x")) for c in columns
-    ])).alias("s")).select("s.*").filter(F.col("x").isNotNull())
-    lo_p = [max(p - eps, 0.0) for p in probs]
-    hi_p = [min(p + eps, 1.0) for p in probs]
-    k = len(probs)
-    sketch = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("x", lo_p + hi_p, accuracy).alias("_q")) \
-        .select("column_name", "n", F.slice("_q", 1, k).alias("lo"), F.slice("_q", k + 1, k).alias("hi"))
-    # One row per (column, p): a bounded, schema-sized table that every task can hold.
-    ps = spark.createDataFrame([(i, float(p)) for i, p in enumerate(probs)], "i int, p double")
-    brackets = sketch.crossJoin(F.broadcast(ps)).select(
-        "column_name", "p", "n", F.col("lo")[F.col("i")].alias("lo"), F.col("hi")[F.col("i")].alias("hi"),
-        F.ceil(F.col("p") * F.col("n")).cast("bigint").alias("r"))
-    tagged = long.join(F.broadcast(brackets), "column_name")
-    below = tagged.groupBy("column_name", "p").agg(F.count_if(F.col("x") < F.col("lo")).alias("below"))
-    inside = (tagged.filter((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi")))
-              .groupBy("column_name", "p", "r", "x").agg(F.count(F.lit(1)).alias("_rows")))
-    w = Window.partitionBy("column_name", "p").orderBy("x")
-    ranked = inside.withColumn("_k", F.sum("_rows").over(w)).join(below, ["column_name", "p"])
-    want = F.greatest(F.col("r"), F.lit(1)) - F.col("below")
-    picked = ranked.filter(F.col("_k") >= want).groupBy("column_name", "p").agg(F.min("x").alias("value"))
-    return brackets.select("column_name", "p", "n").join(picked, ["column_name", "p"], "left")
+    spark, eps, k = df.sparkSession, 2.0 / accuracy, len(probs)
+    df = df.select(*(F.col(f"`{c}`").cast("double").alias(f"c{i}") for i, c in enumerate(columns)))
+    edges = [max(p - eps, 0.0) for p in probs] + [min(p + eps, 1.0) for p in probs]
+    # Brackets and counts are as many as columns and probabilities, so they are kept on the driver.
+    sketch = df.agg(*(F.struct(F.count(f"c{i}"), F.percentile_approx(f"c{i}", edges, accuracy)) for i in range(len(columns)))).first()
+    found, open_ = [], []
+    for i, (name, (n, q)) in enumerate(zip(columns, sketch)):
+        for j, p in enumerate(probs):
+            if not n or q[j] == q[k + j]:
+                found.append((name, float(p), n, q[j] if n else None))
+            else:
+                open_.append((i, float(p), n, q[j], q[k + j]))
+    done = spark.createDataFrame(found, "column_name string, p double, n bigint, value double")
+    if not open_:
+        return done
+    below = df.agg(*(F.count_if(F.col(f"c{i}") < lo) for i, _, _, lo, _ in open_)).first()
+    inside = F.filter(F.array(*(F.when(F.col(f"c{i}").between(lo, hi), F.struct(F.lit(b).alias("b"), F.col(f"c{i}").alias("x")))
+                                for b, (i, _, _, lo, hi) in enumerate(open_))), lambda s: s.isNotNull())
+    counted = df.select(F.inline(inside)).groupBy("b", "x").agg(F.count("*").alias("rows"))
+    wanted = spark.createDataFrame([(b, columns[i], p, n, max(math.ceil(p * n), 1) - under) for b, ((i, p, n, _, _), under) in enumerate(zip(open_, below))],
+                                   "b int, column_name string, p double, n bigint, want bigint")
+    ranked = counted.withColumn("rank", F.sum("rows").over(Window.partitionBy("b").orderBy("x")))
+    picked = (ranked.join(F.broadcast(wanted), "b").filter("rank >= want").groupBy("column_name", "p", "n").agg(F.min("x").alias("value")))
+    return done.unionByName(picked)
+
+
+def group_lower_medians(rows: DataFrame, keys: list[str], value: str, accuracy: int = 1000) -> DataFrame:
+    """Exact lower median of each group: the smallest value v with at least half of the group's values <= v.
+
+    No task holds a whole group: a mergeable sketch brackets each median, equal values are counted before they are
+    shuffled, and all values below a bracket count as one. Null keys and values are left out. Returns the keys and median.
+    """
+    edges = [0.5 - 2.0 / accuracy, 0.5 + 2.0 / accuracy]
+    brackets = rows.filter(F.col(value).isNotNull()).groupBy(*keys).agg(
+        F.ceil(F.count("*") / 2).alias("_rank"), F.percentile_approx(value, edges, accuracy).alias("_edge"))
+    x = F.when(F.col(value) >= F.col("_edge")[0], F.col(value))
+    counted = (rows.join(brackets, keys).filter(F.col(value) <= F.col("_edge")[1])
+               .groupBy(*keys, "_rank", x.alias("_x")).agg(F.count("*").alias("_rows")))
+    upto = F.sum("_rows").over(Window.partitionBy(*keys).orderBy(F.col("_x").asc_nulls_first()))
+    return counted.withColumn("_upto", upto).filter("_upto >= _rank AND _x IS NOT NULL").groupBy(*keys).agg(F.min("_x").alias("median"))

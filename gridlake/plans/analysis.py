@@ -17,14 +17,13 @@ def _share(part: str, total: str):
 def generation_mix(gen: DataFrame, silver_energy: DataFrame) -> DataFrame:
     """Daily renewable and fossil totals and shares per zone.
 
-    ``gen`` is the generation fact joined to its dimensions. Fossil sources are
+    ``gen`` has the generation of each source by zone and day. Fossil sources are
     those whose column name contains 'fossil'; their labels are looked up from
     the schema, so no extra join is needed.
     """
     fossil_labels = [energy_label(c) for c in generation_columns(silver_energy) if FOSSIL_KEYWORD in c]
     v = F.coalesce(F.col("value").cast("bigint"), F.lit(0))
-    daily = (gen.withColumn("day", F.to_date("time"))
-             .groupBy("bidding_zone", "day")
+    daily = (gen.groupBy("bidding_zone", "day")
              .agg(F.sum(v).alias("total_generation"),
                   F.sum(F.when(F.col("is_renewable"), v).otherwise(0)).alias("renewable_generation"),
                   F.sum(F.when(F.col("name").isin(fossil_labels), v).otherwise(0)).alias("fossil_generation")))
@@ -150,15 +149,16 @@ def weather_influence(zone_weather: DataFrame, silver_energy: DataFrame,
     """Correlation and least-squares slope of each outcome on each weather driver, per zone."""
     joined = zone_weather.select("bidding_zone", "time", *drivers).join(
         silver_energy.select("bidding_zone", "time", *outcomes), ["bidding_zone", "time"])
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(d).alias("driver"), F.lit(o).alias("outcome"),
-                 F.when(F.col(d).isNotNull() & F.col(o).isNotNull(), F.col(d).cast("double")).alias("x"),
-                 F.when(F.col(d).isNotNull() & F.col(o).isNotNull(), F.col(o).cast("double")).alias("y"))
-        for d in drivers for o in outcomes])).alias("p")
-    long = joined.select("bidding_zone", pairs).select("bidding_zone", "p.*")
-    agg = long.groupBy("bidding_zone", "driver", "outcome").agg(
-        F.count("x").alias("n"), F.covar_samp("x", "y").alias("cov"),
-        F.var_samp("x").alias("vx"), F.var_samp("y").alias("vy"))
+
+    def measures(driver: str, outcome: str):
+        x, y = F.col(driver).cast("double"), F.col(outcome).cast("double")
+        x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
+        return F.struct(F.lit(driver).alias("driver"), F.lit(outcome).alias("outcome"), F.count(x).alias("n"),
+                        F.covar_samp(x, y).alias("cov"), F.var_samp(x).alias("vx"), F.var_samp(y).alias("vy"))
+
+    # One aggregation for all pairs; only its one row per zone is then spread out.
+    wide = joined.groupBy("bidding_zone").agg(*(measures(d, o).alias(f"{d}-{o}") for d in drivers for o in outcomes))
+    agg = wide.select("bidding_zone", F.inline(F.array(*(f"`{c}`" for c in wide.columns[1:]))))
     return agg.select(
         "bidding_zone", "driver", "outcome", "n",
         F.when((F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0),

@@ -6,7 +6,7 @@ UTC. Every builder is a lazy plan; loading into storage is in ``load_gold``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.config import (
@@ -205,16 +205,15 @@ def load_gold(spark: SparkSession, warehouse: str, tables: dict[str, DataFrame])
     return spark.createDataFrame(results, "table_name string, rows_appended bigint, rows_total bigint")
 
 
-def generation_with_types(rows: DataFrame, dim_type: DataFrame) -> DataFrame:
-    """Generation facts with source name, renewable flag and calendar attributes.
+def generation_totals(silver_energy: DataFrame, by: dict[str, Column]) -> DataFrame:
+    """Total of the generation fact's values for each source within the groups ``by``: name, is_renewable, value.
 
-    ``rows`` comes from ``generation_rows``. Joining the time dimension on
-    timeID would only give back the hour each row was hashed from, so the
-    calendar parts are computed from that hour with the dimension's own
-    formulas, and the join (and the weather scan behind the span) is skipped.
-    The type dimension is bounded by the schema and broadcast.
+    The columns are summed as they stand and only the sums are turned into rows, so the work grows with the
+    zone-hours, not with zone-hours times sources, and no key has to be hashed or joined.
     """
-    types = F.broadcast(dim_type.select("energyID", "name", "is_renewable"))
-    cal = calendar_columns()
-    return rows.join(types, "energyID", "left").withColumns(
-        {k: cal[k] for k in ("hour", "month", "season", "year")})
+    cols = generation_columns(silver_energy)
+    sums = silver_energy.groupBy(*(c.alias(n) for n, c in by.items())).agg(*(
+        F.sum(truncated_int(F.col(c), is_text=c in GRID_TEXT_COLUMNS)).alias(c) for c in cols))
+    rows = F.array(*(F.struct(F.lit(energy_label(c)).alias("name"), F.lit(is_renewable_name(c)).alias("is_renewable"),
+                              F.col(c).alias("value")) for c in cols))
+    return sums.select(*by, F.inline(rows))

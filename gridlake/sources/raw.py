@@ -15,6 +15,11 @@ from gridlake.config import GRID_TYPES, WEATHER_COLUMNS, WEATHER_TYPES
 from gridlake.operators.contracts import exact_layout, prefix_layout, require, sanitize_columns
 
 
+#: CSV as delivered: quotes are doubled within quoted values, which may hold line breaks; an empty field is null.
+#: Its stand-in within the reader is a code point that no text may hold, so that quoted empty text stays text.
+CSV_FORMAT = {"multiLine": True, "escape": '"', "lineSep": "\n", "nullValue": "\uffff"}
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -36,7 +41,7 @@ def read_weather_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> D
     """Raw weather feed with its 17 columns checked and typed."""
     if fmt == "csv":
         df = spark.read.csv(path, header=True, schema=struct_of(WEATHER_TYPES, WEATHER_COLUMNS),
-                            enforceSchema=False)
+                            enforceSchema=False, **CSV_FORMAT)
     else:
         df = spark.read.format(fmt).load(path)
     require(exact_layout(df.columns), f"weather feed {path}")
@@ -49,7 +54,7 @@ def read_grid_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     Unknown generation columns are read as doubles.
     """
     if fmt == "csv":
-        df = spark.read.csv(path, header=True, inferSchema=False)
+        df = spark.read.csv(path, header=True, inferSchema=False, **CSV_FORMAT)
     else:
         df = spark.read.format(fmt).load(path)
     df = sanitize_columns(df)
