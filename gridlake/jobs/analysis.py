@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from gridlake.config import (
     EXCLUDED_GENERATION, FOSSIL_KEYWORD, GRID_COLUMNS, GRID_TEXT_COLUMNS, RENEWABLE_KEYWORDS,
 )
+from gridlake.jobs.features import RENEWABLE_TOTAL_SQL
 from gridlake.lake import ENERGY_KEY, Lake
 from gridlake.operators.cleaning import clean_energy
 from gridlake.operators.dedup import keep_one_per_key, merge_by_key
-from gridlake.operators.silver_sql import SILVER_ENERGY_CTES, SILVER_WEATHER_CTES, ZONED_WEATHER_CTE, parsed_time_sql
+from gridlake.operators.silver_sql import SILVER_ENERGY_CTES, SILVER_WEATHER_CTES, ZONED_WEATHER_CTE, parsed_time_sql, silver_energy_ctes
 from gridlake.plans import analysis as an
 from gridlake.plans import cities, market
 from gridlake.plans import features as fe
@@ -372,3 +373,27 @@ SELECT city_name, time, max(value) FILTER (WHERE measure = 'temp') AS temp, max(
        max(value) FILTER (WHERE measure = 'clouds_all') AS clouds_all, count(*) FILTER (WHERE filled) AS filled
 FROM f GROUP BY 1, 2
 """
+
+_ALL_ZONES_CTES = silver_energy_ctes("(FROM grid_hourly UNION ALL BY NAME FROM neighbour_hourly)", "(FROM grid_revisions UNION ALL BY NAME FROM neighbour_revisions)")
+ZONE_PRICE_COUPLING_SQL = f"""
+WITH {_ALL_ZONES_CTES},
+c AS (SELECT s.bidding_zone AS zone, s.time, s.price_actual AS price, s.price_actual - p.price_actual AS change, s.total_load_actual AS load
+      FROM silver_energy s LEFT JOIN silver_energy p ON p.bidding_zone = s.bidding_zone AND p.time = s.time - INTERVAL 1 HOUR)
+SELECT a.zone AS zone_a, b.zone AS zone_b, count(a.price + b.price) AS price_hours, avg(a.price - b.price) AS mean_spread,
+       corr(a.change, b.change) AS change_correlation, corr(a.load, b.load) AS load_correlation
+FROM c a JOIN c b ON a.time = b.time AND a.zone < b.zone GROUP BY 1, 2
+"""
+
+_ALL_GENERATION_SQL = " + ".join(
+    f"coalesce(CASE WHEN regexp_matches(trim({c}), '^[+-]?[0-9]+(\\.[0-9]+)?$') THEN CAST(trim({c}) AS DOUBLE) END, 0)" if c in GRID_TEXT_COLUMNS
+    else f"coalesce({c}, 0)" for c in _GENERATION)
+RENEWABLE_DROUGHTS_SQL = f"""
+WITH {SILVER_WEATHER_CTES}, {SILVER_ENERGY_CTES}, {ZONED_WEATHER_CTE},
+z AS (SELECT bidding_zone, time, avg(wind_speed) AS wind, avg(clouds_all) AS clouds FROM zoned_weather GROUP BY 1, 2),
+s AS (SELECT bidding_zone, time, price_actual, round(({RENEWABLE_TOTAL_SQL}) / nullif({_ALL_GENERATION_SQL}, 0), 6) AS share FROM silver_energy),
+l AS (SELECT *, quantile_disc(share, 0.25) OVER (PARTITION BY bidding_zone) AS limit_share FROM s),
+r AS (SELECT *, time - INTERVAL 1 HOUR * row_number() OVER (PARTITION BY bidding_zone ORDER BY time) AS run FROM l WHERE share <= limit_share)
+SELECT bidding_zone, min(time) AS start_time, max(time) AS end_time, count(*) AS hours, CAST(sum(CAST(share AS DECIMAL(20, 6))) AS DOUBLE) / count(*) AS mean_share, avg(price_actual) AS mean_price,
+       avg(wind) AS mean_wind_kmh, avg(clouds) AS mean_clouds
+FROM r LEFT JOIN z USING (bidding_zone, time) GROUP BY bidding_zone, run
+"""

@@ -167,14 +167,14 @@ def nan_to_zero(corr):
     return out
 
 
-_RENEWABLE_TOTAL_SQL = " + ".join(
+RENEWABLE_TOTAL_SQL = " + ".join(
     f"coalesce(CASE WHEN regexp_matches(trim({c}), '^[+-]?[0-9]+(\\.[0-9]+)?$') THEN CAST(trim({c}) AS DOUBLE) END, 0)"
     if c in GRID_TEXT_COLUMNS else f"coalesce({c}, 0)" for c in RENEWABLE_SUM_COLUMNS)
 
 # Reference SQL (DuckDB) for total_renewable over the raw tables.
 TOTAL_RENEWABLE_SQL = f"""
 WITH {SILVER_ENERGY_CTES}
-SELECT bidding_zone, time, {_RENEWABLE_TOTAL_SQL} AS total_renewable_generation FROM silver_energy
+SELECT bidding_zone, time, {RENEWABLE_TOTAL_SQL} AS total_renewable_generation FROM silver_energy
 """
 
 # Reference SQL (DuckDB) for zone_weather_average over the raw tables.
@@ -189,7 +189,7 @@ FROM zoned_weather GROUP BY 1, 2
 
 _SERIES_CTES = f"""{SILVER_ENERGY_CTES},
 series AS (SELECT bidding_zone, time, total_load_actual AS load, price_actual AS price,
-                  {_RENEWABLE_TOTAL_SQL} AS renewables FROM silver_energy)"""
+                  {RENEWABLE_TOTAL_SQL} AS renewables FROM silver_energy)"""
 
 
 def _shifted_sql(names: list[tuple[str, int]]) -> str:

@@ -38,16 +38,19 @@ def _clean_energy_ctes(table: str, prefix: str) -> str:
   WHERE _rk = 1 AND generation_fossil_brown_coal_or_lignite IS NOT NULL)"""
 
 
-# CTEs ending in `silver_energy`: both grid deliveries cleaned on their own,
-# the re-delivery replacing the base rows of the keys it holds.
-SILVER_ENERGY_CTES = (
-    _clean_energy_ctes("grid_hourly", "energy_base") + ",\n"
-    + _clean_energy_ctes("grid_revisions", "energy_batch") + """,
+def silver_energy_ctes(base: str, batch: str) -> str:
+    """CTEs ending in `silver_energy`: the re-delivery replaces the base rows of the keys it holds."""
+    return f"""{_clean_energy_ctes(base, "energy_base")},
+{_clean_energy_ctes(batch, "energy_batch")},
 silver_energy AS (
   SELECT * FROM energy_batch
   UNION ALL
   SELECT b.* FROM energy_base b
-  WHERE NOT EXISTS (SELECT 1 FROM energy_batch r WHERE r.time = b.time AND r.bidding_zone = b.bidding_zone))""")
+  WHERE NOT EXISTS (SELECT 1 FROM energy_batch r WHERE r.time = b.time AND r.bidding_zone = b.bidding_zone))"""
+
+
+# The same for the home zones' feeds.
+SILVER_ENERGY_CTES = silver_energy_ctes("grid_hourly", "grid_revisions")
 
 
 def _clean_weather_ctes(table: str, prefix: str) -> str:

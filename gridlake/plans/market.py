@@ -51,9 +51,11 @@ def renewable_droughts(silver_energy: DataFrame, zone_weather: DataFrame, share:
     # Hours of one run keep their distance from their own number.
     number = F.row_number().over(Window.partitionBy("bidding_zone").orderBy("time"))
     low = low.withColumn("run", F.unix_seconds("time") - 3600 * number)
+    # Summed as decimals, shares give the same mean in any order.
+    mean_share = F.sum(F.col("share").cast("decimal(20,6)")).cast("double") / F.count("*")
     weather = zone_weather.select("bidding_zone", "time", "wind_speed", "clouds_all")
     return low.join(weather, ["bidding_zone", "time"], "left").groupBy("bidding_zone", "run").agg(
-        F.min("time").alias("start_time"), F.max("time").alias("end_time"), F.count("*").alias("hours"), F.avg("share").alias("mean_share"),
+        F.min("time").alias("start_time"), F.max("time").alias("end_time"), F.count("*").alias("hours"), mean_share.alias("mean_share"),
         F.avg("price").alias("mean_price"), F.avg("wind_speed").alias("mean_wind_kmh"), F.avg("clouds_all").alias("mean_clouds")).drop("run")
 
 
