@@ -28,6 +28,8 @@ MAX_QUEUES = 1000
 #: Groups of stretches that the shared queue is ordered by, so that no task sums up all of it.
 SHARED_GROUPS = 4096
 END_ID = 1
+#: The vocabulary's special token, whose id follows all others. In a text, it stands for that id.
+END_OF_TEXT = "<|endoftext|>"
 #: How byte-level BPE vocabularies of this kind split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -38,7 +40,7 @@ def _encoding(path: str):
 
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
 @dataclass(frozen=True)
@@ -137,7 +139,7 @@ def tokenize(docs: DataFrame, vocabulary: str, id_col: str, text_col: str, sourc
                 piece = batch.slice(begin, 500)
                 starts, counts, ids = [], [], []
                 for source, text in zip(piece.column(1).to_pylist(), piece.column(2).to_pylist()):
-                    tokens = encoding.encode_ordinary(text)
+                    tokens = encoding.encode(text, allowed_special="all") if END_OF_TEXT in text else encoding.encode_ordinary(text)
                     tokens.append(END_ID)
                     starts.append(totals[source])
                     counts.append(len(tokens))

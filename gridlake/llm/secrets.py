@@ -23,9 +23,11 @@ CLASSES = ((re.compile(r"[0-9]+"), math.inf), (re.compile(r"[0-9a-fA-F]+"), 3.0)
            (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.7))
 #: Words of up to 19 letters: one in a single case, then any with a capital first.
 _WORDS = r"([a-z]{1,19}|[A-Z]{1,19})?([A-Z][a-z]{2,18})*"
-#: Strings that look random but are no secrets: UUIDs, paths, names joined by signs or capitals, and documented examples.
-ALLOWED = tuple(map(re.compile, (
-    r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", rf"({_WORDS}[/_=-])*{_WORDS}", r".*(EXAMPLE|example|sample|dummy).*")))
+#: Strings that look random but are no secrets: UUIDs, paths, and names joined by signs or capitals.
+ALLOWED = tuple(map(re.compile, (r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", rf"({_WORDS}[/_=-])*{_WORDS}")))
+#: Documented keys say within their characters that they are examples. A word of its own beside a key doesn't.
+_EXAMPLE = re.compile(r"[^/_=-]*(?:EXAMPLE|example|sample|dummy)[^/_=-]*")
+_PLAIN = re.compile(_WORDS)
 
 _LOG = [0.0, *(n * math.log2(n) for n in range(1, WINDOW_CHARS + 1))]
 
@@ -80,7 +82,9 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
             if len(string) < WINDOW_CHARS or any(p.fullmatch(string) for p in ALLOWED):
                 continue
             threshold = next(bits for kind, bits in CLASSES if kind.fullmatch(string))
-            known += [("entropy", begin + a, begin + b) for a, b in random_stretches(string, threshold)]
+            examples = [m.span() for m in _EXAMPLE.finditer(string) if not _PLAIN.fullmatch(m[0])]
+            known += [("entropy", begin + a, begin + b) for a, b in random_stretches(string, threshold)
+                      if not any(start < b and a < end for start, end in examples)]
     return sorted(known, key=lambda span: (span[1], (*KINDS, "entropy").index(span[0])))
 
 
