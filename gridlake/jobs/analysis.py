@@ -13,7 +13,7 @@ from gridlake.operators.cleaning import clean_energy
 from gridlake.operators.dedup import keep_one_per_key, merge_by_key
 from gridlake.operators.silver_sql import SILVER_ENERGY_CTES, SILVER_WEATHER_CTES, ZONED_WEATHER_CTE, parsed_time_sql, silver_energy_ctes
 from gridlake.plans import analysis as an
-from gridlake.plans import cities, market
+from gridlake.plans import cities, market, patterns
 from gridlake.plans import features as fe
 from gridlake.plans.star import energy_label
 from gridlake.session import fresh_location
@@ -315,6 +315,12 @@ def renewable_droughts(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.renewable_droughts(lake.silver_energy, fe.zone_weather_average(lake.zone_hours))
 
 
+def daily_load_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four typical daily shapes of demand, and which of them each day follows."""
+    days = write_table(patterns.day_shapes(Lake(spark, data_dir).silver_energy), fresh_location(spark, "day-shapes"))
+    return patterns.group_days(days, patterns=4)
+
+
 def generation_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Projected generation of each source for the year ahead, and its share of the whole."""
     lake = Lake(spark, data_dir)
