@@ -6,6 +6,8 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ BATCH_CHARS = 1 << 24
 HELD_OUT_PERCENT = 50
 #: Thresholds are off by at most one in so many of the ranked perplexities, which bounds what a task keeps of them.
 RANK_ACCURACY = 10_000
+#: Entries of the model in one shard, on average; no more of them are packed into one row.
+SHARD_RUNS = 1 << 18
+
+_KNOWN = np.dtype([("key", np.int64), ("value", np.float32), ("rest", np.float32)])
+_ANSWER = np.dtype([("key", np.int64), ("log", np.float32)])
 
 
 def _keys(characters: Sequence[np.ndarray], n: int) -> np.ndarray:
@@ -31,8 +38,8 @@ def _keys(characters: Sequence[np.ndarray], n: int) -> np.ndarray:
     return mix(total + np.uint64(len(characters))).view(np.int64)
 
 
-def _runs(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct runs of ORDER characters (one row each), the number of the run that ends at each character, and where texts begin.
+def _run_keys(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Characters of all texts, where the run of ORDER characters ending at each one begins, its key, and where texts begin.
 
     Line ends stand before each text, so every character ends a run; runs don't cross texts.
     """
@@ -42,57 +49,123 @@ def _runs(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     bounds = np.concatenate([[0], np.cumsum(lengths)])
     at = np.arange(bounds[-1]) + np.repeat(np.arange(len(texts)) * (ORDER - 1), lengths)
     n = max(0, len(data) - ORDER + 1)
-    keys = _keys([data[i:n + i] for i in range(ORDER)], n)[at]
+    return data, at, _keys([data[i:n + i] for i in range(ORDER)], n)[at], bounds
+
+
+def _runs(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct runs of ORDER characters, one row each, and how often each occurs."""
+    data, at, keys, _ = _run_keys(texts)
     number = pa.array(keys).dictionary_encode().indices.to_numpy()
     first = np.zeros(number.max(initial=-1) + 1, dtype=np.int64)
     first[number] = at
-    return data[first[:, None] + np.arange(ORDER)], number, bounds
+    return data[first[:, None] + np.arange(ORDER)], np.bincount(number, minlength=len(first))
 
 
 def _parts(runs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Keys of the last 1, 2, ... ORDER characters of each run, and of the same without the last one."""
+    """Keys of the last 1, 2, ... ORDER characters of each run, and of the same without the last one.
+
+    The latter are inverted, as the same characters are counted apart as a run and as a context.
+    """
     for begin in range(ORDER - 1, -1, -1):
-        yield _keys(runs.T[begin:], len(runs)), _keys(runs.T[begin:-1], len(runs))
+        yield _keys(runs.T[begin:], len(runs)), ~_keys(runs.T[begin:-1], len(runs))
+
+
+def _pairs(runs: np.ndarray) -> np.ndarray:
+    """Key of the two characters before the last one. All that is known of a run of three or more lies in their shard."""
+    return _keys(runs.T[ORDER - 3:ORDER - 1], len(runs))
 
 
 def _count(texts: DataFrame) -> DataFrame:
-    """Counts n of all runs of all lengths: length, key, context, n.
+    """Counts n of all runs of all lengths: length, key, context, pair, n.
 
-    Below the highest order a run counts once for each character seen before it.
+    Below the highest order a run counts once for each character seen before it. Runs of one or two characters have no pair.
     """
-    names = [f"{kind}{length}" for length in range(1, ORDER + 1) for kind in ("key", "context")]
+    names = ["pair", *(f"{kind}{length}" for length in range(1, ORDER + 1) for kind in ("key", "context"))]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(0).to_pylist()
             for begin, end in chunks(texts):
-                runs, number, _ = _runs(texts[begin:end])
+                runs, n = _runs(texts[begin:end])
                 keys = [pa.array(key) for pair in _parts(runs) for key in pair]
-                yield pa.RecordBatch.from_arrays([*keys, pa.array(np.bincount(number, minlength=len(runs)))], [*names, "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(_pairs(runs)), *keys, pa.array(n)], [*names, "n"])
 
     counts = texts.mapInArrow(count, ", ".join(f"{name} long" for name in [*names, "n"]))
     counts = stored(counts.groupBy(f"key{ORDER}").agg(*(F.first(c).alias(c) for c in names if c != f"key{ORDER}"), F.sum("n").alias("n")), "run-counts")
     orders = []
     for length in range(ORDER, 0, -1):
         if length < ORDER:
-            lower = names[:2 * length]
+            lower = names[:2 * length + 1]
             counts = counts.groupBy(f"key{length}").agg(*(F.first(c).alias(c) for c in lower if c != f"key{length}"), F.count("*").alias("n"))
-        orders.append(counts.select(F.lit(length).alias("length"), F.col(f"key{length}").alias("key"), F.col(f"context{length}").alias("context"), "n"))
+        pair = F.col("pair") if length > 2 else F.lit(None).cast("long")
+        orders.append(counts.select(F.lit(length).alias("length"), F.col(f"key{length}").alias("key"), F.col(f"context{length}").alias("context"),
+                                    pair.alias("pair"), "n"))
     result = orders[0]
     for order in orders[1:]:
         result = result.unionByName(order)
     return stored(result, "character-runs")
 
 
+def _packed(rows: pa.RecordBatch) -> bytes:
+    """Rows as one compressed value, which takes about two thirds of what a shuffle makes of them."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(data: bytes) -> pa.Table:
+    return pa.ipc.open_stream(data).read_all()
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Logarithm of the probability of each run that a batch of documents asks for.
+
+    Rows come by shard, first the model's, then those that ask; only the model's part of one shard is held.
+    """
+    shard, parts, known = None, [], None
+    for batch in batches:
+        asking, found = [], []
+        for own, who, unseen, data in zip(*(batch.column(name).to_pylist() for name in ("shard", "asking", "unseen", "data"))):
+            if own != shard:
+                shard, parts, known = own, [], None
+            if who < 0:
+                parts.append(np.frombuffer(data, dtype=_KNOWN))
+                continue
+            if known is None:
+                # A last row of zeros stands for all runs that the model doesn't hold.
+                known = np.concatenate([*parts, np.zeros(1, dtype=_KNOWN)])
+                known["key"][-1] = np.iinfo(np.int64).max
+                known, parts = known[np.argsort(known["key"], kind="stable")], []
+                keys, value, rest = (np.ascontiguousarray(known[name]) for name in ("key", "value", "rest"))
+
+            def find(wanted: np.ndarray) -> np.ndarray:
+                at = np.searchsorted(keys, wanted)
+                return np.where(keys[at] == wanted, at, len(keys) - 1)
+
+            runs = np.frombuffer(data, dtype=np.uint32).reshape(ORDER, -1).T
+            p = np.full(len(runs), unseen)
+            for key, context in _parts(runs):
+                at = find(context)
+                total = value[at].astype(np.float64)
+                p = np.where(total > 0, (value[find(key)] + rest[at] * p) / np.maximum(total, 1), p)
+            answer = np.empty(len(runs), dtype=_ANSWER)
+            answer["key"], answer["log"] = _keys(runs.T, len(runs)), np.log(p)
+            asking.append(who)
+            found.append(answer.tobytes())
+        yield pa.RecordBatch.from_arrays([pa.array(asking, pa.int64()), pa.array(found, pa.binary())], ["answered", "data"])
+
+
 class QualityModel:
-    """Character model of trusted text: a table of runs of up to ORDER characters that grows with the text.
+    """Character model of trusted text: what is known of runs of up to ORDER characters, which grows with the text.
 
-    ``table`` has a row for each run: gain (its discounted count) and, as the context of longer runs, total (their
-    counts) and rest (what was discounted from them). ``unseen`` is the probability of a character never counted.
+    ``shards`` holds it in packed rows (shard, data) of entries: for a run its discounted count, and for a context
+    the counts of its runs with what was discounted from them. A shard has all longer runs with the same two characters
+    before the last one, and all runs of one or two. ``unseen`` is the probability of a character never counted.
     """
 
-    def __init__(self, table: DataFrame, unseen: float):
-        self.table, self.unseen = table, unseen
+    def __init__(self, shards: DataFrame, n_shards: int, unseen: float):
+        self.shards, self.n_shards, self.unseen = shards, n_shards, unseen
 
     @classmethod
     def fit(cls, texts: DataFrame) -> QualityModel:
@@ -109,56 +182,75 @@ class QualityModel:
             y = n[0] / (n[0] + 2 * n[1])
             one, two, more = (min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.05), k - 0.05) for k in (1, 2, 3))
             cut = F.when(F.col("length") == length, F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)).otherwise(cut)
-        runs, zero = runs.withColumn("cut", cut), F.lit(0.0)
-        gains = runs.select("key", (F.col("n") - F.col("cut")).alias("gain"), zero.alias("total"), zero.alias("rest"))
-        contexts = runs.select(F.col("context").alias("key"), zero.alias("gain"), F.col("n").cast("double").alias("total"), F.col("cut").alias("rest"))
-        table = gains.unionByName(contexts).groupBy("key").agg(*(F.sum(c).alias(c) for c in ("gain", "total", "rest")))
-        return cls(stored(table, "character-model"), 1 / (1 + (counts[1]["all"] if counts else 0)))
-
-    def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
+        runs = runs.withColumn("cut", cut)
+        gains = runs.select("pair", "key", (F.col("n") - F.col("cut")).alias("value"), F.lit(0.0).alias("rest"))
+        contexts = runs.groupBy("pair", F.col("context").alias("key")).agg(F.sum("n").cast("double").alias("value"), F.sum("cut").alias("rest"))
+        n_shards = max(sum(row["all"] for row in counts.values()) // SHARD_RUNS + 1, texts.sparkSession.sparkContext.defaultParallelism)
+        every = F.sequence(F.lit(0), F.lit(n_shards - 1)).cast("array<long>")
+        shard = F.explode(F.when(F.col("pair").isNull(), every).otherwise(F.array(F.pmod("pair", F.lit(n_shards)))))
+
+        def pack(group: pa.Table) -> pa.Table:
+            known = np.empty(len(group), dtype=_KNOWN)
+            for name in _KNOWN.names:
+                known[name] = group.column(name).to_numpy()
+            parts = [known[i:i + SHARD_RUNS].tobytes() for i in range(0, len(known), SHARD_RUNS)]
+            return pa.table({"shard": pa.array([group.column("shard")[0].as_py()] * len(parts), pa.int64()), "data": pa.array(parts, pa.binary())})
+
+        shards = gains.unionByName(contexts).select(shard.alias("shard"), "key", "value", "rest").groupBy("shard").applyInArrow(pack, "shard long, data binary")
+        return cls(stored(shards, "character-model"), n_shards, 1 / (1 + (counts[1]["all"] if counts else 0)))
+
+    def score(self, docs: DataFrame, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
         """``docs`` with perplexity per character; null for a text without characters. ``keep`` names the columns to return.
 
-        Documents are dealt into batches by a hash. The distinct runs of each batch are joined with the model, and
-        what is found meets the batch's documents again.
+        Documents are dealt into batches, in packed form. Each batch asks the model's shards for its distinct runs,
+        and the answers meet the batch again. ``docs`` must give its rows in the same order when a lost task is
+        repeated, as stored tables do.
         """
         kept = [c for c in (docs.columns if keep is None else keep) if c != "perplexity"]
-        body, unseen = text_col if text_col in kept else "_text", self.unseen
+        body, unseen, n_shards = text_col if text_col in kept else "_text", self.unseen, self.n_shards
         chars = docs.agg(F.sum(F.length(text_col))).first()[0] or 0
         n_batches = max(chars // BATCH_CHARS + 1, docs.sparkSession.sparkContext.defaultParallelism)
-        batch = F.pmod(F.xxhash64(id_col, text_col), F.lit(n_batches)).alias("_batch")
-        dealt = docs.select(*kept, *([F.col(text_col).alias(body)] if body not in kept else []), batch).repartition(n_batches, "_batch")
 
-        def needed(group: pa.Table) -> pa.Table:
-            texts, keys = group.column(body).to_pylist(), np.zeros(1, dtype=np.int64)
-            for begin, end in chunks(texts):
-                runs, _, _ = _runs(texts[begin:end])
-                keys = np.unique(np.concatenate([keys, *(key for pair in _parts(runs) for key in pair)]))
-            return pa.table({"_found_batch": pa.array([group.column("_batch")[0].as_py()] * len(keys), pa.int64()), "key": keys})
-
-        def score(group: pa.Table, model: pa.Table) -> pa.Table:
-            model = model.sort_by("key")
-            # A last row of zeros stands for all runs that the model doesn't hold.
-            known = np.append(model.column("key").to_numpy(), np.iinfo(np.int64).max)
-            gain, total, rest = (np.append(model.column(c).to_numpy(), 0.0) for c in ("gain", "total", "rest"))
-
-            def find(keys: np.ndarray) -> np.ndarray:
-                at = np.searchsorted(known, keys)
-                return np.where(known[at] == keys, at, len(known) - 1)
-
-            texts, found = group.column(body).to_pylist(), []
-            for begin, end in chunks(texts):
-                runs, number, bounds = _runs(texts[begin:end])
-                p = np.full(len(runs), unseen)
-                for key, context in _parts(runs):
-                    at = find(context)
-                    p = np.where(total[at] > 0, (gain[find(key)] + rest[at] * p) / np.maximum(total[at], 1), p)
-                sums = np.diff(np.concatenate([[0.0], np.cumsum(np.log(p)[number])])[bounds])
-                found += [float(np.exp(-s / n)) if n else None for s, n in zip(sums, np.diff(bounds))]
-            return group.select(kept).append_column("perplexity", pa.array(found, pa.float64()))
-
-        found = dealt.groupBy("_batch").applyInArrow(needed, "_found_batch long, key long").join(self.table, "key")
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            number = TaskContext.get().partitionId()
+            for batch in batches:
+                for begin, end in chunks(batch.column(body).to_pylist()):
+                    yield pa.RecordBatch.from_arrays([pa.array([number % n_batches], pa.int64()), pa.array([_packed(batch.slice(begin, end - begin))], pa.binary())],
+                                                     ["_batch", "_rows"])
+                    number += 1
+
+        def ask(group: pa.Table) -> pa.Table:
+            runs = np.zeros((0, ORDER), dtype=np.uint32)
+            for data in group.column("_rows"):
+                runs = np.concatenate([runs, _runs(_unpacked(data.as_py()).column(body).to_pylist())[0]])
+                runs = runs[np.unique(_keys(runs.T, len(runs)), return_index=True)[1]]
+            shard = _pairs(runs) % n_shards
+            order = np.argsort(shard, kind="stable")
+            shards, first = np.unique(shard[order], return_index=True)
+            parts = [runs[own].T.tobytes() for own in np.split(order, first[1:])] if len(runs) else []
+            return pa.table({"shard": pa.array(shards, pa.int64()), "asking": pa.array([group.column("_batch")[0].as_py()] * len(parts), pa.int64()),
+                             "data": pa.array(parts, pa.binary())})
+
+        def score(group: pa.Table, answers: pa.Table) -> pa.Table:
+            known = np.concatenate([np.zeros(0, dtype=_ANSWER), *(np.frombuffer(data.as_py(), dtype=_ANSWER) for data in answers.column("data"))])
+            keys, logs, scored = pa.array(known["key"]), known["log"].astype(np.float64), []
+            for data in group.column("_rows"):
+                rows = _unpacked(data.as_py())
+                _, _, wanted, bounds = _run_keys(rows.column(body).to_pylist())
+                found = logs[pc.index_in(pa.array(wanted), value_set=keys).to_numpy()] if len(wanted) else np.zeros(0)
+                sums = np.diff(np.concatenate([[0.0], np.cumsum(found)])[bounds])
+                # Rounded, so that a text at its language's threshold is never above it by the order of a sum.
+                perplexity = [round(float(np.exp(-s / n)), 6) if n else None for s, n in zip(sums, np.diff(bounds))]
+                scored.append(rows.select(kept).append_column("perplexity", pa.array(perplexity, pa.float64())))
+            return pa.concat_tables(scored)
+
+        columns = docs.select(*kept, *([F.col(text_col).alias(body)] if body not in kept else []))
+        dealt = columns.mapInArrow(deal, "_batch long, _rows binary").repartition(n_batches, "_batch")
+        asked = dealt.groupBy("_batch").applyInArrow(ask, "shard long, asking long, data binary")
+        rows = self.shards.withColumn("asking", F.lit(-1).cast("long")).unionByName(asked).withColumn("unseen", F.lit(unseen))
+        answers = rows.repartition(n_shards, "shard").sortWithinPartitions("shard", "asking").mapInArrow(_answer, "answered long, data binary")
         schema = docs.select(*kept).withColumn("perplexity", F.lit(None).cast("double")).schema
-        return dealt.groupBy("_batch").cogroup(found.groupBy("_found_batch")).applyInArrow(score, schema)
+        return dealt.groupBy("_batch").cogroup(answers.groupBy("answered")).applyInArrow(score, schema)
 
 
 def classify_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", *,
@@ -177,12 +269,12 @@ def classify_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"),
         (F.pmod(F.xxhash64(id_col), F.lit(100)) < HELD_OUT_PERCENT).alias("held_out")), "trusted-text")
     model = QualityModel.fit(trusted.where("NOT held_out").select("text"))
-    held_out = stored(model.score(trusted.where("held_out"), "id", keep=["lang"]), "trusted-perplexity")
+    held_out = stored(model.score(trusted.where("held_out"), keep=["lang"]), "trusted-perplexity")
     threshold = F.percentile_approx("perplexity", quantile, RANK_ACCURACY).alias("threshold")
     limits = held_out.groupBy(F.col("lang").alias("_limit_lang")).agg(threshold)
     overall = held_out.agg(threshold).first()[0]
     kept = [c for c in (docs.columns if keep is None else keep) if c not in ("perplexity", "threshold", "accepted")]
-    scored = model.score(docs.withColumn("_lang", F.col(lang_col)), id_col, text_col, [*kept, "_lang"])
+    scored = model.score(docs.withColumn("_lang", F.col(lang_col)), text_col, [*kept, "_lang"])
     limit = F.coalesce("threshold", F.lit(overall).cast("double"))
     return (scored.join(limits, F.col("_lang") == F.col("_limit_lang"), "left")
             .select(*kept, "perplexity", limit.alias("threshold"), F.coalesce(F.col("perplexity") <= limit, F.lit(True)).alias("accepted")))
