@@ -24,8 +24,10 @@ HELD_OUT_PERCENT = 50
 #: Thresholds are off by at most one in so many of the ranked perplexities, which bounds what a task keeps of them.
 RANK_ACCURACY = 10_000
 #: Entries of the model in one shard, on average; no more of them are packed into one row.
-SHARD_RUNS = 1 << 18
+SHARD_RUNS = 1 << 16
 
+_CHARACTER = (1 << 21) - 1
+_PRIME = 1_000_003
 _KNOWN = np.dtype([("key", np.int64), ("value", np.float32), ("rest", np.float32)])
 _ANSWER = np.dtype([("key", np.int64), ("log", np.float32)])
 
@@ -70,39 +72,32 @@ def _parts(runs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield _keys(runs.T[begin:], len(runs)), ~_keys(runs.T[begin:-1], len(runs))
 
 
-def _pairs(runs: np.ndarray) -> np.ndarray:
-    """Key of the two characters before the last one. All that is known of a run of three or more lies in their shard."""
-    return _keys(runs.T[ORDER - 3:ORDER - 1], len(runs))
+def _joined(characters: Sequence[np.ndarray], n: int) -> np.ndarray:
+    """Up to three characters of each of n runs as one number, 21 bits each."""
+    total = np.zeros(n, dtype=np.int64)
+    for column in characters:
+        total = total << 21 | column.astype(np.int64)
+    return total
 
 
 def _count(texts: DataFrame) -> DataFrame:
-    """Counts n of all runs of all lengths: length, key, context, pair, n.
+    """Counts n of all runs of all lengths: length, high, low, n. low joins the last two characters, high those before.
 
-    Below the highest order a run counts once for each character seen before it. Runs of one or two characters have no pair.
+    Below the highest order a run counts once for each character seen before it.
     """
-    names = ["pair", *(f"{kind}{length}" for length in range(1, ORDER + 1) for kind in ("key", "context"))]
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(0).to_pylist()
             for begin, end in chunks(texts):
                 runs, n = _runs(texts[begin:end])
-                keys = [pa.array(key) for pair in _parts(runs) for key in pair]
-                yield pa.RecordBatch.from_arrays([pa.array(_pairs(runs)), *keys, pa.array(n)], [*names, "n"])
-
-    counts = texts.mapInArrow(count, ", ".join(f"{name} long" for name in [*names, "n"]))
-    counts = stored(counts.groupBy(f"key{ORDER}").agg(*(F.first(c).alias(c) for c in names if c != f"key{ORDER}"), F.sum("n").alias("n")), "run-counts")
-    orders = []
-    for length in range(ORDER, 0, -1):
-        if length < ORDER:
-            lower = names[:2 * length + 1]
-            counts = counts.groupBy(f"key{length}").agg(*(F.first(c).alias(c) for c in lower if c != f"key{length}"), F.count("*").alias("n"))
-        pair = F.col("pair") if length > 2 else F.lit(None).cast("long")
-        orders.append(counts.select(F.lit(length).alias("length"), F.col(f"key{length}").alias("key"), F.col(f"context{length}").alias("context"),
-                                    pair.alias("pair"), "n"))
-    result = orders[0]
-    for order in orders[1:]:
-        result = result.unionByName(order)
+                yield pa.RecordBatch.from_arrays([pa.array(_joined(part, len(runs))) for part in (runs.T[:-2], runs.T[-2:])] + [pa.array(n)], ["high", "low", "n"])
+
+    counts = stored(texts.mapInArrow(count, "high long, low long, n long").groupBy("high", "low").agg(F.sum("n").alias("n")), "run-counts")
+    result = counts.select(F.lit(ORDER).alias("length"), "high", "low", "n")
+    for length in range(ORDER - 1, 0, -1):
+        high, low = (1 << 21 * max(0, length - 2)) - 1, (1 << 21 * min(2, length)) - 1
+        counts = counts.groupBy(F.col("high").bitwiseAND(F.lit(high)).alias("high"), F.col("low").bitwiseAND(F.lit(low)).alias("low")).agg(F.count("*").alias("n"))
+        result = result.unionByName(counts.select(F.lit(length).alias("length"), "high", "low", "n"))
     return stored(result, "character-runs")
 
 
@@ -182,21 +177,32 @@ class QualityModel:
             y = n[0] / (n[0] + 2 * n[1])
             one, two, more = (min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.05), k - 0.05) for k in (1, 2, 3))
             cut = F.when(F.col("length") == length, F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)).otherwise(cut)
-        runs = runs.withColumn("cut", cut)
-        gains = runs.select("pair", "key", (F.col("n") - F.col("cut")).alias("value"), F.lit(0.0).alias("rest"))
-        contexts = runs.groupBy("pair", F.col("context").alias("key")).agg(F.sum("n").cast("double").alias("value"), F.sum("cut").alias("rest"))
+        # The context of a run is what stands before its last character.
+        before = (F.shiftright("high", 21), F.shiftright("low", 21).bitwiseOR(F.shiftleft(F.col("high").bitwiseAND(F.lit(_CHARACTER)), 21)))
         n_shards = max(sum(row["all"] for row in counts.values()) // SHARD_RUNS + 1, texts.sparkSession.sparkContext.defaultParallelism)
+        # All that is known of a run of three or more lies in the shard of the two characters before its last one.
+        runs = runs.select("length", "high", "low", "n", cut.alias("cut"), before[0].alias("context_high"), before[1].alias("context_low"),
+                           F.when(F.col("length") > 2, before[1] % _PRIME % n_shards).alias("shard"))
+        gains = runs.select("shard", "length", "high", "low", (F.col("n") - F.col("cut")).alias("value"), F.lit(0.0).alias("rest"))
+        contexts = (runs.groupBy("shard", (-F.col("length")).alias("length"), F.col("context_high").alias("high"), F.col("context_low").alias("low"))
+                    .agg(F.sum("n").cast("double").alias("value"), F.sum("cut").alias("rest")))
         every = F.sequence(F.lit(0), F.lit(n_shards - 1)).cast("array<long>")
-        shard = F.explode(F.when(F.col("pair").isNull(), every).otherwise(F.array(F.pmod("pair", F.lit(n_shards)))))
+        shard = F.explode(F.when(F.col("shard").isNull(), every).otherwise(F.array("shard")))
 
         def pack(group: pa.Table) -> pa.Table:
+            length, high, low = (group.column(name).to_numpy() for name in ("length", "high", "low"))
             known = np.empty(len(group), dtype=_KNOWN)
-            for name in _KNOWN.names:
-                known[name] = group.column(name).to_numpy()
+            known["value"], known["rest"] = group.column("value").to_numpy(), group.column("rest").to_numpy()
+            characters = [(part >> shift & _CHARACTER).astype(np.uint64) for part, shift in ((high, 42), (high, 21), (high, 0), (low, 21), (low, 0))]
+            for own in np.unique(length):  # negative for the contexts of runs of that length
+                rows, size = length == own, own if own > 0 else -own - 1
+                keys = _keys([column[rows] for column in characters[ORDER - size:]], np.count_nonzero(rows))
+                known["key"][rows] = keys if own > 0 else ~keys
             parts = [known[i:i + SHARD_RUNS].tobytes() for i in range(0, len(known), SHARD_RUNS)]
             return pa.table({"shard": pa.array([group.column("shard")[0].as_py()] * len(parts), pa.int64()), "data": pa.array(parts, pa.binary())})
 
-        shards = gains.unionByName(contexts).select(shard.alias("shard"), "key", "value", "rest").groupBy("shard").applyInArrow(pack, "shard long, data binary")
+        shards = (gains.unionByName(contexts).select(shard.alias("shard"), "length", "high", "low", "value", "rest")
+                  .groupBy("shard").applyInArrow(pack, "shard long, data binary"))
         return cls(stored(shards, "character-model"), n_shards, 1 / (1 + (counts[1]["all"] if counts else 0)))
 
     def score(self, docs: DataFrame, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -224,7 +230,7 @@ class QualityModel:
             for data in group.column("_rows"):
                 runs = np.concatenate([runs, _runs(_unpacked(data.as_py()).column(body).to_pylist())[0]])
                 runs = runs[np.unique(_keys(runs.T, len(runs)), return_index=True)[1]]
-            shard = _pairs(runs) % n_shards
+            shard = _joined(runs.T[-3:-1], len(runs)) % _PRIME % n_shards
             order = np.argsort(shard, kind="stable")
             shards, first = np.unique(shard[order], return_index=True)
             parts = [runs[own].T.tobytes() for own in np.split(order, first[1:])] if len(runs) else []
