@@ -29,7 +29,6 @@ SHARD_RUNS = 1 << 16
 _CHARACTER = (1 << 21) - 1
 _PRIME = 1_000_003
 _KNOWN = np.dtype([("key", np.int64), ("value", np.float32), ("rest", np.float32)])
-_ANSWER = np.dtype([("key", np.int64), ("log", np.float32)])
 
 
 def _keys(characters: Sequence[np.ndarray], n: int) -> np.ndarray:
@@ -113,6 +112,15 @@ def _unpacked(data: bytes) -> pa.Table:
     return pa.ipc.open_stream(data).read_all()
 
 
+def _packed_runs(runs: np.ndarray, **more: np.ndarray) -> bytes:
+    """Runs that are sorted by their characters, which makes them small, with further columns."""
+    return _packed(pa.RecordBatch.from_pydict({str(i): column for i, column in enumerate(runs.T)} | more))
+
+
+def _unpacked_runs(rows: pa.Table) -> np.ndarray:
+    return np.stack([rows.column(str(i)).to_numpy() for i in range(ORDER)], axis=1)
+
+
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Logarithm of the probability of each run that a batch of documents asks for.
 
@@ -138,16 +146,14 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 at = np.searchsorted(keys, wanted)
                 return np.where(keys[at] == wanted, at, len(keys) - 1)
 
-            runs = np.frombuffer(data, dtype=np.uint32).reshape(ORDER, -1).T
+            runs = _unpacked_runs(_unpacked(data))
             p = np.full(len(runs), unseen)
             for key, context in _parts(runs):
                 at = find(context)
                 total = value[at].astype(np.float64)
                 p = np.where(total > 0, (value[find(key)] + rest[at] * p) / np.maximum(total, 1), p)
-            answer = np.empty(len(runs), dtype=_ANSWER)
-            answer["key"], answer["log"] = _keys(runs.T, len(runs)), np.log(p)
             asking.append(who)
-            found.append(answer.tobytes())
+            found.append(_packed_runs(runs, log=np.log(p).astype(np.float32)))
         yield pa.RecordBatch.from_arrays([pa.array(asking, pa.int64()), pa.array(found, pa.binary())], ["answered", "data"])
 
 
@@ -231,15 +237,20 @@ class QualityModel:
                 runs = np.concatenate([runs, _runs(_unpacked(data.as_py()).column(body).to_pylist())[0]])
                 runs = runs[np.unique(_keys(runs.T, len(runs)), return_index=True)[1]]
             shard = _joined(runs.T[-3:-1], len(runs)) % _PRIME % n_shards
-            order = np.argsort(shard, kind="stable")
+            order = np.lexsort((*runs.T[::-1], shard))
             shards, first = np.unique(shard[order], return_index=True)
-            parts = [runs[own].T.tobytes() for own in np.split(order, first[1:])] if len(runs) else []
+            parts = [_packed_runs(runs[own]) for own in np.split(order, first[1:])] if len(runs) else []
             return pa.table({"shard": pa.array(shards, pa.int64()), "asking": pa.array([group.column("_batch")[0].as_py()] * len(parts), pa.int64()),
                              "data": pa.array(parts, pa.binary())})
 
         def score(group: pa.Table, answers: pa.Table) -> pa.Table:
-            known = np.concatenate([np.zeros(0, dtype=_ANSWER), *(np.frombuffer(data.as_py(), dtype=_ANSWER) for data in answers.column("data"))])
-            keys, logs, scored = pa.array(known["key"]), known["log"].astype(np.float64), []
+            keys, logs, scored = [np.zeros(0, dtype=np.int64)], [np.zeros(0)], []
+            for data in answers.column("data"):
+                found = _unpacked(data.as_py())
+                runs = _unpacked_runs(found)
+                keys.append(_keys(runs.T, len(runs)))
+                logs.append(found.column("log").to_numpy())
+            keys, logs = pa.array(np.concatenate(keys)), np.concatenate(logs)
             for data in group.column("_rows"):
                 rows = _unpacked(data.as_py())
                 _, _, wanted, bounds = _run_keys(rows.column(body).to_pylist())
