@@ -1,6 +1,7 @@
 import datetime as dt
 
 from gridlake.plans import analysis as an
+from gridlake.plans import cities
 from gridlake.plans import forecast as fc
 
 
@@ -54,3 +55,16 @@ def test_forecast_error_and_mix(spark):
     out = {r.measure: r for r in an.forecast_error(df).collect()}
     assert out["price"].n == 3 and abs(out["price"].bias - (-1.0)) < 1e-9 and abs(out["price"].mae - 1.0) < 1e-9
     assert out["solar"].n == 0 and out["solar"].bias is None
+
+
+def test_series_completion_reads_each_hour_once(spark):
+    start = dt.datetime(2015, 1, 1)
+    temps = {0: 1.0, 3: 4.0, 20: 9.0}
+    rows = [("A", start + dt.timedelta(hours=h), t, None, None, None, None) for h, t in temps.items()]
+    silver = spark.createDataFrame(rows, "city_name string, time timestamp, temp double, pressure double, humidity double, "
+                                         "wind_speed double, clouds_all double")
+    out = cities.complete_series(silver)
+    found = [r.temp for r in out.orderBy("time").collect()]
+    assert found == [1.0, 2.0, 3.0, 4.0] + [None] * 16 + [9.0]
+    # A frame open towards the end of a series is scanned again for each of its hours.
+    assert "unboundedfollowing" not in out._jdf.queryExecution().optimizedPlan().toString().lower()
