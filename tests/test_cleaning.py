@@ -1,7 +1,7 @@
 import datetime as dt
 
 from gridlake.config import GRID_COLUMNS, GRID_TYPES, WEATHER_COLUMNS, WEATHER_TYPES
-from gridlake.operators.cleaning import clean_energy, clean_weather, lower_median_fills
+from gridlake.operators.cleaning import _of_repeated_keys, clean_energy, clean_weather, lower_median_fills
 from gridlake.operators.dedup import merge_by_key
 from gridlake.sources.raw import struct_of
 from gridlake.sources.tables import read_partitioned, upsert_by_month
@@ -103,3 +103,10 @@ def test_empty_first_delivery_does_not_break_the_next(spark, tmp_path):
     assert append_new_keys(spark, facts, rows.limit(0), ["time"], "k") == (0, 0)
     assert append_new_keys(spark, facts, rows, ["time"], "k") == (1, 1)
     assert [p.name for p in tmp_path.iterdir() if "staging" in p.name] == []
+
+
+def test_only_rows_of_repeated_keys_are_compared(spark):
+    rows = spark.createDataFrame([("A", 1, "x"), ("A", 1, "y"), ("A", 2, "x"), ("B", 1, "x"), ("B", 3, "z"), ("B", 3, "z")],
+                                 "city string, hour int, reading string")
+    found = sorted(tuple(r) for r in _of_repeated_keys(rows, ["city", "hour"]).select(*rows.columns).collect())
+    assert found == [("A", 1, "x"), ("A", 1, "y"), ("B", 3, "z"), ("B", 3, "z")]
