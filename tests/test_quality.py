@@ -2,6 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from gridlake.config import WEATHER_TYPES
 from gridlake.operators import quality as q
 from gridlake.operators.stats import correlation_pairs, distribution_profile, vif_elimination, correlation_matrix_local
 
@@ -131,3 +132,14 @@ def test_reports_of_empty_and_all_null_feeds(spark, small_dir):
 def test_correlation_keeps_precision_far_from_zero(spark):
     rows = spark.range(500).selectExpr("1e6 + 0.3 * sin(id) as a", "1e6 + 0.3 * sin(id + 1) as b")
     assert abs(correlation_pairs(rows, ["a", "b"]).first().correlation - rows.corr("a", "b")) < 1e-6
+
+
+def test_weather_report_keeps_only_a_count_for_each_key(spark):
+    row = ("2015-01-01 00:00:00+00:00", "C", 280.0, 280.0, 280.0, 1000, 50, 3.0, 90, 0.0, 0.0, 0.0, 10, 800, "clear", "sky", "01")
+    weather = spark.createDataFrame([row, row, ("x", *row[1:])], ", ".join(f"{c} {t}" for c, t in WEATHER_TYPES.items()))
+    report = q.weather_quality_report(weather)
+    plan = report._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    keyed = [line for line in plan if "Aggregate [dt_iso" in line]
+    assert keyed and not any("sum(" in line for line in keyed)
+    r = report.first()
+    assert (r.duplicates, r.total_rows, r.temp, r.pressure_range) == (2, 3, 3, 3)
