@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from gridlake.config import WEATHER_MAIN_ALLOWED
 from gridlake.functions.timefmt import parse_hour
-from gridlake.operators.stats import group_lower_medians
+from gridlake.llm.storage import stored
 
-PEERS = ["entity", "measure", "month", "hour"]
+PEERS = ["entity", "month", "hour"]
 
 
 def unusual_readings(feed: DataFrame, time_text: str, entity: str, measures: list[str], times: float = 10.0) -> DataFrame:
@@ -19,17 +19,23 @@ def unusual_readings(feed: DataFrame, time_text: str, entity: str, measures: lis
     odd values are. A reading is unusual if it lies more than ``times`` spreads away; peers without any spread have
     no unusual readings. Returns distinct readings with the number of rows that hold them.
     """
-    rows = (feed.withColumn("_at", parse_hour(time_text)).filter(F.col("_at").isNotNull())
-            .select(F.col(entity).alias("entity"), F.col("_at").alias("time"), F.inline(F.array(*(
-                F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures))))
-            .filter(F.col("value").isNotNull() & ~F.isnan("value"))
-            .groupBy("entity", "measure", "time", "value").agg(F.count("*").alias("rows"))
+    value = [F.when(~F.isnan(F.col(m).cast("double")), F.col(m).cast("double")).alias(m) for m in measures]
+    rows = (feed.select(F.col(entity).alias("entity"), parse_hour(time_text).alias("time"), *value).filter(F.col("time").isNotNull())
             .withColumns({"month": F.month("time"), "hour": F.hour("time")}))
-    each = F.explode(F.sequence(F.lit(1), F.col("rows").cast("int")))  # peers count repeated rows
-    usual = group_lower_medians(rows.select(*PEERS, "value", each), PEERS, "value").withColumnRenamed("median", "usual")
-    rows = rows.join(usual, PEERS).withColumn("deviation", F.round(F.abs(F.col("value") - F.col("usual")), 6))
-    spread = group_lower_medians(rows.select(*PEERS, "deviation", each), PEERS, "deviation").withColumnRenamed("median", "spread")
-    return (rows.join(spread.filter("spread > 0"), PEERS).filter(F.col("deviation") > times * F.col("spread"))
+
+    def medians(values: DataFrame, name: str) -> DataFrame:
+        """The median of each measure. Equal values are counted together, and a place has few others in one month and hour."""
+        return values.groupBy(*PEERS).agg(*(F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{m}`)").alias(f"{name}_{m}") for m in measures))
+
+    far = {m: F.round(F.abs(F.col(m) - F.col(f"usual_{m}")), 6) for m in measures}
+    usual = stored(medians(rows, "usual"), "usual-readings")
+    distances = rows.join(usual, PEERS).select(*PEERS, *(far[m].alias(m) for m in measures))
+    limits = stored(usual.join(medians(distances, "spread"), PEERS), "reading-limits")
+    found = F.filter(F.array(*(F.when((F.col(f"spread_{m}") > 0) & (far[m] > times * F.col(f"spread_{m}")), F.struct(
+        F.lit(m).alias("measure"), F.col(m).alias("value"), F.col(f"usual_{m}").alias("usual"), F.col(f"spread_{m}").alias("spread")))
+        for m in measures)), lambda r: r.isNotNull())
+    return (rows.join(limits, PEERS).select("entity", "time", F.inline(found))
+            .groupBy("entity", "measure", "time", "value", "usual", "spread").agg(F.count("*").alias("rows"))
             .select("entity", "measure", "time", "value", "usual", "spread", "rows"))
 
 

@@ -195,19 +195,3 @@ def exact_lower_quantiles(df: DataFrame, columns: list[str], probs: list[float],
     ranked = counted.withColumn("rank", F.sum("rows").over(Window.partitionBy("b").orderBy("x")))
     picked = (ranked.join(F.broadcast(wanted), "b").filter("rank >= want").groupBy("column_name", "p", "n").agg(F.min("x").alias("value")))
     return done.unionByName(picked)
-
-
-def group_lower_medians(rows: DataFrame, keys: list[str], value: str, accuracy: int = 1000) -> DataFrame:
-    """Exact lower median of each group: the smallest value v with at least half of the group's values <= v.
-
-    No task holds a whole group: a mergeable sketch brackets each median, equal values are counted before they are
-    shuffled, and all values below a bracket count as one. Null keys and values are left out. Returns the keys and median.
-    """
-    edges = [0.5 - 2.0 / accuracy, 0.5 + 2.0 / accuracy]
-    brackets = rows.filter(F.col(value).isNotNull()).groupBy(*keys).agg(
-        F.ceil(F.count("*") / 2).alias("_rank"), F.percentile_approx(value, edges, accuracy).alias("_edge"))
-    x = F.when(F.col(value) >= F.col("_edge")[0], F.col(value))
-    counted = (rows.join(brackets, keys).filter(F.col(value) <= F.col("_edge")[1])
-               .groupBy(*keys, "_rank", x.alias("_x")).agg(F.count("*").alias("_rows")))
-    upto = F.sum("_rows").over(Window.partitionBy(*keys).orderBy(F.col("_x").asc_nulls_first()))
-    return counted.withColumn("_upto", upto).filter("_upto >= _rank AND _x IS NOT NULL").groupBy(*keys).agg(F.min("_x").alias("median"))

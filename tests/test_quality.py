@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from gridlake.config import WEATHER_TYPES
 from gridlake.operators import quality as q
+from gridlake.operators.corrections import unusual_readings
 from gridlake.operators.stats import correlation_pairs, distribution_profile, vif_elimination, correlation_matrix_local
 
 import numpy as np
@@ -143,3 +144,13 @@ def test_weather_report_keeps_only_a_count_for_each_key(spark):
     assert keyed and not any("sum(" in line for line in keyed)
     r = report.first()
     assert (r.duplicates, r.total_rows, r.temp, r.pressure_range) == (2, 3, 3, 3)
+
+
+def test_readings_become_rows_of_their_own_only_when_unusual(spark):
+    rows = [(f"2015-01-{d:02d} 05:00:00+00:00", "C", 10.0 + d % 3, None if d % 2 else 7.0) for d in range(1, 29)]
+    odd = ("2015-01-30 05:00:00+00:00", "C", 90.0, float("nan"))
+    feed = spark.createDataFrame([*rows, odd, odd, ("no time", "C", 500.0, 500.0)], "t string, place string, a double, b double")
+    found = unusual_readings(feed, "t", "place", ["a", "b"])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate inline") == 1 and plan.index("Generate inline") < plan.index("Join")
+    assert [(r.entity, r.measure, r.value, r.usual, r.spread, r.rows) for r in found.collect()] == [("C", "a", 90.0, 11.0, 1.0, 2)]
