@@ -22,8 +22,6 @@ _PATTERNS = {
 #: Any longer number, however grouped, and any name at a host.
 _CANDIDATES = {"number": r"[+(]?[0-9]++(?:[ ().-]{1,2}[0-9]++)*+", "handle": r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++"}
 _CONTEXT = r"(?i)(phone|call|tel|fax|mobile|contact|mail|card|visa|account|address|server|host)"
-#: Candidates that the trees and their threshold are fitted on.
-FIT_CANDIDATES = 20_000
 MIN_PRECISION = 0.95
 
 
@@ -116,14 +114,13 @@ def _probability(model: GBTClassificationModel, features: Column) -> Column:
 
 
 def _fit(candidates: DataFrame, min_precision: float) -> tuple[GBTClassificationModel, float] | None:
-    """Trees fitted on half of the candidates (features, label), and the lowest threshold that is precise on the others."""
-    counts = dict(candidates.groupBy("fitting", "label").count().select(F.struct("fitting", "label"), "count").collect())
-    if len(counts) < 4:
+    """Trees fitted on half of the candidates (features, label, rows), and the lowest threshold that is precise on the others."""
+    if candidates.select("fitting", "label").distinct().count() < 4:
         return None  # one class only: nothing to tell apart
-    fitting = candidates.where("fitting").select(array_to_vector("features").alias("features"), "label")
-    model = GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.3, seed=1).fit(fitting)
+    fitting = candidates.where("fitting").select(array_to_vector("features").alias("features"), "label", F.col("rows").cast("double").alias("rows"))
+    model = GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.3, seed=1, weightCol="rows").fit(fitting)
     score = F.floor(_probability(model, F.col("features")) * 100)
-    steps = candidates.where("NOT fitting").groupBy(score.alias("score")).agg(F.sum("label"), F.count("*")).orderBy(F.desc("score")).collect()
+    steps = candidates.where("NOT fitting").groupBy(score.alias("score")).agg(F.sum(F.col("label") * F.col("rows")), F.sum("rows")).orderBy(F.desc("score")).collect()
     threshold, right, total = None, 0, 0
     for score, positive, n in steps:  # at most 101 rows
         right, total = right + positive, total + n
@@ -132,6 +129,14 @@ def _fit(candidates: DataFrame, min_precision: float) -> tuple[GBTClassification
     return None if threshold is None else (model, threshold)
 
 
+def _examples(rows: DataFrame) -> DataFrame:
+    """All candidates (version, loose) as features, label, fitting and rows: those that look alike are one row with their number."""
+    candidate = F.explode(F.transform("loose", lambda s: F.struct(
+        s["start"].alias("start"), s["features"].alias("features"), s["known"].cast("int").alias("label"))))
+    fitting = F.pmod(F.xxhash64("version", "s.start"), F.lit(2)) == 0
+    return rows.select("version", candidate.alias("s")).groupBy("s.features", "s.label", fitting.alias("fitting")).agg(F.count("*").alias("rows"))
+
+
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, min_precision: float = MIN_PRECISION) -> DataFrame:
     """One row per document: ``id_col``, checked and selected, arrays of (kind, start, end) in code points.
 
@@ -139,9 +144,9 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Luhn check) and international phone numbers (9 to 15 digits), by kind and then by start.
 
     selected adds candidates that overlap none of these: any number of seven or more digits, and names at a
-    host. Boosted trees judge them by format and context. They learn from up to 20,000 candidates of the table
-    itself, taken by hash, which of them are spans of a checked format; half of these set the threshold, the
-    lowest at which ``min_precision`` of what is chosen is right. Without examples of both kinds nothing is added.
+    host. Boosted trees judge them by format and context. They learn from half of the table's own candidates,
+    told by hash, which of them are spans of a checked format; the other half set the threshold, the lowest at
+    which ``min_precision`` of what is chosen is right. Without examples of both kinds nothing is added.
 
     Null and empty texts have no spans.
     """
@@ -169,11 +174,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("version"), checked.alias("checked"), loose.alias("loose"))
     rows = stored(rows.withColumn("loose", F.flatten(F.transform(_chunks(F.col("loose")), compared))), "spans")
-    sample = (rows.where(F.size("loose") > 0).select("version", F.explode(F.transform("loose", lambda s: F.struct(
-        s["start"].alias("start"), s["features"].alias("features"), s["known"].cast("int").alias("label")))).alias("s"))
-        .select("s.*", F.xxhash64("version", "s.start").alias("order")).orderBy("order").limit(FIT_CANDIDATES)
-        .select("features", "label", (F.pmod("order", F.lit(2)) == 0).alias("fitting")))
-    fitted = _fit(stored(sample, "span-candidates"), min_precision)
+    fitted = _fit(stored(_examples(rows), "span-candidates"), min_precision)
     chosen = F.filter("loose", lambda s: ~s["known"] & (_probability(fitted[0], s["features"]) >= fitted[1])) if fitted else F.slice("loose", 1, 0)
     selected = F.array_sort(F.transform(chosen, lambda s: s.dropFields("features", "known")))
     return rows.select(F.col("id").alias(id_col), "checked", selected.alias("selected"))
