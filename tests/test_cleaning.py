@@ -1,8 +1,8 @@
 import datetime as dt
 
 from gridlake.config import GRID_COLUMNS, GRID_TYPES, WEATHER_COLUMNS, WEATHER_TYPES
-from gridlake.operators.cleaning import _of_repeated_keys, clean_energy, clean_weather, lower_median_fills
-from gridlake.operators.dedup import merge_by_key
+from gridlake.operators.cleaning import _of_repeated_keys, clean_energy, clean_weather, lower_median_fills, merged_weather
+from gridlake.operators.dedup import merge_by_key, repeated_hashes, split_by_keys
 from gridlake.sources.raw import struct_of
 from gridlake.sources.tables import read_partitioned, upsert_by_month
 
@@ -110,3 +110,26 @@ def test_only_rows_of_repeated_keys_are_compared(spark):
                                  "city string, hour int, reading string")
     found = sorted(tuple(r) for r in _of_repeated_keys(rows, ["city", "hour"]).select(*rows.columns).collect())
     assert found == [("A", 1, "x"), ("A", 1, "y"), ("B", 3, "z"), ("B", 3, "z")]
+
+
+def test_rows_of_single_keys_need_no_comparison(spark):
+    rows = spark.range(10_000).selectExpr("id", "id % 9990 AS k")
+    repeated, single = split_by_keys(rows, ["k"], repeated_hashes(rows, ["k"]))
+    found = {r.k for r in repeated.collect()}
+    assert found >= set(range(10)) and len(found) < 50
+    assert repeated.count() + single.count() == 10_000 and single.filter("k < 10").count() == 0
+
+
+def test_merged_weather_equals_cleaning_then_merging(spark):
+    hour = "2015-01-01 0{}:00:00+01:00".format
+    base = weather_df(spark, [weather_row(hour(h), c) for h in range(1, 9) for c in "AB"] + [
+        weather_row(hour(1), "A", temp=270.0), weather_row("2015-01-01 03:00:00+02:00", "B", temp=260.0), weather_row(None, "A"),
+        weather_row(hour(5), "A", pressure=0)])
+    # The re-delivery repeats a key, revises some, adds one, and has one that fails the range check.
+    batch = weather_df(spark, [weather_row(hour(3), "A", temp=290.0), weather_row(hour(3), "A", temp=285.0),
+                               weather_row(hour(1), "A", temp=291.0), weather_row(hour(9), "A"), weather_row(hour(4), "B", pressure=0)])
+    want = merge_by_key(clean_weather(base).silver, clean_weather(batch).silver, ["time", "city_name"])
+    got = merged_weather(base, batch)
+    assert got.columns == want.columns
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert got.count() == 16

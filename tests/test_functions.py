@@ -18,6 +18,16 @@ def test_parse_hour_accepts_only_offset_form(spark):
     assert all(r.t is None for r in out[1:])
 
 
+def test_parse_hour_reads_plain_text_as_the_formatter_does(spark):
+    texts = ["2015-01-01 01:00:00+01:00", "2015-12-31 23:59:59-09:30", "2016-02-29 00:00:00+17:59", "2015-02-29 00:00:00+01:00",
+             "1582-10-10 00:00:00+00:00", "0000-01-01 00:00:00+00:00", "2015-01-01 24:00:00+01:00", "2015-01-01 01:60:00+01:00",
+             "2015-01-01 01:00:00+18:00", "2015-01-01 01:00:00+18:30", "2015-01-01 01:00:00+01:60", "2015-01-01 01:00:00Z",
+             "2015-01-01T01:00:00+01:00", " 2015-01-01 01:00:00+01:00", "2015-01-01 01:00:00+01:00\n", "2015-00-01 01:00:00-00:00"]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    slow = F.try_to_timestamp("s", F.lit("yyyy-MM-dd HH:mm:ssXXX"))
+    assert df.filter(~F.unix_micros(parse_hour("s")).eqNullSafe(F.unix_micros(slow))).collect() == []
+
+
 def test_time_key_hash_matches_known_value(spark):
     df = spark.createDataFrame([(dt.datetime(2015, 1, 1, 0, 0),)], "t timestamp")
     h = df.select(surrogate_key(key_text("t")).alias("h")).first().h
