@@ -113,17 +113,22 @@ def forecast_error(silver_energy: DataFrame) -> DataFrame:
 
 
 def city_climate(silver_weather: DataFrame) -> DataFrame:
-    """Per-city climate statistics and the most frequent condition group."""
-    stats = silver_weather.groupBy("city_name").agg(
-        F.count(F.lit(1)).alias("hours"), F.avg("temp").alias("avg_temp"), F.min("temp").alias("min_temp"),
-        F.max("temp").alias("max_temp"), F.avg("humidity").alias("avg_humidity"),
-        F.avg("clouds_all").alias("avg_clouds"), F.avg("wind_speed").alias("avg_wind_kmh"),
-        F.sum("rain_1h").alias("total_rain_1h"))
-    # Mode: count per (city, condition), then the top one per city; ties go to the first text.
-    counts = silver_weather.filter(F.col("weather_main").isNotNull()).groupBy("city_name", "weather_main").count()
-    best = counts.groupBy("city_name").agg(
-        F.min_by("weather_main", F.struct(-F.col("count"), F.col("weather_main"))).alias("main_condition"))
-    return stats.join(best, "city_name", "left")
+    """Per-city climate statistics and the most frequent condition group.
+
+    Rows are summed per city and condition in one pass; ties between conditions go to the first text.
+    """
+    means = {"avg_temp": "temp", "avg_humidity": "humidity", "avg_clouds": "clouds_all", "avg_wind_kmh": "wind_speed"}
+    parts = silver_weather.groupBy("city_name", "weather_main").agg(
+        F.count(F.lit(1)).alias("hours"), F.min("temp").alias("min_temp"), F.max("temp").alias("max_temp"),
+        F.sum("rain_1h").alias("total_rain_1h"),
+        *(F.sum(F.col(c).cast("double")).alias(f"sum_{c}") for c in means.values()),
+        *(F.count(c).alias(f"n_{c}") for c in means.values()))
+    mean = {name: (F.sum(f"sum_{c}") / F.nullif(F.sum(f"n_{c}"), F.lit(0))).alias(name) for name, c in means.items()}
+    order = F.when(F.col("weather_main").isNotNull(), F.struct(-F.col("hours"), F.col("weather_main")))
+    return parts.groupBy("city_name").agg(
+        F.sum("hours").alias("hours"), mean["avg_temp"], F.min("min_temp").alias("min_temp"),
+        F.max("max_temp").alias("max_temp"), mean["avg_humidity"], mean["avg_clouds"], mean["avg_wind_kmh"],
+        F.sum("total_rain_1h").alias("total_rain_1h"), F.min_by("weather_main", order).alias("main_condition"))
 
 
 def zone_daily_dashboard(silver_energy: DataFrame, mix: DataFrame, zone_weather_rows: DataFrame) -> DataFrame:

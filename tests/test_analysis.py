@@ -68,3 +68,15 @@ def test_series_completion_reads_each_hour_once(spark):
     assert found == [1.0, 2.0, 3.0, 4.0] + [None] * 16 + [9.0]
     # A frame open towards the end of a series is scanned again for each of its hours.
     assert "unboundedfollowing" not in out._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
+def test_city_climate_reads_its_rows_once(spark):
+    from gridlake.plans.analysis import city_climate
+    rows = spark.createDataFrame(
+        [("A", 1.0, 10, 0, 5.0, 0.0, "rain"), ("A", 3.0, None, 0, None, 0.5, "clear"), ("A", None, 20, 3, None, None, None),
+         ("A", 5.0, 30, 0, None, 1.0, None), ("B", None, None, None, None, None, None)],
+        "city_name string, temp double, humidity bigint, clouds_all bigint, wind_speed double, rain_1h double, weather_main string")
+    found = city_climate(rows)
+    assert found._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+    assert sorted(map(tuple, found.collect())) == [("A", 4, 3.0, 1.0, 5.0, 20.0, 0.75, 5.0, 1.5, "clear"),
+                                                   ("B", 1, None, None, None, None, None, None, None, None)]
